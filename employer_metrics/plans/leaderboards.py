@@ -13,7 +13,7 @@ TOP_RATED = 10
 
 def top_by_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten best-rated records as (company_name, rating)."""
-    return rankings.top_by_rating(read_company_records(spark, tables_dir), TOP_RATED)
+    return rankings.top_by_rating(read_company_records(spark, tables_dir, above={"rating": 0}), TOP_RATED)
 
 
 TOP_BY_RATING_SQL = (
@@ -25,7 +25,7 @@ TOP_BY_RATING_SQL = (
 
 def rating_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten best-rated records, numbered 1..10."""
-    return rankings.rating_leaderboard(read_company_records(spark, tables_dir), TOP_RATED)
+    return rankings.rating_leaderboard(read_company_records(spark, tables_dir, above={"rating": 0}), TOP_RATED)
 
 
 RATING_LEADERBOARD_SQL = (
@@ -58,7 +58,8 @@ SELECT * FROM (
 
 def top_sectors_by_salary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five broad sectors with the highest mean positive salary."""
-    return rankings.top_sectors_by_salary(aggregates.sector_avg_salary(read_company_records(spark, tables_dir)))
+    records = read_company_records(spark, tables_dir, above={"avg_salary": 0})
+    return rankings.top_sectors_by_salary(aggregates.sector_avg_salary(records))
 
 
 TOP_SECTORS_BY_SALARY_SQL = (
@@ -113,7 +114,7 @@ SELECT * FROM (
 
 def top_rated_per_sector(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three best-rated records of each broad sector."""
-    return rankings.top_rated_per_sector(read_company_records(spark, tables_dir))
+    return rankings.top_rated_per_sector(read_company_records(spark, tables_dir, above={"rating": 0}))
 
 
 TOP_RATED_PER_SECTOR_SQL = (

@@ -26,13 +26,13 @@ RATED_SECTOR = "Banking"
 RATED_MIN_RATING = 3.5
 
 
-def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_company_records(spark, tables_dir).select(*RECORD_ID_COLUMNS)
+def _records(spark: SparkSession, tables_dir: str, **bounds) -> DataFrame:
+    return read_company_records(spark, tables_dir, **bounds).select(*RECORD_ID_COLUMNS)
 
 
 def filter_min_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records rated at least 4.0."""
-    return filters.filter_min_rating(_records(spark, tables_dir), MIN_RATING)
+    return filters.filter_min_rating(_records(spark, tables_dir, at_least={"rating": MIN_RATING}), MIN_RATING)
 
 
 FILTER_MIN_RATING_SQL = "WITH " + LABELED_RECORDS + f"\nSELECT {RECORD_SELECT} FROM labeled WHERE rating >= 4"
@@ -62,7 +62,7 @@ FILTER_SECTOR_BROAD_SQL = (
 
 def filter_min_salary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records with an average salary of at least 500."""
-    return filters.filter_min_salary(_records(spark, tables_dir), MIN_SALARY)
+    return filters.filter_min_salary(_records(spark, tables_dir, at_least={"avg_salary": MIN_SALARY}), MIN_SALARY)
 
 
 FILTER_MIN_SALARY_SQL = "WITH " + LABELED_RECORDS + f"\nSELECT {RECORD_SELECT} FROM labeled WHERE avg_salary >= 500"
@@ -83,7 +83,8 @@ COMPETITIVE_BENEFITS_SQL = (
 
 def screen_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Popular records rated 4.0+ whose fine sector is 'IT Services'."""
-    return filters.screen_companies(_records(spark, tables_dir), MIN_RATING, FINE_SECTOR, level="fine")
+    records = _records(spark, tables_dir, at_least={"rating": MIN_RATING})
+    return filters.screen_companies(records, MIN_RATING, FINE_SECTOR, level="fine")
 
 
 SCREEN_COMPANIES_SQL = (
@@ -97,7 +98,8 @@ WHERE rating >= 4 AND lower(fine_sector) = 'it services' AND popularity_score >=
 
 def screen_companies_broad(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Popular records rated 4.0+ whose broad sector is 'Technology'."""
-    return filters.screen_companies(_records(spark, tables_dir), MIN_RATING, SCREEN_BROAD_SECTOR, level="broad")
+    records = _records(spark, tables_dir, at_least={"rating": MIN_RATING})
+    return filters.screen_companies(records, MIN_RATING, SCREEN_BROAD_SECTOR, level="broad")
 
 
 SCREEN_COMPANIES_BROAD_SQL = (
@@ -111,7 +113,8 @@ WHERE rating >= 4 AND lower(broad_sector) = 'technology' AND popularity_score >=
 
 def count_sector_rated(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records of fine sector 'Banking' rated at least 3.5."""
-    return filters.count_sector_rated(_records(spark, tables_dir), RATED_SECTOR, RATED_MIN_RATING, level="fine")
+    records = _records(spark, tables_dir, at_least={"rating": RATED_MIN_RATING})
+    return filters.count_sector_rated(records, RATED_SECTOR, RATED_MIN_RATING, level="fine")
 
 
 COUNT_SECTOR_RATED_SQL = (
@@ -128,7 +131,7 @@ def combine_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
         filters.min_popularity(filters.SCREEN_MIN_POPULARITY),
         filters.sector_is(FINE_SECTOR, level="fine"),
     )
-    return _records(spark, tables_dir).where(condition)
+    return _records(spark, tables_dir, at_least={"rating": MIN_RATING}).where(condition)
 
 
 COMBINE_FILTERS_SQL = SCREEN_COMPANIES_SQL
@@ -140,8 +143,8 @@ def chain_transforms(spark: SparkSession, tables_dir: str) -> DataFrame:
         lambda df: filters.filter_min_rating(df, MIN_RATING),
         lambda df: df.withColumn("fine_sector", fine_sector_label()),
     )
-    records = read_company_records(spark, tables_dir).select("record_id", "company_name", "description", "rating")
-    return chained(records).select("record_id", "company_name", "rating", "fine_sector")
+    records = read_company_records(spark, tables_dir, at_least={"rating": MIN_RATING})
+    return chained(records.select("record_id", "company_name", "description", "rating")).select("record_id", "company_name", "rating", "fine_sector")
 
 
 CHAIN_TRANSFORMS_SQL = (

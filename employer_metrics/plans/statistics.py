@@ -33,7 +33,7 @@ SECTOR_COUNTS_SQL = (
 
 def sector_avg_salary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean positive salary per broad sector."""
-    return aggregates.sector_avg_salary(read_company_records(spark, tables_dir))
+    return aggregates.sector_avg_salary(read_company_records(spark, tables_dir, above={"avg_salary": 0}))
 
 
 SECTOR_AVG_SALARY_SQL = (
@@ -45,7 +45,7 @@ SECTOR_AVG_SALARY_SQL = (
 
 def average_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean positive rating."""
-    return aggregates.average_rating(read_company_records(spark, tables_dir))
+    return aggregates.average_rating(read_company_records(spark, tables_dir, above={"rating": 0}))
 
 
 AVERAGE_RATING_SQL = (
@@ -117,7 +117,7 @@ SECTOR_RATING_MATRIX_SQL = (
 
 def median_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact median rating of the valid records."""
-    return aggregates.median_rating(read_company_records(spark, tables_dir))
+    return aggregates.median_rating(read_company_records(spark, tables_dir, above={"rating": 0, "avg_salary": 0}))
 
 
 MEDIAN_RATING_SQL = (
@@ -129,12 +129,12 @@ MEDIAN_RATING_SQL = (
 
 def approx_median_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median rating of the valid records (bounded memory)."""
-    return aggregates.approx_median_rating(read_company_records(spark, tables_dir))
+    return aggregates.approx_median_rating(read_company_records(spark, tables_dir, above={"rating": 0, "avg_salary": 0}))
 
 
 def industry_benchmarks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median rating and mean reviews, salary and benefits over the valid records."""
-    return aggregates.industry_benchmarks(read_company_records(spark, tables_dir))
+    return aggregates.industry_benchmarks(read_company_records(spark, tables_dir, above={"rating": 0, "avg_salary": 0}))
 
 
 INDUSTRY_BENCHMARKS_SQL = (
@@ -149,7 +149,7 @@ FROM labeled WHERE rating > 0 AND avg_salary > 0"""
 
 def sector_benchmarks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The industry benchmarks per broad sector."""
-    return aggregates.sector_benchmarks(read_company_records(spark, tables_dir))
+    return aggregates.sector_benchmarks(read_company_records(spark, tables_dir, above={"rating": 0, "avg_salary": 0}))
 
 
 SECTOR_BENCHMARKS_SQL = (
