@@ -2,8 +2,9 @@
 
 All of them are built-in Spark expressions, so they run inside whole-stage
 codegen and never leave the JVM. Spark 4 runs with ANSI mode on, where a bad
-cast throws; the rules below guard every cast with a pattern or use
-``try_cast`` so that junk becomes 0 instead of failing the job.
+cast throws. The rules below cast only strings already known to be valid
+numbers (checked by pattern and length), so junk becomes 0 without failing
+the job and without ``try_cast``, which is far slower on invalid input.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 # digits, '.' and '-' is deleted: an optional '-', digits with at most one
 # '.', and at least one digit.
 _DECIMAL_PATTERN = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+# The largest long, as digits: longer or larger digit strings overflow.
+_MAX_LONG_DIGITS = "9223372036854775807"
 
 
 def _col(c: Column | str) -> Column:
@@ -27,7 +30,7 @@ def trim_control(c: Column | str) -> Column:
     Spark's ``trim`` removes only spaces, so tabs around export fields would
     survive it.
     """
-    return F.regexp_replace(_col(c), r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    return F.regexp_replace(_col(c), r"^[\x00-\x20]+|[\x00-\x20]+\z", "")
 
 
 def clean_double(c: Column | str) -> Column:
@@ -39,10 +42,7 @@ def clean_double(c: Column | str) -> Column:
     empty field, ``NaN``) the value is 0.0. Never NULL.
     """
     kept = F.regexp_replace(_col(c), r"[^0-9.\-]", "")
-    return (
-        F.when(kept.rlike(_DECIMAL_PATTERN), F.coalesce(kept.try_cast("double"), F.lit(0.0)))
-        .otherwise(F.lit(0.0))
-    )
+    return F.when(kept.rlike(_DECIMAL_PATTERN), kept.cast("double")).otherwise(F.lit(0.0))
 
 
 def clean_long(c: Column | str) -> Column:
@@ -51,8 +51,12 @@ def clean_long(c: Column | str) -> Column:
     Sign and decimal point are deleted too (``-5`` is 5, ``4.5`` is 45).
     An empty result, or one above 9223372036854775807, gives 0. Never NULL.
     """
-    kept = F.regexp_replace(_col(c), r"[^0-9]", "")
-    return F.coalesce(kept.try_cast("bigint"), F.lit(0).cast("bigint"))
+    digits = F.regexp_replace(F.regexp_replace(_col(c), r"[^0-9]", ""), r"^0+", "")
+    width = F.length(digits)
+    fits = (width < len(_MAX_LONG_DIGITS)) | (
+        (width == len(_MAX_LONG_DIGITS)) & (digits <= F.lit(_MAX_LONG_DIGITS))
+    )
+    return F.when((width > 0) & fits, digits.cast("bigint")).otherwise(F.lit(0).cast("bigint"))
 
 
 def split_fields(c: Column | str) -> Column:
@@ -62,7 +66,7 @@ def split_fields(c: Column | str) -> Column:
     stay, so ``a,b,,`` has two fields and a blank line has none. Spark's
     ``split`` keeps trailing empty strings, so they are stripped first.
     """
-    stripped = F.regexp_replace(_col(c), ",+$", "")
+    stripped = F.regexp_replace(_col(c), r",+\z", "")
     return F.when(stripped == "", F.array().cast("array<string>")).otherwise(
         F.split(stripped, ",")
     )

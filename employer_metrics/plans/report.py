@@ -30,12 +30,12 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from employer_metrics.operators import aggregates, filters, joins, rankings, summary
 from employer_metrics.schema import RECORD_ID_COLUMNS, conform
-from employer_metrics.sources.csv_sink import read_results_csv, write_results_csv
+from employer_metrics.sources.csv_sink import write_results_csv
 from employer_metrics.sources.tables import read_company_records, read_raw_company_records
 from employer_metrics.sources.text_export import load_companies
 from employer_metrics.plans.leaderboards import RATING_LEADERBOARD_SQL
@@ -153,16 +153,20 @@ def _require_output(output_root: str) -> str:
 def run_stage(
     name: str, stage: Callable[[DataFrame], StageResult], records: DataFrame, output_root: str
 ) -> tuple[StageResult, list[tuple[str, int]], list[tuple[str, Exception]]]:
-    """Run one stage: attempt each of its writes and log its reported results."""
-    spark = records.sparkSession
+    """Run one stage: attempt each of its writes and log its reported results.
+
+    The rows of each result are counted while it is written, by an
+    observation on the write itself, so counting costs no extra job.
+    """
     result = stage(records)
     written: list[tuple[str, int]] = []
     failed: list[tuple[str, Exception]] = []
     for relative, df, single_file in result.writes:
         path = f"{output_root}/{relative}"
+        rows = Observation(f"{name}:{relative}")
         try:
-            write_results_csv(df, path, single_file=single_file)
-            written.append((relative, read_results_csv(spark, path, df.schema).count()))
+            write_results_csv(df.observe(rows, F.count(F.lit(1)).alias("rows")), path, single_file=single_file)
+            written.append((relative, rows.get["rows"]))
         except Exception as exc:
             log.error("stage %s could not write %s: %s", name, path, exc)
             failed.append((relative, exc))

@@ -27,6 +27,21 @@ MIN_FIELDS = 10
 _TEXT_FIELDS = {"company_name", "description", "highly_rated_for", "critically_rated_for"}
 
 
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """Spread lines over all task slots when the input has fewer splits than that.
+
+    Parsing a line is CPU-bound regex work. A small export can arrive as a
+    single file split (one Parquet row group, or a text file under the split
+    size), which would parse in one task while the other slots idle. Large
+    inputs already have at least as many splits as slots, and are left as
+    they are, without a shuffle.
+    """
+    slots = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < slots:
+        return lines.repartition(slots)
+    return lines
+
+
 def _require_path(path: str) -> None:
     if path is None or not str(path).strip():
         raise ValueError("file path must not be blank")
@@ -91,7 +106,11 @@ def drop_malformed_rows(lines: DataFrame, min_fields: int = MIN_FIELDS) -> DataF
 
 
 def typed_fields(fields: Column | str = "fields") -> list[Column]:
-    """The ten record columns typed from fields 0-9 of a split line."""
+    """The ten record columns typed from fields 0-9 of a split line.
+
+    Texts are trimmed; numbers need no trimming, as their rules delete every
+    character that is not part of a number.
+    """
     arr = F.col(fields) if isinstance(fields, str) else fields
     out = []
     for position, (name, dtype) in enumerate(RECORD_FIELDS):
@@ -99,9 +118,9 @@ def typed_fields(fields: Column | str = "fields") -> list[Column]:
         if name in _TEXT_FIELDS:
             value = trim_control(raw)
         elif dtype.typeName() == "long":
-            value = clean_long(trim_control(raw))
+            value = clean_long(raw)
         else:
-            value = clean_double(trim_control(raw))
+            value = clean_double(raw)
         out.append(value.alias(name))
     return out
 
@@ -119,11 +138,12 @@ def load_companies(spark: SparkSession, path: str) -> DataFrame:
     """Read a raw export text file into the ten typed record columns.
 
     Fails on a missing or empty file. The header line is read once; the rest
-    is a lazy text scan, a filter and one projection, all in one codegen
-    stage with no shuffle, so the load scales with the number of file splits.
+    is a lazy text scan, a filter and one projection in one codegen stage, so
+    the load scales with the number of file splits (a small file is first
+    spread over the task slots, see :func:`spread_lines`).
     """
     header = export_header(spark, path)
-    lines = read_export_text(spark, path)
+    lines = spread_lines(read_export_text(spark, path))
     return parse_company_rows(drop_malformed_rows(drop_header_lines(lines, header))).select(
         *RECORD_COLUMNS
     )
@@ -134,13 +154,13 @@ def companies_from_lines(lines: DataFrame) -> DataFrame:
 
     Returns ``line_no`` and the ten record columns.
     """
-    kept = drop_header_lines(lines, first_line_value(lines))
+    kept = drop_header_lines(spread_lines(lines), first_line_value(lines))
     return parse_company_rows(drop_malformed_rows(kept))
 
 
 def company_lines_without_header(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = read_company_lines(spark, tables_dir)
-    return drop_header_lines(lines, first_line_value(lines))
+    return drop_header_lines(spread_lines(lines), first_line_value(lines))
 
 
 def field_values(lines: DataFrame) -> DataFrame:
@@ -148,4 +168,4 @@ def field_values(lines: DataFrame) -> DataFrame:
 
     Trailing empty fields are removed first, as when loading.
     """
-    return lines.select("line_no", F.posexplode(split_fields("value")).alias("position", "field"))
+    return spread_lines(lines).select("line_no", F.posexplode(split_fields("value")).alias("position", "field"))

@@ -19,7 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from employer_metrics.schema import RECORD_COLUMNS
-from employer_metrics.sources.text_export import drop_header_lines, drop_malformed_rows, parse_company_rows
+from employer_metrics.sources.text_export import (
+    drop_header_lines,
+    drop_malformed_rows,
+    parse_company_rows,
+    spread_lines,
+)
 
 LINE_SCHEMA = "line_no bigint, value string"
 HEADER_FOLDER = "_export_header"
@@ -51,7 +56,7 @@ def _batch_writer(table_path: str):
             header = first
         else:
             header = stored[1]
-        typed = parse_company_rows(drop_malformed_rows(drop_header_lines(batch, header)))
+        typed = parse_company_rows(drop_malformed_rows(drop_header_lines(spread_lines(batch), header)))
         typed.select(*RECORD_COLUMNS).write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
 
     return write_batch
