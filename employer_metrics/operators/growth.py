@@ -43,8 +43,9 @@ def compound_growth(
     if periods is None or periods <= 0:
         raise ValueError("periods must be > 0")
     series = history.select(key, order, zero_if_missing(value).alias("value")).dropDuplicates([key, order])
-    prev = F.lag("value").over(Window.partitionBy(key).orderBy(order))
-    factors = series.select(key, F.when(prev > 0, F.col("value") / prev).otherwise(F.lit(1.0)).alias("factor"))
+    paired = series.withColumn("prev", F.lag("value").over(Window.partitionBy(key).orderBy(order)))
+    prev = F.col("prev")
+    factors = paired.select(key, F.when(prev > 0, F.col("value") / prev).otherwise(F.lit(1.0)).alias("factor"))
     return factors.groupBy(key).agg(
         (F.pow(F.product("factor"), F.lit(1.0 / periods)) - F.lit(1.0)).alias("growth_rate")
     )

@@ -3,9 +3,8 @@
 The summary needs the record count, the mean rating, the counts per sector
 and per rating band, and the mean salary per sector. All of them roll up
 from one aggregation at (sector, rating band) grain, which has at most 36
-rows. Spark plans that aggregation once and reuses its shuffle output for
-every branch of the union, so the records are scanned once for all five,
-plus once for the top-rated list.
+rows, so the records are scanned once for all five, plus once for the
+top-rated list.
 
 Operators expect conformed records (see :func:`employer_metrics.schema.conform`).
 """
@@ -15,8 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from employer_metrics.functions.labels import broad_sector
 from employer_metrics.operators.aggregates import sector_band_totals
-from employer_metrics.operators.rankings import TOP_SECTORS, number_rows, rating_leaderboard
+from employer_metrics.operators.rankings import TOP_SECTORS, rating_leaderboard
 
 SUMMARY_TOP_RATED = 5
 
@@ -43,31 +43,42 @@ def _rows(df: DataFrame, metric: str, label: Column, position: Column, value: Co
     )
 
 
-def sector_totals(totals: DataFrame) -> DataFrame:
-    """``(broad_sector, companies, avg_salary)`` rolled up from :func:`sector_band_totals`."""
-    return totals.groupBy("broad_sector").agg(
-        F.sum("companies").alias("companies"),
-        _mean("salary_sum", "salary_count").alias("avg_salary"),
-    )
-
-
-def band_totals(totals: DataFrame) -> DataFrame:
-    """``(rating_category, companies)`` rolled up from :func:`sector_band_totals`."""
-    return totals.groupBy("rating_category").agg(F.sum("companies").alias("companies"))
-
-
-def _count_order(label: str) -> list[Column]:
-    return [F.desc("companies"), F.asc(label)]
+# Rollup levels of label_rollups: grouping ids over (broad_sector, rating_category).
+SECTOR_LEVEL = 1
+BAND_LEVEL = 2
+TOTAL_LEVEL = 3
 
 
-def ranked_sector_counts(totals: DataFrame) -> DataFrame:
-    """``(position, broad_sector, companies)`` by count descending, then name."""
-    return number_rows(sector_totals(totals).select("broad_sector", "companies"), _count_order("broad_sector"))
+def label_rollups(df: DataFrame) -> DataFrame:
+    """Per sector, per rating band and overall, in one pass over the records.
 
-
-def ranked_band_counts(totals: DataFrame) -> DataFrame:
-    """``(position, rating_category, companies)`` by count descending, then label."""
-    return number_rows(band_totals(totals), _count_order("rating_category"))
+    Returns ``(level, label, companies, avg_rating, avg_salary, position)``:
+    ``level`` is SECTOR_LEVEL, BAND_LEVEL or TOTAL_LEVEL, ``label`` the sector
+    or band (NULL for the total), the means are over positive values (NULL if
+    none), and ``position`` ranks the rows of a level by count descending,
+    then label. The records are aggregated once at (sector, band) grain, at
+    most 36 rows; grouping sets roll that up to all three levels in one more
+    aggregation, and the ranking window is partitioned by level.
+    """
+    rolled = (
+        sector_band_totals(df)
+        .groupingSets([["broad_sector"], ["rating_category"], []], "broad_sector", "rating_category")
+        .agg(
+            F.grouping_id().alias("level"),
+            F.sum("companies").alias("companies"),
+            _mean("rating_sum", "rating_count").alias("avg_rating"),
+            _mean("salary_sum", "salary_count").alias("avg_salary"),
+        )
+        .select(
+            F.col("level").cast("int").alias("level"),
+            F.coalesce("broad_sector", "rating_category").alias("label"),
+            "companies",
+            "avg_rating",
+            "avg_salary",
+        )
+    )
+    rank = Window.partitionBy("level").orderBy(F.desc("companies"), F.asc("label"))
+    return rolled.withColumn("position", F.row_number().over(rank))
 
 
 def ranked_distributions(df: DataFrame) -> DataFrame:
@@ -75,14 +86,25 @@ def ranked_distributions(df: DataFrame) -> DataFrame:
 
     Returns ``(distribution, position, label, companies)``.
     """
-    totals = sector_band_totals(df)
-    sectors = ranked_sector_counts(totals).select(
-        F.lit("sector").alias("distribution"), "position", F.col("broad_sector").alias("label"), "companies"
+    return (
+        label_rollups(df)
+        .where(F.col("level") != TOTAL_LEVEL)
+        .select(
+            F.when(F.col("level") == SECTOR_LEVEL, F.lit("sector")).otherwise(F.lit("rating_band")).alias("distribution"),
+            F.col("position").cast("int").alias("position"),
+            "label",
+            "companies",
+        )
     )
-    bands = ranked_band_counts(totals).select(
-        F.lit("rating_band").alias("distribution"), "position", F.col("rating_category").alias("label"), "companies"
+
+
+def _metric(name: str, label: Column, position: Column, value: Column) -> Column:
+    return F.struct(
+        F.lit(name).alias("metric"),
+        label.cast("string").alias("label"),
+        position.cast("int").alias("position"),
+        value.cast("double").alias("value"),
     )
-    return sectors.unionByName(bands)
 
 
 def analytics_summary(df: DataFrame, top_n: int = SUMMARY_TOP_RATED, ranked: bool = False) -> DataFrame:
@@ -93,46 +115,38 @@ def analytics_summary(df: DataFrame, top_n: int = SUMMARY_TOP_RATED, ranked: boo
     ``rating_band`` per rating band; ``sector_avg_salary`` per sector with a
     positive salary. Counts become doubles. With ``ranked=True`` the sector
     and band rows carry their rank by count (descending, then label).
+
+    Everything but the top list comes from :func:`label_rollups`; each rollup
+    row is turned into its metric rows with one ``explode``.
     """
-    totals = sector_band_totals(df)
-    count_row = _rows(
-        totals.agg(F.sum("companies").alias("v")), "company_count", _no_label(), _no_position(), F.col("v")
+    level, label = F.col("level"), F.col("label")
+    position = F.col("position") if ranked else _no_position()
+    metrics = (
+        F.when(
+            level == SECTOR_LEVEL,
+            F.array(
+                _metric("sector_count", label, position, F.col("companies")),
+                _metric("sector_avg_salary", label, _no_position(), F.col("avg_salary")),
+            ),
+        )
+        .when(level == BAND_LEVEL, F.array(_metric("rating_band", label, position, F.col("companies"))))
+        .otherwise(
+            F.array(
+                _metric("company_count", _no_label(), _no_position(), F.col("companies")),
+                _metric("average_rating", _no_label(), _no_position(), F.col("avg_rating")),
+            )
+        )
     )
-    rating_row = _rows(
-        totals.agg(_mean("rating_sum", "rating_count").alias("v")),
-        "average_rating",
-        _no_label(),
-        _no_position(),
-        F.col("v"),
+    rolled = (
+        label_rollups(df)
+        .select(F.explode(metrics).alias("m"))
+        .select("m.*")
+        .where((F.col("metric") != "sector_avg_salary") | F.col("value").isNotNull())
     )
-    if ranked:
-        sectors = ranked_sector_counts(totals)
-        bands = ranked_band_counts(totals)
-        sector_position = F.col("position")
-        band_position = F.col("position")
-    else:
-        sectors = sector_totals(totals)
-        bands = band_totals(totals)
-        sector_position = band_position = _no_position()
-    sector_rows = _rows(sectors, "sector_count", F.col("broad_sector"), sector_position, F.col("companies"))
-    band_rows = _rows(bands, "rating_band", F.col("rating_category"), band_position, F.col("companies"))
     top_rows = _rows(
         rating_leaderboard(df, top_n), "top_rated", F.col("company_name"), F.col("position"), F.col("rating")
     )
-    salary_rows = _rows(
-        sector_totals(totals).where(F.col("avg_salary").isNotNull()),
-        "sector_avg_salary",
-        F.col("broad_sector"),
-        _no_position(),
-        F.col("avg_salary"),
-    )
-    return (
-        count_row.unionByName(rating_row)
-        .unionByName(sector_rows)
-        .unionByName(top_rows)
-        .unionByName(band_rows)
-        .unionByName(salary_rows)
-    )
+    return rolled.unionByName(top_rows)
 
 
 def sector_overview(df: DataFrame, k: int = TOP_SECTORS) -> DataFrame:
@@ -140,9 +154,13 @@ def sector_overview(df: DataFrame, k: int = TOP_SECTORS) -> DataFrame:
 
     Returns ``(broad_sector, companies, avg_salary, count_rank, salary_rank)``;
     ``avg_salary`` is NULL for a sector without a positive salary, and a rank
-    is NULL outside the top k.
+    is NULL outside the top k. One partial aggregation yields at most six
+    rows, which the two ranking windows then order.
     """
-    sectors = sector_totals(sector_band_totals(df))
+    sectors = df.groupBy(broad_sector().alias("broad_sector")).agg(
+        F.count(F.lit(1)).alias("companies"),
+        F.avg(F.when(F.col("avg_salary") > 0, F.col("avg_salary"))).alias("avg_salary"),
+    )
     by_count = F.row_number().over(Window.orderBy(F.desc("companies"), F.asc("broad_sector")))
     by_salary = F.row_number().over(Window.orderBy(F.desc_nulls_last("avg_salary"), F.asc("broad_sector")))
     return sectors.select(

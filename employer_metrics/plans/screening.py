@@ -166,9 +166,17 @@ FROM labeled JOIN sector_salary_benchmarks b ON labeled.broad_sector = b.sector"
 )
 
 
+def _high_potential(spark: SparkSession, tables_dir: str) -> DataFrame:
+    # Sector means come from every record; only records rated 4.0+ can pass,
+    # so the side that is screened reads with that bound pushed to the scan.
+    averages = joins.sector_average_table(read_company_records(spark, tables_dir, above={"avg_salary": 0}))
+    candidates = _records(spark, tables_dir, at_least={"rating": joins.HIGH_POTENTIAL_MIN_RATING})
+    return joins.high_potential(candidates, sector_averages=averages)
+
+
 def high_potential(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Popular records rated 4.0+ paid at least 90% of their sector's mean salary."""
-    return joins.high_potential(_records(spark, tables_dir))
+    return _high_potential(spark, tables_dir)
 
 
 HIGH_POTENTIAL_SQL = "WITH " + HIGH_POTENTIAL_ROWS + f"\nSELECT {RECORD_SELECT} FROM high_potential"
@@ -176,7 +184,7 @@ HIGH_POTENTIAL_SQL = "WITH " + HIGH_POTENTIAL_ROWS + f"\nSELECT {RECORD_SELECT}
 
 def high_potential_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five high-potential records as (company_name, fine_sector, rating)."""
-    return joins.high_potential_preview(joins.high_potential(_records(spark, tables_dir)))
+    return joins.high_potential_preview(_high_potential(spark, tables_dir))
 
 
 HIGH_POTENTIAL_PREVIEW_SQL = (

@@ -72,11 +72,10 @@ def test_aggregates_are_partial_before_shuffle(spark, tables_dir):
         assert "partial_" in plan
 
 
-def test_summary_reuses_one_aggregation(spark, tables_dir):
-    df = statistics.analytics_summary(spark, tables_dir)
-    df.collect()
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "ReusedExchange" in plan
+def test_summary_scans_records_twice_at_most(spark, tables_dir):
+    plan = _plan(statistics.analytics_summary(spark, tables_dir))
+    assert plan.count("FileScan parquet") <= 2
+    assert "Expand" in plan
 
 
 def test_conform_keeps_pruning(spark, tables_dir):
