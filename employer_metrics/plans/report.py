@@ -68,6 +68,7 @@ class StageResult:
     table: DataFrame
     writes: list[tuple[str, DataFrame, bool]] = field(default_factory=list)
     reported: dict[str, DataFrame] = field(default_factory=dict)
+    persisted: list[DataFrame] = field(default_factory=list)
 
 
 class ReportWriteError(RuntimeError):
@@ -122,15 +123,18 @@ def advanced_filtering_stage(records: DataFrame) -> StageResult:
 
 
 def high_potential_stage(records: DataFrame) -> StageResult:
-    """High-potential records; also reports their count and a five-row preview."""
-    found = joins.high_potential(records.select(*_record_columns(records)))
+    """High-potential records; also reports their count and a five-row preview.
+
+    The count is the number of rows written, observed during the write. The
+    found rows are kept while the stage runs, so the preview reads them
+    instead of repeating the sector join.
+    """
+    found = joins.high_potential(records.select(*_record_columns(records))).persist(StorageLevel.MEMORY_AND_DISK)
     return StageResult(
         found,
         [(HIGH_POTENTIAL_PATH, found, False)],
-        {
-            "high_potential_count": aggregates.company_count(found),
-            "high_potential_preview": joins.high_potential_preview(found),
-        },
+        {"high_potential_preview": joins.high_potential_preview(found)},
+        [found],
     )
 
 
@@ -167,11 +171,14 @@ def run_stage(
         try:
             write_results_csv(df.observe(rows, F.count(F.lit(1)).alias("rows")), path, single_file=single_file)
             written.append((relative, rows.get["rows"]))
+            log.info("stage %s wrote %d rows to %s", name, rows.get["rows"], path)
         except Exception as exc:
             log.error("stage %s could not write %s: %s", name, path, exc)
             failed.append((relative, exc))
     for label, side in result.reported.items():
         log.info("stage %s, %s: %s", name, label, [row.asDict() for row in side.collect()])
+    for kept in result.persisted:
+        kept.unpersist()
     return result, written, failed
 
 
