@@ -37,9 +37,11 @@ from employer_metrics.operators.joins import (
     high_potential_preview,
     join_lookup,
     salary_gap_to_sector,
+    sector_salary_vs_benchmark,
     with_sector_average,
     with_sector_salary_average,
 )
+from employer_metrics.operators.profiles import latest_company_profiles, monthly_sector_ratings
 from employer_metrics.operators.rankings import (
     rating_leaderboard,
     top_attractive_companies,
@@ -72,10 +74,12 @@ __all__ = [
     "high_potential_preview",
     "industry_benchmarks",
     "join_lookup",
+    "latest_company_profiles",
     "median_rating",
     "min_popularity",
     "min_rating",
     "min_salary",
+    "monthly_sector_ratings",
     "popularity_distribution",
     "ranked_distributions",
     "rating_distribution",
@@ -89,6 +93,7 @@ __all__ = [
     "sector_is",
     "sector_overview",
     "sector_rating_matrix",
+    "sector_salary_vs_benchmark",
     "sector_scorecard",
     "top_attractive_companies",
     "top_by_rating",

@@ -178,3 +178,22 @@ def with_sector_average(
         labeled, averages, "broad_sector", "_lookup_sector", max_broadcast_rows, salt_buckets
     )
     return joined.select(*labeled.columns, "sector_average")
+
+
+def sector_salary_vs_benchmark(df: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Each broad sector's mean positive salary beside the benchmark rows for its exact label.
+
+    Returns ``(broad_sector, avg_salary, benchmark, salary_to_benchmark)``,
+    one row per matching benchmark row (a label listed twice gives two rows);
+    the ratio is NULL for a zero benchmark. The sector means have at most six
+    rows and are broadcast to the lookup, whatever the lookup's size.
+    """
+    averages = sector_avg_salary(df)
+    joined = lookup.join(F.broadcast(averages), lookup["sector"] == averages["broad_sector"], "inner")
+    benchmark = F.col("average_salary")
+    return joined.select(
+        "broad_sector",
+        "avg_salary",
+        benchmark.alias("benchmark"),
+        F.when(benchmark != 0, F.col("avg_salary") / benchmark).alias("salary_to_benchmark"),
+    )

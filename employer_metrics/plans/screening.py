@@ -227,3 +227,22 @@ SELECT record_id, total_benefits, industry.industry_avg,
 FROM labeled, industry"""
 )
 
+
+
+def sector_salary_vs_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sector's mean positive salary against the external benchmark for its label."""
+    records = read_company_records(spark, tables_dir, above={"avg_salary": 0})
+    return joins.sector_salary_vs_benchmark(records, read_sector_benchmarks(spark, tables_dir))
+
+
+SECTOR_SALARY_VS_BENCHMARK_SQL = (
+    "WITH "
+    + LABELED_RECORDS
+    + """,
+sector_avg AS (
+  SELECT broad_sector, avg(avg_salary) AS avg_salary FROM labeled WHERE avg_salary > 0 GROUP BY broad_sector
+)
+SELECT s.broad_sector, s.avg_salary, b.average_salary AS benchmark,
+  CASE WHEN b.average_salary <> 0 THEN s.avg_salary / b.average_salary END AS salary_to_benchmark
+FROM sector_salary_benchmarks b JOIN sector_avg s ON b.sector = s.broad_sector"""
+)

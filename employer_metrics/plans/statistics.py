@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from employer_metrics.operators import aggregates, scorecard, summary
+from employer_metrics.operators import aggregates, profiles, scorecard, summary
 from employer_metrics.plans.sql_common import HIGH_POTENTIAL_ROWS, LABELED_RECORDS
 from employer_metrics.sources.tables import read_company_records
 
@@ -212,3 +212,40 @@ SELECT b.broad_sector, b.companies, b.avg_salary, b.avg_rating, b.avg_attractive
   coalesce(hp.n, 0) AS high_potential
 FROM base b LEFT JOIN hp USING (broad_sector)"""
 )
+
+
+def latest_company_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most recently scraped listing of each company, with its number of listings."""
+    return profiles.latest_company_profiles(read_company_records(spark, tables_dir))
+
+
+LATEST_COMPANY_PROFILES_SQL = (
+    "WITH "
+    + LABELED_RECORDS
+    + """,
+ranked AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY company_id ORDER BY scraped_at DESC, record_id DESC) AS rn,
+    count(*) OVER (PARTITION BY company_id) AS listings
+  FROM labeled
+)
+SELECT company_id, record_id, scraped_at, company_name, broad_sector, rating, avg_salary, total_reviews, listings
+FROM ranked WHERE rn = 1"""
+)
+
+
+def monthly_sector_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings and mean positive rating per broad sector and month of scraping."""
+    return profiles.monthly_sector_ratings(read_company_records(spark, tables_dir))
+
+
+MONTHLY_SECTOR_RATINGS_SQL = (
+    "WITH "
+    + LABELED_RECORDS
+    + """
+SELECT broad_sector, CAST(date_trunc('month', scraped_at AT TIME ZONE 'UTC') AS DATE) AS month,
+  count(*) AS companies, count(*) FILTER (WHERE rating > 0) AS rated,
+  avg(rating) FILTER (WHERE rating > 0) AS avg_rating
+FROM labeled
+GROUP BY broad_sector, CAST(date_trunc('month', scraped_at AT TIME ZONE 'UTC') AS DATE)"""
+)
