@@ -14,9 +14,9 @@ advanced filtering          ``advanced-filtering`` (screen, even if empty)
 high potential              ``high-potential-analysis`` (even if empty)
 ==========================  =============================================
 
-The loaded records are persisted so that every stage reads the parsed rows
-instead of parsing the input again; a lost executor's cached blocks are
-rebuilt from the input by Spark. Small results are written as one part
+The records are read once: a text export is parsed once into a Parquet
+table in the shared work area, and a typed table is conformed once and
+persisted, so no stage parses or conforms the input again. Small results are written as one part
 file; the two row-level results are written by all tasks in parallel.
 Every write is attempted; if any failed, the report raises afterwards.
 Side results that stages report (counts, a five-row preview, benchmarks)
@@ -214,10 +214,16 @@ def _run_persisted(records: DataFrame, output_root: str) -> DataFrame:
 def company_report(spark: SparkSession, export_path: str, output_root: str) -> DataFrame:
     """Load the company export text file and run the report on it.
 
-    Fails on a missing or empty export and on a blank output path.
+    The text is parsed once and the typed records are written as Parquet to a
+    fresh folder of the shared work area; every stage then reads that table,
+    each only the columns it needs. Parsing is the costly step, and a written
+    table needs no re-parsing if an executor is lost. Fails on a missing or
+    empty export and on a blank output path.
     """
     _require_output(output_root)
-    return _run_persisted(load_companies(spark, export_path), output_root)
+    typed_path = run_folder(spark, "typed-companies")
+    load_companies(spark, export_path).write.parquet(typed_path)
+    return run_report(spark.read.parquet(typed_path), output_root)
 
 
 def company_report_from_records(records: DataFrame, output_root: str) -> DataFrame:
