@@ -36,10 +36,14 @@ def spread_lines(lines: DataFrame) -> DataFrame:
     inputs already have at least as many splits as slots, and are left as
     they are, without a shuffle.
     """
-    slots = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < slots:
-        return lines.repartition(slots)
-    return lines
+    try:
+        slots = lines.sparkSession.sparkContext.defaultParallelism
+        splits = lines.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the cluster (such as Spark Connect
+        # clients) cannot see the splits; the input is then left as it is.
+        return lines
+    return lines.repartition(slots) if splits < slots else lines
 
 
 def _require_path(path: str) -> None:

@@ -28,7 +28,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master
+    master = spark.conf.get("spark.master", "")
     if not master.startswith("local"):
         raise RuntimeError(
             f"{CHECKPOINT_DIR_KEY} is not set; point it at shared storage reachable from all executors"
