@@ -27,6 +27,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -185,17 +186,26 @@ def run_stage(
 def run_report(records: DataFrame, output_root: str) -> DataFrame:
     """Run the six stages over ``records``; return ``(result_path, rows)`` per written result.
 
-    ``records`` should already be persisted or otherwise cheap to re-read.
+    The stages do not depend on each other, so they are submitted together
+    from a thread pool and Spark runs their jobs side by side; each stage's
+    small side results are logged as they arrive. ``records`` should already
+    be persisted or otherwise cheap to re-read.
     """
     output_root = _require_output(output_root)
-    written: list[tuple[str, int]] = []
-    failed: list[tuple[str, Exception]] = []
-    for name, stage in REPORT_STAGES:
+
+    def run(named: tuple[str, Callable[[DataFrame], StageResult]]):
+        name, stage = named
         result, stage_written, stage_failed = run_stage(name, stage, records, output_root)
         if name == "basic_statistics":
             log.info("stage %s: %s", name, [row.asDict() for row in result.table.collect()])
-        written.extend(stage_written)
-        failed.extend(stage_failed)
+        return stage_written, stage_failed
+
+    written: list[tuple[str, int]] = []
+    failed: list[tuple[str, Exception]] = []
+    with ThreadPoolExecutor(max_workers=len(REPORT_STAGES)) as pool:
+        for stage_written, stage_failed in pool.map(run, REPORT_STAGES):
+            written.extend(stage_written)
+            failed.extend(stage_failed)
     if failed:
         raise ReportWriteError(
             "could not write: " + ", ".join(f"{path} ({exc})" for path, exc in failed)
