@@ -259,26 +259,32 @@ def _stage_job(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def basic_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage one over the conformed records: the bundled summary with ranked counts."""
     return _stage_job(spark, tables_dir, "basic_statistics")
 
 
 def sector_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage two: per sector count, mean positive salary and top-five ranks; writes the counts."""
     return _stage_job(spark, tables_dir, "sector_analysis")
 
 
 def rating_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage three: the ten best-rated records, numbered; writes them."""
     return _stage_job(spark, tables_dir, "rating_analysis")
 
 
 def salary_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage four: records per salary band; writes them and reports the industry benchmarks."""
     return _stage_job(spark, tables_dir, "salary_analysis")
 
 
 def advanced_filtering(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage five: the Technology screen; writes it and reports the Financial Services count."""
     return _stage_job(spark, tables_dir, "advanced_filtering")
 
 
 def high_potential_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage six: high-potential records; writes them and reports a five-row preview."""
     return _stage_job(spark, tables_dir, "high_potential")
 
 
