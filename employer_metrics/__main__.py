@@ -1,8 +1,8 @@
 """Command line: run the report or any job.
 
-    spark-submit -m employer_metrics report EXPORT_FILE OUTPUT_DIR
-    spark-submit -m employer_metrics report-table TABLES_DIR OUTPUT_DIR
-    spark-submit -m employer_metrics job NAME TABLES_DIR OUTPUT_DIR
+    spark-submit --py-files employer_metrics.zip employer_metrics/__main__.py report EXPORT_FILE OUTPUT_DIR
+    spark-submit --py-files employer_metrics.zip employer_metrics/__main__.py report-table TABLES_DIR OUTPUT_DIR
+    spark-submit --py-files employer_metrics.zip employer_metrics/__main__.py job NAME TABLES_DIR OUTPUT_DIR
     python -m employer_metrics list
 
 ``job`` writes the job's result as CSV (one part file per task) under
