@@ -14,6 +14,7 @@ appended to a Parquet table. Restarts lose and repeat nothing:
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,10 +32,13 @@ HEADER_FOLDER = "_export_header"
 
 
 def _read_header(spark: SparkSession, header_path: str) -> tuple[int, str] | None:
+    """The stored ``(batch_id, header)``, or None before the first header was found."""
     try:
         rows = spark.read.parquet(header_path).collect()
-    except Exception:
-        return None
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return None
+        raise
     if not rows:
         return None
     return rows[0]["batch_id"], rows[0]["value"]
