@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 _DECIMAL_PATTERN = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 # The largest long, as digits: longer or larger digit strings overflow.
 _MAX_LONG_DIGITS = "9223372036854775807"
+# Characters at or below U+0020: spaces, tabs and other controls.
+_CONTROL_CHARS = "".join(chr(code) for code in range(0x21))
 
 
 def _col(c: Column | str) -> Column:
@@ -27,10 +29,11 @@ def _col(c: Column | str) -> Column:
 def trim_control(c: Column | str) -> Column:
     """Trim characters at or below U+0020 (spaces, tabs, controls) at both ends.
 
-    Spark's ``trim`` removes only spaces, so tabs around export fields would
-    survive it.
+    Spark's one-argument ``trim`` removes only spaces, so tabs around export
+    fields would survive it; the two-argument form removes a set of
+    characters without a regular expression.
     """
-    return F.regexp_replace(_col(c), r"^[\x00-\x20]+|[\x00-\x20]+\z", "")
+    return F.trim(_col(c), F.lit(_CONTROL_CHARS))
 
 
 def clean_double(c: Column | str) -> Column:
@@ -64,9 +67,10 @@ def split_fields(c: Column | str) -> Column:
 
     Empty fields at the end are removed, while leading and inner empty fields
     stay, so ``a,b,,`` has two fields and a blank line has none. Spark's
-    ``split`` keeps trailing empty strings, so they are stripped first.
+    ``split`` keeps trailing empty strings, so trailing commas are stripped
+    first.
     """
-    stripped = F.regexp_replace(_col(c), r",+\z", "")
+    stripped = F.rtrim(_col(c), F.lit(","))
     return F.when(stripped == "", F.array().cast("array<string>")).otherwise(
         F.split(stripped, ",")
     )

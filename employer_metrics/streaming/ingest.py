@@ -28,6 +28,8 @@ from employer_metrics.sources.text_export import (
 )
 
 LINE_SCHEMA = "line_no bigint, value string"
+# Files per micro-batch: large enough that per-batch overhead stays small.
+FILES_PER_BATCH = 1000
 HEADER_FOLDER = "_export_header"
 
 
@@ -71,13 +73,14 @@ def start_export_ingest(
     source: str,
     table_path: str,
     checkpoint_path: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start ingesting the ``(line_no, value)`` Parquet files under ``source``.
 
     With ``available_now`` the query processes every file present and stops;
-    otherwise it keeps watching ``source`` for new files.
+    otherwise it keeps watching ``source`` for new files. A batch takes at
+    most ``files_per_batch`` files, which bounds the work a restart repeats.
     """
     lines = (
         spark.readStream.schema(LINE_SCHEMA)
@@ -93,7 +96,7 @@ def start_export_ingest(
 
 
 def ingest_export_lines(
-    spark: SparkSession, source: str, table_path: str, checkpoint_path: str, files_per_batch: int = 1
+    spark: SparkSession, source: str, table_path: str, checkpoint_path: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Ingest every line available under ``source`` and return the typed table."""
     start_export_ingest(spark, source, table_path, checkpoint_path, files_per_batch).awaitTermination()

@@ -17,6 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 from employer_metrics.functions.labels import broad_sector
 
 RECORD_STREAM_SCHEMA = "description string"
+# Files per micro-batch: large enough that per-batch overhead stays small.
+FILES_PER_BATCH = 1000
 
 
 def _overwrite_counts(table_path: str):
@@ -31,7 +33,7 @@ def start_sector_counts(
     source: str,
     table_path: str,
     checkpoint_path: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start counting records per broad sector over the Parquet files under ``source``."""
@@ -51,7 +53,7 @@ def start_sector_counts(
 
 
 def stream_sector_counts(
-    spark: SparkSession, source: str, table_path: str, checkpoint_path: str, files_per_batch: int = 1
+    spark: SparkSession, source: str, table_path: str, checkpoint_path: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Count every record available under ``source`` and return the counts table."""
     start_sector_counts(spark, source, table_path, checkpoint_path, files_per_batch).awaitTermination()

@@ -37,13 +37,13 @@ def test_ingest_matches_batch_load_across_restarts(spark, tmp_path):
     source, table, checkpoint = str(tmp_path / "src"), str(tmp_path / "table"), str(tmp_path / "ck")
     _lines_part(source, 0, numbered[:5])
     _lines_part(source, 1, numbered[5:17])
-    first = ingest_export_lines(spark, source, table, checkpoint)
+    first = ingest_export_lines(spark, source, table, checkpoint, files_per_batch=1)
     expected_first = companies_from_lines(spark.createDataFrame(numbered[:17], "line_no bigint, value string"))
     assert _rows(first) == _rows(expected_first.drop("line_no"))
 
     _lines_part(source, 2, numbered[17:30])
     _lines_part(source, 3, numbered[30:])
-    resumed = ingest_export_lines(spark, source, table, checkpoint)
+    resumed = ingest_export_lines(spark, source, table, checkpoint, files_per_batch=1)
     expected = companies_from_lines(spark.createDataFrame(numbered, "line_no bigint, value string"))
     assert _rows(resumed) == _rows(expected.drop("line_no"))
 
@@ -53,7 +53,7 @@ def test_replayed_batch_is_not_counted_twice(spark, tmp_path):
     source, table, checkpoint = str(tmp_path / "src"), str(tmp_path / "table"), str(tmp_path / "ck")
     _lines_part(source, 0, numbered[:10])
     _lines_part(source, 1, numbered[10:])
-    done = _rows(ingest_export_lines(spark, source, table, checkpoint))
+    done = _rows(ingest_export_lines(spark, source, table, checkpoint, files_per_batch=1))
     # Forget that the last batch was committed, as after a crash between
     # writing its rows and recording the commit: the restart replays it.
     commits = os.path.join(checkpoint, "commits")
@@ -61,7 +61,7 @@ def test_replayed_batch_is_not_counted_twice(spark, tmp_path):
     for name in (str(last), f".{last}.crc"):
         if os.path.exists(os.path.join(commits, name)):
             os.remove(os.path.join(commits, name))
-    assert _rows(ingest_export_lines(spark, source, table, checkpoint)) == done
+    assert _rows(ingest_export_lines(spark, source, table, checkpoint, files_per_batch=1)) == done
 
 
 def test_stream_sector_counts_across_restarts(spark, tmp_path, tables_dir):
@@ -69,9 +69,9 @@ def test_stream_sector_counts_across_restarts(spark, tmp_path, tables_dir):
     source, table, checkpoint = str(tmp_path / "src"), str(tmp_path / "table"), str(tmp_path / "ck")
     third = records.num_rows // 3
     _write_part(source, 0, records.slice(0, third))
-    stream_sector_counts(spark, source, table, checkpoint)
+    stream_sector_counts(spark, source, table, checkpoint, files_per_batch=1)
     _write_part(source, 1, records.slice(third, third))
     _write_part(source, 2, records.slice(2 * third))
-    got = stream_sector_counts(spark, source, table, checkpoint)
+    got = stream_sector_counts(spark, source, table, checkpoint, files_per_batch=1)
     want = sector_counts(spark.read.parquet(os.path.join(tables_dir, "company_records.parquet")))
     assert _rows(got) == _rows(want)
