@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from employer_metrics.functions.labels import broad_sector
 
+MICROS_PER_DAY = 86_400_000_000
+
 PROFILE_COLUMNS = ["record_id", "scraped_at", "company_name", "description", "rating", "avg_salary", "total_reviews"]
 
 
@@ -53,12 +55,31 @@ def monthly_sector_ratings(df: DataFrame) -> DataFrame:
 
     Returns ``(broad_sector, month, companies, rated, avg_rating)``: ``month``
     is the first day of the month, ``rated`` the listings with a positive
-    rating and ``avg_rating`` their mean (NULL if none).
+    rating and ``avg_rating`` their mean (NULL if none). Rows are first
+    aggregated by UTC day number, which is integer arithmetic on the stored
+    microseconds and independent of the session time zone; only the few
+    (sector, day) groups are then mapped to months and merged.
     """
-    utc_wall_clock = F.convert_timezone(None, F.lit("UTC"), F.col("scraped_at").cast("timestamp_ntz"))
-    month = F.to_date(F.date_trunc("month", utc_wall_clock))
-    return df.groupBy(broad_sector().alias("broad_sector"), month.alias("month")).agg(
+    day = F.floor(F.unix_micros("scraped_at") / F.lit(MICROS_PER_DAY)).cast("int")
+    positive = F.when(F.col("rating") > 0, F.col("rating"))
+    daily = df.groupBy(broad_sector().alias("broad_sector"), day.alias("day")).agg(
         F.count(F.lit(1)).alias("companies"),
-        F.count(F.when(F.col("rating") > 0, F.lit(1))).alias("rated"),
-        F.avg(F.when(F.col("rating") > 0, F.col("rating"))).alias("avg_rating"),
+        F.count(positive).alias("rated"),
+        F.sum(positive).alias("rating_sum"),
+    )
+    month = F.trunc(F.date_from_unix_date("day"), "month")
+    return (
+        daily.groupBy("broad_sector", month.alias("month"))
+        .agg(
+            F.sum("companies").alias("companies"),
+            F.sum("rated").alias("rated"),
+            F.sum("rating_sum").alias("rating_sum"),
+        )
+        .select(
+            "broad_sector",
+            "month",
+            "companies",
+            "rated",
+            F.when(F.col("rated") > 0, F.col("rating_sum") / F.col("rated")).alias("avg_rating"),
+        )
     )
