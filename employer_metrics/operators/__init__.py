@@ -4,6 +4,7 @@ from employer_metrics.operators.aggregates import (
     approx_median_rating,
     average_rating,
     company_count,
+    distinct_record_counts,
     growth_potential_distribution,
     industry_benchmarks,
     median_rating,
@@ -14,6 +15,7 @@ from employer_metrics.operators.aggregates import (
     sector_benchmarks,
     sector_counts,
     sector_rating_matrix,
+    sector_review_weighted_rating,
 )
 from employer_metrics.operators.enrich import with_labels
 from employer_metrics.operators.filters import (
@@ -65,6 +67,7 @@ __all__ = [
     "competitive_benefits",
     "compound_growth",
     "count_sector_rated",
+    "distinct_record_counts",
     "filter_min_rating",
     "filter_min_salary",
     "filter_sector",
@@ -93,6 +96,7 @@ __all__ = [
     "sector_is",
     "sector_overview",
     "sector_rating_matrix",
+    "sector_review_weighted_rating",
     "sector_salary_vs_benchmark",
     "sector_scorecard",
     "top_attractive_companies",

@@ -155,3 +155,35 @@ def sector_band_totals(df: DataFrame) -> DataFrame:
         F.sum(_positive("avg_salary")).alias("salary_sum"),
         F.count(_positive("avg_salary")).alias("salary_count"),
     )
+
+
+def distinct_record_counts(df: DataFrame) -> DataFrame:
+    """Per broad sector: all rows and distinct ``record_id`` values.
+
+    Re-delivered listings are exact copies sharing a record_id, so the gap
+    between the two counts is what re-delivery adds to every count. Spark
+    removes repeated (sector, record_id) pairs in each task before the
+    shuffle, so copies of a listing travel once per task.
+    """
+    return df.groupBy(broad_sector().alias("broad_sector")).agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.count_distinct("record_id").alias("distinct_records"),
+    )
+
+
+def sector_review_weighted_rating(df: DataFrame) -> DataFrame:
+    """Per broad sector: mean positive rating, plain and weighted by review count.
+
+    The weighted mean counts rows with a positive rating and a positive
+    review count, each weighted by its reviews; it is NULL when there are
+    none. Returns ``(broad_sector, rated, avg_rating, reviews, weighted_rating)``.
+    """
+    rated = F.col("rating") > 0
+    weighted = rated & (F.col("total_reviews") > 0)
+    reviews = F.sum(F.when(weighted, F.col("total_reviews")))
+    return df.groupBy(broad_sector().alias("broad_sector")).agg(
+        F.count(F.when(rated, F.lit(1))).alias("rated"),
+        F.avg(F.when(rated, F.col("rating"))).alias("avg_rating"),
+        reviews.alias("reviews"),
+        (F.sum(F.when(weighted, F.col("rating") * F.col("total_reviews"))) / reviews).alias("weighted_rating"),
+    )

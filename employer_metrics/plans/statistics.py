@@ -249,3 +249,36 @@ SELECT broad_sector, CAST(date_trunc('month', scraped_at AT TIME ZONE 'UTC') AS
 FROM labeled
 GROUP BY broad_sector, CAST(date_trunc('month', scraped_at AT TIME ZONE 'UTC') AS DATE)"""
 )
+
+
+def distinct_record_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings and distinct record ids per broad sector."""
+    return aggregates.distinct_record_counts(read_company_records(spark, tables_dir))
+
+
+DISTINCT_RECORD_COUNTS_SQL = (
+    "WITH "
+    + LABELED_RECORDS
+    + """
+SELECT broad_sector, count(*) AS listings, count(DISTINCT record_id) AS distinct_records
+FROM labeled GROUP BY broad_sector"""
+)
+
+
+def sector_review_weighted_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean positive rating per broad sector, plain and weighted by reviews."""
+    return aggregates.sector_review_weighted_rating(read_company_records(spark, tables_dir))
+
+
+SECTOR_REVIEW_WEIGHTED_RATING_SQL = (
+    "WITH "
+    + LABELED_RECORDS
+    + """
+SELECT broad_sector,
+  count(*) FILTER (WHERE rating > 0) AS rated,
+  avg(rating) FILTER (WHERE rating > 0) AS avg_rating,
+  sum(total_reviews) FILTER (WHERE rating > 0 AND total_reviews > 0) AS reviews,
+  sum(rating * total_reviews) FILTER (WHERE rating > 0 AND total_reviews > 0)
+    / sum(total_reviews) FILTER (WHERE rating > 0 AND total_reviews > 0) AS weighted_rating
+FROM labeled GROUP BY broad_sector"""
+)

@@ -127,3 +127,22 @@ def test_top_rated_per_sector_keeps_three(spark):
         ("Financial Services", 2, "n8", 1.8),
         ("Financial Services", 3, "n7", 1.7),
     ]
+
+
+def test_distinct_record_counts(spark):
+    rows = [record(1, description="Banking"), record(1, description="Banking"), record(2, description="Banking"),
+            record(3, description="Retail")]
+    got = {r.broad_sector: (r.listings, r.distinct_records)
+           for r in aggregates.distinct_record_counts(make_records(spark, rows)).collect()}
+    assert got == {"Financial Services": (3, 2), "Consumer Services": (1, 1)}
+
+
+def test_review_weighted_rating(spark):
+    rows = [record(1, description="Banking", rating=4.0, reviews=300),
+            record(2, description="Banking", rating=2.0, reviews=100),
+            record(3, description="Banking", rating=5.0, reviews=0),
+            record(4, description="Banking", rating=0.0, reviews=1000),
+            record(5, description="Retail", rating=3.0, reviews=0)]
+    got = {r.broad_sector: tuple(r)[1:] for r in aggregates.sector_review_weighted_rating(make_records(spark, rows)).collect()}
+    assert got["Financial Services"] == (3, pytest.approx(11 / 3), 400.0, pytest.approx(3.5))
+    assert got["Consumer Services"] == (1, 3.0, None, None)
