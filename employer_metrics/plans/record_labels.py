@@ -21,7 +21,7 @@ def _label_job(spark: SparkSession, tables_dir: str, name: str, expr) -> DataFra
 
 
 def fine_sector(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``(record_id, fine_sector)`` for every record."""
+    """The fine sector of every record, from keywords in its description."""
     return _label_job(spark, tables_dir, "fine_sector", labels.fine_sector())
 
 
@@ -29,7 +29,7 @@ FINE_SECTOR_SQL = "WITH " + LABELED_RECORDS + "\nSELECT record_id, fine_sector F
 
 
 def broad_sector(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``(record_id, broad_sector)`` for every record."""
+    """The broad sector of every record, relabelled from its fine sector."""
     return _label_job(spark, tables_dir, "broad_sector", labels.broad_sector())
 
 
@@ -37,7 +37,7 @@ BROAD_SECTOR_SQL = "WITH " + LABELED_RECORDS + "\nSELECT record_id, broad_sector
 
 
 def rating_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``(record_id, rating_category)`` for every record."""
+    """The rating band of every record."""
     return _label_job(spark, tables_dir, "rating_category", labels.rating_category())
 
 
@@ -45,7 +45,7 @@ RATING_CATEGORY_SQL = "WITH " + LABELED_RECORDS + "\nSELECT record_id, rating_ca
 
 
 def popularity_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``(record_id, popularity_category)`` for every record."""
+    """The popularity band of every record, from its review count."""
     return _label_job(spark, tables_dir, "popularity_category", labels.popularity_category())
 
 
@@ -53,7 +53,7 @@ POPULARITY_CATEGORY_SQL = "WITH " + LABELED_RECORDS + "\nSELECT record_id, popul
 
 
 def salary_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``(record_id, salary_category)`` for every record."""
+    """The salary band of every record."""
     return _label_job(spark, tables_dir, "salary_category", labels.salary_category())
 
 
@@ -61,7 +61,7 @@ SALARY_CATEGORY_SQL = "WITH " + LABELED_RECORDS + "\nSELECT record_id, salary_ca
 
 
 def popularity_score(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``(record_id, popularity_score)`` for every record."""
+    """The popularity score of every record: review points plus a high-rating bonus."""
     return _label_job(spark, tables_dir, "popularity_score", scores.popularity_score())
 
 
@@ -71,7 +71,7 @@ POPULARITY_SCORE_SQL = (
 
 
 def attractiveness_score(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``(record_id, attractiveness_score)`` for every record."""
+    """The attractiveness score of every record: rating, popularity, salary and benefits weighted."""
     return _label_job(spark, tables_dir, "attractiveness_score", scores.attractiveness_score())
 
 
@@ -79,7 +79,7 @@ ATTRACTIVENESS_SCORE_SQL = "WITH " + LABELED_RECORDS + "\nSELECT record_id, attr
 
 
 def growth_potential(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``(record_id, growth_potential)`` for every record."""
+    """The growth label of every record, from open jobs per interview."""
     return _label_job(spark, tables_dir, "growth_potential", labels.growth_potential())
 
 
@@ -87,7 +87,7 @@ GROWTH_POTENTIAL_SQL = "WITH " + LABELED_RECORDS + "\nSELECT record_id, growth_p
 
 
 def is_highly_rated(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``(record_id, highly_rated)`` for every record."""
+    """Whether every record is rated 4.0 or more."""
     return _label_job(spark, tables_dir, "highly_rated", labels.is_highly_rated())
 
 
