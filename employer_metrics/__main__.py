@@ -5,8 +5,9 @@
     spark-submit --py-files employer_metrics.zip employer_metrics/__main__.py job NAME TABLES_DIR OUTPUT_DIR
     python -m employer_metrics list
 
-``job`` writes the job's result as CSV (one part file per task) under
-OUTPUT_DIR, replacing what was there. The session comes from the launcher
+``job`` writes the job's result under OUTPUT_DIR (one part file per task),
+replacing what was there: as CSV, or as Parquet with ``--format parquet`` or
+when the result has nested columns, which CSV cannot hold. The session comes from the launcher
 (``spark-submit`` options or ``spark-defaults.conf``).
 """
 
@@ -56,6 +57,7 @@ def main(argv: list[str] | None = None) -> int:
     job.add_argument("name", choices=sorted(jobs()))
     job.add_argument("tables_dir")
     job.add_argument("output")
+    job.add_argument("--format", choices=["csv", "parquet"], default=None)
     sub.add_parser("list", help="list the jobs")
     args = parser.parse_args(argv)
 
@@ -65,6 +67,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
 
     from pyspark.sql import SparkSession
+    from pyspark.sql.types import AtomicType
 
     from employer_metrics.sources.csv_sink import write_results_csv
     from employer_metrics.sources.tables import read_raw_company_records
@@ -76,7 +79,12 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "report-table":
         written = report.company_report_from_records(read_raw_company_records(spark, args.tables_dir), args.output)
     else:
-        write_results_csv(jobs()[args.name](spark, args.tables_dir), args.output, single_file=False)
+        result = jobs()[args.name](spark, args.tables_dir)
+        flat = all(isinstance(f.dataType, AtomicType) for f in result.schema.fields)
+        if (args.format or ("csv" if flat else "parquet")) == "csv":
+            write_results_csv(result, args.output, single_file=False)
+        else:
+            result.write.mode("overwrite").parquet(args.output)
         return 0
     for row in written.collect():
         print(f"{row.result_path}: {row.rows} rows")
