@@ -1,7 +1,9 @@
 """Streaming ingest of export lines into a typed company table.
 
-Lines arrive as files of ``(line_no, value)`` rows, in ``line_no`` order.
-Each micro-batch is typed with the same steps as the batch loader and
+Lines arrive either as Parquet files of ``(line_no, value)`` rows, in
+``line_no`` order, or as plain text export files landing in a folder, where
+the order is the files' modification time, then path, then position in the
+file. Each micro-batch is typed with the same steps as the batch loader and
 appended to a Parquet table. Restarts lose and repeat nothing:
 
 * the file source records in the checkpoint which files each batch holds,
@@ -15,7 +17,9 @@ appended to a Parquet table. Restarts lose and repeat nothing:
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -46,14 +50,26 @@ def _read_header(spark: SparkSession, header_path: str) -> tuple[int, str] | Non
     return rows[0]["batch_id"], rows[0]["value"]
 
 
-def _batch_writer(table_path: str):
+def _line_order(batch: DataFrame) -> Column:
+    return F.col("line_no")
+
+
+def _text_order(batch: DataFrame) -> Column:
+    # Within one split of one file, row ids increase in line order.
+    return F.struct(
+        F.col("file_time"), F.col("file_path"), F.col("file_block_start"), F.monotonically_increasing_id()
+    )
+
+
+def _batch_writer(table_path: str, order: Callable[[DataFrame], Column] = _line_order):
     header_path = f"{table_path}/{HEADER_FOLDER}"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         stored = _read_header(spark, header_path)
         if stored is None or stored[0] == batch_id:
-            first = batch.agg(F.min_by("value", "line_no").alias("value")).collect()[0]["value"]
+            ordered = batch.select("value", order(batch).alias("line_order"))
+            first = ordered.agg(F.min_by("value", "line_order").alias("value")).collect()[0]["value"]
             if first is None:
                 return
             spark.createDataFrame([(batch_id, first)], "batch_id bigint, value string").write.mode(
@@ -95,6 +111,46 @@ def start_export_ingest(
     return writer.start()
 
 
+def start_export_text_ingest(
+    spark: SparkSession,
+    source: str,
+    table_path: str,
+    checkpoint_path: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Start ingesting plain text export files as they land under ``source``.
+
+    The header is the first line of the earliest file (by modification time,
+    then path); every later line equal to it, such as the header of each
+    further file, is dropped.
+    """
+    lines = (
+        spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        .text(source)
+        .select(
+            "value",
+            F.col("_metadata.file_modification_time").alias("file_time"),
+            F.col("_metadata.file_path").alias("file_path"),
+            F.col("_metadata.file_block_start").alias("file_block_start"),
+        )
+    )
+    writer = (
+        lines.writeStream.foreachBatch(_batch_writer(table_path, _text_order))
+        .option("checkpointLocation", checkpoint_path)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
+
+
+def ingest_export_text(
+    spark: SparkSession, source: str, table_path: str, checkpoint_path: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Ingest every text export file available under ``source`` and return the typed table."""
+    start_export_text_ingest(spark, source, table_path, checkpoint_path, files_per_batch).awaitTermination()
+    return read_ingested_companies(spark, table_path)
+
+
 def ingest_export_lines(
     spark: SparkSession, source: str, table_path: str, checkpoint_path: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:

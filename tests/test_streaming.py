@@ -8,8 +8,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from employer_metrics.operators.aggregates import sector_counts
-from employer_metrics.sources.text_export import companies_from_lines
-from employer_metrics.streaming import ingest_export_lines, stream_sector_counts
+from employer_metrics.sources.text_export import companies_from_lines, load_companies
+from employer_metrics.streaming import ingest_export_lines, ingest_export_text, stream_sector_counts
 
 from tests.test_files import EXPORT_LINES
 
@@ -75,3 +75,23 @@ def test_stream_sector_counts_across_restarts(spark, tmp_path, tables_dir):
     got = stream_sector_counts(spark, source, table, checkpoint, files_per_batch=1)
     want = sector_counts(spark.read.parquet(os.path.join(tables_dir, "company_records.parquet")))
     assert _rows(got) == _rows(want)
+
+
+def _text_file(folder, index, lines):
+    os.makedirs(folder, exist_ok=True)
+    path = os.path.join(folder, f"export-{index:03d}.csv")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("\n".join(lines) + "\n")
+    stamp = 1_700_000_000 + index * 10
+    os.utime(path, (stamp, stamp))
+
+
+def test_text_ingest_matches_batch_load(spark, tmp_path):
+    source, table, checkpoint = str(tmp_path / "landing"), str(tmp_path / "table"), str(tmp_path / "ck")
+    # Each landed file is a whole export with its own header line.
+    _text_file(source, 0, EXPORT_LINES)
+    _text_file(source, 1, EXPORT_LINES[:1] + EXPORT_LINES[5:])
+    ingest_export_text(spark, source, table, checkpoint, files_per_batch=1)
+    _text_file(source, 2, EXPORT_LINES[:1] + EXPORT_LINES[8:])
+    got = ingest_export_text(spark, source, table, checkpoint, files_per_batch=1)
+    assert _rows(got) == _rows(load_companies(spark, source))
