@@ -92,3 +92,15 @@ def test_parse_whole_rows(spark):
     assert (padded.company_name, padded.description, padded.highly_rated_for) == ("Padded", "Consulting", "")
     assert (padded.total_reviews, padded.avg_salary, padded.interviews_taken, padded.total_jobs) == (13.0, 0.5, -2.0, 5)
     assert padded.total_benefits == 7.0
+
+
+def test_spread_lines_only_spreads_small_inputs(spark):
+    from employer_metrics.sources.text_export import spread_lines
+
+    slots = spark.sparkContext.defaultParallelism
+    one_split = spark.createDataFrame([(i, f"line {i}") for i in range(50)], "line_no bigint, value string").coalesce(1)
+    spread = spread_lines(one_split)
+    assert spread.rdd.getNumPartitions() == slots
+    assert sorted(map(tuple, spread.collect())) == sorted(map(tuple, one_split.collect()))
+    wide = one_split.repartition(slots * 2)
+    assert spread_lines(wide) is wide
