@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from employer_metrics.functions.parsing import clean_double, clean_long, split_fields, trim_control
-from employer_metrics.sources.text_export import drop_malformed_rows, parse_company_rows
+from employer_metrics.sources.text_export import drop_malformed_rows, parse_company_rows, spread_lines
 
 NUMBERS = [
     # text, as double, as long
@@ -95,8 +95,6 @@ def test_parse_whole_rows(spark):
 
 
 def test_spread_lines_only_spreads_small_inputs(spark):
-    from employer_metrics.sources.text_export import spread_lines
-
     slots = spark.sparkContext.defaultParallelism
     one_split = spark.createDataFrame([(i, f"line {i}") for i in range(50)], "line_no bigint, value string").coalesce(1)
     spread = spread_lines(one_split)
