@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 # A number as the lenient decimal rule accepts it once everything except
 # digits, '.' and '-' is deleted: an optional '-', digits with at most one
-# '.', and at least one digit.
-_DECIMAL_PATTERN = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+# '.', and at least one digit. The quantifiers are possessive, so a long
+# run of digits that does not match fails in linear time.
+_DECIMAL_PATTERN = r"^-?([0-9]++\.?[0-9]*+|\.[0-9]++)$"
 # The largest long, as digits: longer or larger digit strings overflow.
 _MAX_LONG_DIGITS = "9223372036854775807"
 # Characters at or below U+0020: spaces, tabs and other controls.
