@@ -102,3 +102,11 @@ def test_spread_lines_only_spreads_small_inputs(spark):
     assert sorted(map(tuple, spread.collect())) == sorted(map(tuple, one_split.collect()))
     wide = one_split.repartition(slots * 2)
     assert spread_lines(wide) is wide
+
+
+def test_long_digit_runs_parse_in_linear_time(spark):
+    # Made-up adversarial fields: long digit runs that only fail at their last character.
+    texts = ["7" * 20000 + "-", "-" + "3" * 20000 + ".1.", "9" * 20000]
+    df = spark.createDataFrame([(t,) for t in texts * 20], "t string")
+    values = {r.d for r in df.select(clean_double("t").alias("d")).collect()}
+    assert values == {0.0, float("9" * 20000)}
