@@ -65,13 +65,17 @@ def growth_with_sector(growth: DataFrame, records: DataFrame) -> DataFrame:
 
     Each company counts once per sector it has records in; companies without
     records are left out. Returns ``(broad_sector, companies, avg_growth)``,
-    where ``avg_growth`` ignores NaN rates and is NULL if all are NaN. The
-    distinct (company, sector) pairs are found with a partial aggregation,
-    so a company with very many records shuffles at most six pairs per task.
+    where ``avg_growth`` ignores NaN rates and is NULL if all are NaN.
+
+    Each company's set of sectors is collected per company: the set holds at
+    most the six broad labels, each task collects it for its own rows first
+    (so a company with very many records sends one small set per task), and
+    the result is partitioned by company_id, the key the join needs.
     """
-    pairs = records.select("company_id", broad_sector().alias("broad_sector")).distinct()
+    sectors = records.groupBy("company_id").agg(F.collect_set(broad_sector()).alias("sectors"))
     return (
-        pairs.join(growth, "company_id", "inner")
+        sectors.join(growth, "company_id", "inner")
+        .select(F.explode("sectors").alias("broad_sector"), "growth_rate")
         .groupBy("broad_sector")
         .agg(
             F.count(F.lit(1)).alias("companies"),
