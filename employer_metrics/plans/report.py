@@ -183,18 +183,32 @@ def run_stage(
     return result, written, failed
 
 
+def _use_scheduler_pool(spark: SparkSession, pool: str) -> None:
+    """Submit this thread's jobs to ``pool``; with fair scheduling, pools share executors evenly.
+
+    Without fair scheduling the setting has no effect. Sessions without direct
+    access to the cluster (such as Spark Connect clients) skip it.
+    """
+    try:
+        spark.sparkContext.setLocalProperty("spark.scheduler.pool", pool)
+    except Exception:
+        return
+
+
 def run_report(records: DataFrame, output_root: str) -> DataFrame:
     """Run the six stages over ``records``; return ``(result_path, rows)`` per written result.
 
     The stages do not depend on each other, so they are submitted together
-    from a thread pool and Spark runs their jobs side by side; each stage's
-    small side results are logged as they arrive. ``records`` should already
+    from a thread pool and Spark runs their jobs side by side, each stage in
+    its own scheduler pool; each stage's small side results are logged as
+    they arrive. ``records`` should already
     be persisted or otherwise cheap to re-read.
     """
     output_root = _require_output(output_root)
 
     def run(named: tuple[str, Callable[[DataFrame], StageResult]]):
         name, stage = named
+        _use_scheduler_pool(records.sparkSession, f"employer-metrics-{name}")
         result, stage_written, stage_failed = run_stage(name, stage, records, output_root)
         if name == "basic_statistics":
             log.info("stage %s: %s", name, [row.asDict() for row in result.table.collect()])
