@@ -14,6 +14,7 @@ from employer_metrics.operators.aggregates import (
     sector_avg_salary,
     sector_benchmarks,
     sector_counts,
+    sector_company_counts,
     sector_rating_matrix,
     sector_review_weighted_rating,
 )
@@ -34,6 +35,7 @@ from employer_metrics.operators.filters import (
 )
 from employer_metrics.operators.growth import company_growth_rank, compound_growth, growth_with_sector
 from employer_metrics.operators.joins import (
+    benchmark_coverage,
     benefits_vs_industry,
     high_potential,
     high_potential_preview,
@@ -59,6 +61,7 @@ __all__ = [
     "analytics_summary",
     "approx_median_rating",
     "average_rating",
+    "benchmark_coverage",
     "benefits_vs_industry",
     "chain_transforms",
     "combine_filters",
@@ -92,6 +95,7 @@ __all__ = [
     "screen_companies",
     "sector_avg_salary",
     "sector_benchmarks",
+    "sector_company_counts",
     "sector_counts",
     "sector_is",
     "sector_overview",

@@ -187,3 +187,17 @@ def sector_review_weighted_rating(df: DataFrame) -> DataFrame:
         reviews.alias("reviews"),
         (F.sum(F.when(weighted, F.col("rating") * F.col("total_reviews"))) / reviews).alias("weighted_rating"),
     )
+
+
+def sector_company_counts(df: DataFrame) -> DataFrame:
+    """Per broad sector: listing rows and distinct company_ids.
+
+    An employer listing many profiles counts once per sector it appears in.
+    Repeated (sector, company) pairs are removed in each task before the
+    shuffle, so an employer with a large share of all rows sends one pair
+    per sector and task.
+    """
+    return df.groupBy(broad_sector().alias("broad_sector")).agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.count_distinct("company_id").alias("companies"),
+    )

@@ -197,3 +197,28 @@ def sector_salary_vs_benchmark(df: DataFrame, lookup: DataFrame) -> DataFrame:
         benchmark.alias("benchmark"),
         F.when(benchmark != 0, F.col("avg_salary") / benchmark).alias("salary_to_benchmark"),
     )
+
+
+def benchmark_coverage(df: DataFrame, lookup: DataFrame) -> DataFrame:
+    """How a caller-supplied ``(sector, average_salary)`` lookup covers the records' sectors.
+
+    One row per label that is a broad sector of some record or a lookup
+    sector: ``label``, ``in_records`` (some record has this broad sector) and
+    ``benchmark_rows`` (lookup rows with exactly this label). A sector with no
+    row loses its records in :func:`with_sector_average`; a label listed
+    twice doubles them; a label not in the records (such as one differing
+    only in case or padding) matches nothing. Both sides are reduced to
+    labels and merged in one aggregation, with no join.
+    """
+    sectors = df.select(
+        broad_sector().alias("label"), F.lit(1).alias("from_records"), F.lit(0).alias("lookup_rows")
+    )
+    listed = lookup.select(F.col("sector").alias("label"), F.lit(0).alias("from_records"), F.lit(1).alias("lookup_rows"))
+    return (
+        sectors.unionByName(listed)
+        .groupBy("label")
+        .agg(
+            (F.max("from_records") > 0).alias("in_records"),
+            F.sum("lookup_rows").cast("bigint").alias("benchmark_rows"),
+        )
+    )

@@ -246,3 +246,22 @@ SELECT s.broad_sector, s.avg_salary, b.average_salary AS benchmark,
   CASE WHEN b.average_salary <> 0 THEN s.avg_salary / b.average_salary END AS salary_to_benchmark
 FROM sector_salary_benchmarks b JOIN sector_avg s ON b.sector = s.broad_sector"""
 )
+
+
+def benchmark_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which record sectors the external salary benchmarks cover, miss or list twice."""
+    return joins.benchmark_coverage(read_company_records(spark, tables_dir), read_sector_benchmarks(spark, tables_dir))
+
+
+BENCHMARK_COVERAGE_SQL = (
+    "WITH "
+    + LABELED_RECORDS
+    + """,
+labels AS (
+  SELECT DISTINCT broad_sector AS label, 1 AS from_records, 0 AS lookup_rows FROM labeled
+  UNION ALL
+  SELECT sector, 0, 1 FROM sector_salary_benchmarks
+)
+SELECT label, max(from_records) > 0 AS in_records, CAST(sum(lookup_rows) AS BIGINT) AS benchmark_rows
+FROM labels GROUP BY label"""
+)

@@ -282,3 +282,17 @@ SELECT broad_sector,
     / sum(total_reviews) FILTER (WHERE rating > 0 AND total_reviews > 0) AS weighted_rating
 FROM labeled GROUP BY broad_sector"""
 )
+
+
+def sector_company_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listing rows and distinct companies per broad sector."""
+    return aggregates.sector_company_counts(read_company_records(spark, tables_dir))
+
+
+SECTOR_COMPANY_COUNTS_SQL = (
+    "WITH "
+    + LABELED_RECORDS
+    + """
+SELECT broad_sector, count(*) AS listings, count(DISTINCT company_id) AS companies
+FROM labeled GROUP BY broad_sector"""
+)

@@ -6,7 +6,8 @@ import datetime
 
 import pytest
 
-from employer_metrics.operators.joins import sector_salary_vs_benchmark
+from employer_metrics.operators.aggregates import sector_company_counts
+from employer_metrics.operators.joins import benchmark_coverage, sector_salary_vs_benchmark
 from employer_metrics.operators.profiles import latest_company_profiles, monthly_sector_ratings
 
 UTC = datetime.timezone.utc
@@ -54,3 +55,26 @@ def test_sector_salary_vs_benchmark(spark, five):
     )
     got = sorted(tuple(r) for r in sector_salary_vs_benchmark(five, lookup).collect())
     assert got == [("Technology", 720.75, 0.0, None), ("Technology", 720.75, 700.0, pytest.approx(720.75 / 700))]
+
+
+def test_sector_company_counts(spark):
+    rows = [(1, 10, "Banking"), (2, 10, "Banking"), (3, 11, "Banking"), (4, 10, "Retail")]
+    df = spark.createDataFrame(rows, "record_id bigint, company_id bigint, description string")
+    got = {r.broad_sector: (r.listings, r.companies) for r in sector_company_counts(df).collect()}
+    assert got == {"Financial Services": (3, 2), "Consumer Services": (1, 1)}
+
+
+def test_benchmark_coverage(spark, five):
+    lookup = spark.createDataFrame(
+        [("Technology", 1.0), ("Technology", 2.0), ("technology ", 3.0), ("Energy", 4.0), ("Consumer Services", 5.0)],
+        "sector string, average_salary double",
+    )
+    got = {r.label: (r.in_records, r.benchmark_rows) for r in benchmark_coverage(five, lookup).collect()}
+    assert got == {
+        "Technology": (True, 2),
+        "technology ": (False, 1),
+        "Energy": (False, 1),
+        "Consumer Services": (True, 1),
+        "Financial Services": (True, 0),
+        "Healthcare & Life Sciences": (True, 0),
+    }
