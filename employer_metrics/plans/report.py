@@ -247,6 +247,7 @@ def company_report(spark: SparkSession, export_path: str, output_root: str) -> D
     _require_output(output_root)
     typed_path = run_folder(spark, "typed-companies")
     load_companies(spark, export_path).write.parquet(typed_path)
+    log.info("typed records of %s written to %s", export_path, typed_path)
     return run_report(spark.read.parquet(typed_path), output_root)
 
 
