@@ -15,7 +15,9 @@ Operators expect conformed records (see :func:`employer_metrics.schema.conform`)
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from employer_metrics.functions.labels import (
@@ -91,14 +93,46 @@ def average_rating(df: DataFrame) -> DataFrame:
     return df.agg(F.avg(_positive("rating")).alias("avg_rating"))
 
 
+def exact_median(df: DataFrame, value: str, by: Sequence[str] = (), name: str = "median") -> DataFrame:
+    """Exact median of ``value`` per group of ``by`` (one row overall when ``by`` is empty).
+
+    An even count gives the mean of the two middle values. Rows are first
+    counted per (group, value), a partial aggregation that shuffles one row
+    per distinct value and task; a running count over each group's distinct
+    values, in value order, then finds the value or values at the middle
+    ranks. The running count is a sort-based window that spills to disk, so
+    memory does not grow with the number of distinct values, unlike an
+    in-memory table of counters. Groups without rows are absent; with no
+    grouping, an empty input gives one NULL.
+    """
+    keys = list(by)
+    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
+    order = Window.partitionBy(*keys).orderBy(value) if keys else Window.orderBy(value)
+    running = counts.select(
+        *keys,
+        value,
+        "_n",
+        F.sum("_n").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_upto"),
+        F.sum("_n").over(Window.partitionBy(*keys) if keys else Window.partitionBy()).alias("_total"),
+    )
+    low_rank = F.floor((F.col("_total") + 1) / 2)
+    high_rank = F.floor(F.col("_total") / 2) + 1
+    first_rank = F.col("_upto") - F.col("_n") + 1
+    covers = ((first_rank <= low_rank) & (F.col("_upto") >= low_rank)) | (
+        (first_rank <= high_rank) & (F.col("_upto") >= high_rank)
+    )
+    middle = (F.min(value).cast("double") + F.max(value).cast("double")) / 2
+    picked = running.where(covers)
+    return picked.groupBy(*keys).agg(middle.alias(name)) if keys else picked.agg(middle.alias(name))
+
+
 def median_rating(df: DataFrame) -> DataFrame:
     """One row: the exact median rating of the valid rows (NULL if none).
 
-    Spark's exact percentile keeps one counter per distinct rating in each
-    task and merges them, so memory grows with the number of distinct
-    ratings, not rows. An even count gives the mean of the middle two.
+    See :func:`exact_median`; memory stays bounded however many distinct
+    ratings there are. An even count gives the mean of the middle two.
     """
-    return df.where(valid_record()).agg(F.median("rating").alias("median_rating"))
+    return exact_median(df.where(valid_record()), "rating", name="median_rating")
 
 
 def approx_median_rating(df: DataFrame, accuracy: int = APPROX_MEDIAN_ACCURACY) -> DataFrame:
@@ -113,9 +147,8 @@ def approx_median_rating(df: DataFrame, accuracy: int = APPROX_MEDIAN_ACCURACY)
     )
 
 
-def _benchmark_columns() -> list[Column]:
+def _benchmark_means() -> list[Column]:
     return [
-        F.median("rating").alias("median_rating"),
         F.avg("total_reviews").alias("avg_reviews"),
         F.avg("avg_salary").alias("avg_salary"),
         F.avg("total_benefits").alias("avg_benefits"),
@@ -125,17 +158,27 @@ def _benchmark_columns() -> list[Column]:
 def industry_benchmarks(df: DataFrame) -> DataFrame:
     """One row over the valid rows: median rating and mean reviews, salary, benefits.
 
-    All four come from a single aggregation, so the input is scanned once.
+    The means are one aggregation; the exact median (see :func:`exact_median`)
+    is a scalar subquery placed beside them, so no join is needed.
     """
-    return df.where(valid_record()).agg(*_benchmark_columns())
+    valid = df.where(valid_record())
+    median = exact_median(valid, "rating", name="median_rating").scalar()
+    return valid.agg(*_benchmark_means()).select(
+        median.alias("median_rating"), "avg_reviews", "avg_salary", "avg_benefits"
+    )
 
 
 def sector_benchmarks(df: DataFrame) -> DataFrame:
-    """The industry benchmarks per broad sector, with the number of valid rows."""
-    return (
-        df.where(valid_record())
-        .groupBy(broad_sector().alias("broad_sector"))
-        .agg(F.count(F.lit(1)).alias("valid_companies"), *_benchmark_columns())
+    """The industry benchmarks per broad sector, with the number of valid rows.
+
+    Means and medians are computed per sector (at most six rows each) and
+    joined by sector, broadcasting the medians.
+    """
+    valid = df.where(valid_record()).withColumn("broad_sector", broad_sector())
+    means = valid.groupBy("broad_sector").agg(F.count(F.lit(1)).alias("valid_companies"), *_benchmark_means())
+    medians = exact_median(valid, "rating", by=["broad_sector"], name="median_rating")
+    return means.join(F.broadcast(medians), "broad_sector", "inner").select(
+        "broad_sector", "valid_companies", "median_rating", "avg_reviews", "avg_salary", "avg_benefits"
     )
 
 

@@ -146,3 +146,17 @@ def test_review_weighted_rating(spark):
     got = {r.broad_sector: tuple(r)[1:] for r in aggregates.sector_review_weighted_rating(make_records(spark, rows)).collect()}
     assert got["Financial Services"] == (3, pytest.approx(11 / 3), 400.0, pytest.approx(3.5))
     assert got["Consumer Services"] == (1, 3.0, None, None)
+
+
+def test_benchmarks_without_valid_rows(spark):
+    df = make_records(spark, [record(1, rating=0.0, salary=100), record(2, rating=4.0, salary=0)])
+    row = aggregates.industry_benchmarks(df).first()
+    assert tuple(row) == (None, None, None, None)
+    assert aggregates.sector_benchmarks(df).count() == 0
+
+
+def test_exact_median_per_group_with_repeated_values(spark):
+    rows = [(g, v) for g, values in {"a": [1.0, 1.0, 1.0, 5.0], "b": [2.0, 9.0], "c": [7.0]}.items() for v in values]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: r.median for r in aggregates.exact_median(df, "v", by=["g"]).collect()}
+    assert got == {"a": 1.0, "b": 5.5, "c": 7.0}
