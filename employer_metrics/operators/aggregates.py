@@ -93,37 +93,56 @@ def average_rating(df: DataFrame) -> DataFrame:
     return df.agg(F.avg(_positive("rating")).alias("avg_rating"))
 
 
-def exact_median(df: DataFrame, value: str, by: Sequence[str] = (), name: str = "median") -> DataFrame:
-    """Exact median of ``value`` per group of ``by`` (one row overall when ``by`` is empty).
-
-    An even count gives the mean of the two middle values. Rows are first
-    counted per (group, value), a partial aggregation that shuffles one row
-    per distinct value and task; a running count over each group's distinct
-    values, in value order, then finds the value or values at the middle
-    ranks. The running count is a sort-based window that spills to disk, so
-    memory does not grow with the number of distinct values, unlike an
-    in-memory table of counters. Groups without rows are absent; with no
-    grouping, an empty input gives one NULL.
+def with_running_counts(counts: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+    """Add ``_middle``: whether a ``(by..., value, _n)`` row holds a middle rank of its group.
+
+    A running count over each group's distinct values, in value order, gives
+    the ranks each row covers; the middle ranks are ``(n + 1) // 2`` and
+    ``n // 2 + 1``, the same rank for an odd count. The running count is a
+    sort-based window that spills to disk, so memory does not grow with the
+    number of distinct values.
     """
     keys = list(by)
-    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
     order = Window.partitionBy(*keys).orderBy(value) if keys else Window.orderBy(value)
-    running = counts.select(
-        *keys,
-        value,
-        "_n",
-        F.sum("_n").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_upto"),
-        F.sum("_n").over(Window.partitionBy(*keys) if keys else Window.partitionBy()).alias("_total"),
-    )
+    upto = F.sum("_n").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    total = F.sum("_n").over(Window.partitionBy(*keys) if keys else Window.partitionBy())
+    running = counts.withColumn("_upto", upto).withColumn("_total", total)
     low_rank = F.floor((F.col("_total") + 1) / 2)
     high_rank = F.floor(F.col("_total") / 2) + 1
     first_rank = F.col("_upto") - F.col("_n") + 1
-    covers = ((first_rank <= low_rank) & (F.col("_upto") >= low_rank)) | (
+    middle = ((first_rank <= low_rank) & (F.col("_upto") >= low_rank)) | (
         (first_rank <= high_rank) & (F.col("_upto") >= high_rank)
     )
-    middle = (F.min(value).cast("double") + F.max(value).cast("double")) / 2
-    picked = running.where(covers)
-    return picked.groupBy(*keys).agg(middle.alias(name)) if keys else picked.agg(middle.alias(name))
+    return running.withColumn("_middle", middle)
+
+
+def middle_value(value: str) -> Column:
+    """Aggregate over :func:`with_running_counts` rows: the median (mean of the middle two)."""
+    picked = F.when(F.col("_middle"), F.col(value).cast("double"))
+    return (F.min(picked) + F.max(picked)) / 2
+
+
+def median_from_counts(counts: DataFrame, value: str, by: Sequence[str] = (), name: str = "median") -> DataFrame:
+    """Exact median per group from a table of ``(by..., value, _n)`` row counts.
+
+    With no grouping, an empty table gives one NULL.
+    """
+    running = with_running_counts(counts, value, by)
+    return running.groupBy(*by).agg(middle_value(value).alias(name)) if by else running.agg(
+        middle_value(value).alias(name)
+    )
+
+
+def exact_median(df: DataFrame, value: str, by: Sequence[str] = (), name: str = "median") -> DataFrame:
+    """Exact median of ``value`` per group of ``by`` (one row overall when ``by`` is empty).
+
+    Rows are first counted per (group, value), a partial aggregation that
+    shuffles one row per distinct value and task; :func:`median_from_counts`
+    then finds the middle. Groups without rows are absent; with no grouping,
+    an empty input gives one NULL.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n"))
+    return median_from_counts(counts, value, by, name)
 
 
 def median_rating(df: DataFrame) -> DataFrame:
@@ -147,38 +166,48 @@ def approx_median_rating(df: DataFrame, accuracy: int = APPROX_MEDIAN_ACCURACY)
     )
 
 
+def _benchmark_counts(valid: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Valid rows per (keys, rating) with the sums the benchmark means need."""
+    return valid.groupBy(*keys, "rating").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("total_reviews").alias("_reviews"),
+        F.sum("avg_salary").alias("_salary"),
+        F.sum("total_benefits").alias("_benefits"),
+    )
+
+
 def _benchmark_means() -> list[Column]:
+    rows = F.sum("_n")
     return [
-        F.avg("total_reviews").alias("avg_reviews"),
-        F.avg("avg_salary").alias("avg_salary"),
-        F.avg("total_benefits").alias("avg_benefits"),
+        (F.sum("_reviews") / rows).alias("avg_reviews"),
+        (F.sum("_salary") / rows).alias("avg_salary"),
+        (F.sum("_benefits") / rows).alias("avg_benefits"),
     ]
 
 
 def industry_benchmarks(df: DataFrame) -> DataFrame:
     """One row over the valid rows: median rating and mean reviews, salary, benefits.
 
-    The means are one aggregation; the exact median (see :func:`exact_median`)
-    is a scalar subquery placed beside them, so no join is needed.
+    The valid rows are aggregated once per distinct rating, with counts and
+    sums. Over that small table a running count marks the middle ranks, and
+    one aggregation then yields the exact median and the means, with no join.
+    All four are NULL when no row is valid.
     """
-    valid = df.where(valid_record())
-    median = exact_median(valid, "rating", name="median_rating").scalar()
-    return valid.agg(*_benchmark_means()).select(
-        median.alias("median_rating"), "avg_reviews", "avg_salary", "avg_benefits"
-    )
+    running = with_running_counts(_benchmark_counts(df.where(valid_record()), []), "rating")
+    return running.agg(middle_value("rating").alias("median_rating"), *_benchmark_means())
 
 
 def sector_benchmarks(df: DataFrame) -> DataFrame:
     """The industry benchmarks per broad sector, with the number of valid rows.
 
-    Means and medians are computed per sector (at most six rows each) and
-    joined by sector, broadcasting the medians.
+    The valid rows are aggregated once per (sector, rating); a running count
+    per sector marks the middle ranks, and one aggregation per sector yields
+    the count, the exact median and the means. The records are scanned once.
     """
     valid = df.where(valid_record()).withColumn("broad_sector", broad_sector())
-    means = valid.groupBy("broad_sector").agg(F.count(F.lit(1)).alias("valid_companies"), *_benchmark_means())
-    medians = exact_median(valid, "rating", by=["broad_sector"], name="median_rating")
-    return means.join(F.broadcast(medians), "broad_sector", "inner").select(
-        "broad_sector", "valid_companies", "median_rating", "avg_reviews", "avg_salary", "avg_benefits"
+    running = with_running_counts(_benchmark_counts(valid, ["broad_sector"]), "rating", ["broad_sector"])
+    return running.groupBy("broad_sector").agg(
+        F.sum("_n").alias("valid_companies"), middle_value("rating").alias("median_rating"), *_benchmark_means()
     )
 
 
