@@ -81,3 +81,10 @@ def test_summary_scans_records_twice_at_most(spark, tables_dir):
 def test_conform_keeps_pruning(spark, tables_dir):
     df = read_company_records(spark, tables_dir).select("rating")
     assert "ReadSchema: struct<rating:double>" in _plan(df)
+
+
+def test_benchmarks_scan_once_without_joins(spark, tables_dir):
+    for job in (statistics.industry_benchmarks, statistics.sector_benchmarks, statistics.median_rating):
+        plan = _plan(job(spark, tables_dir))
+        assert plan.count("FileScan parquet") == 1, job.__name__
+        assert "Join" not in plan and "Subquery" not in plan, job.__name__
