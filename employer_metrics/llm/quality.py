@@ -47,7 +47,6 @@ def text_statistics(text: str | None) -> list[float]:
     words, lines = text.split(), text.split("\n")
     n, size = max(1, len(words)), max(1, len(text))
     letters = size - counts[32] - counts[10]
-    heads = words[:: max(1, n // 2000)]  # evenly spread over the whole text
     return [
         np.log1p(len(words)),
         letters / n,
@@ -60,9 +59,9 @@ def text_statistics(text: str | None) -> list[float]:
         n / len(lines),
         len(set(lines)) / len(lines),
         max(map(len, lines)) / size,
-        len(set(heads)) / max(1, len(heads)),
-        sum(len(w) < 4 for w in heads) / max(1, len(heads)),
-        sum(not w[-1].isalnum() for w in heads) / max(1, len(heads)),
+        len(set(words)) / n,
+        sum(size < 4 for size in map(len, words)) / n,
+        sum(not w[-1].isalnum() for w in words) / n,
         n / (counts[46] + 1),
     ]
 
