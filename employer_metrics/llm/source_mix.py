@@ -23,6 +23,8 @@ WEIGHTS = {
     ("short-form", "en"): 2.0,
 }
 LONG_FORM_WORDS = 512
+#: Up to so many leaves, their plan is sent to every executor, so that documents stay where they are.
+SENT_LEAVES = 100_000
 #: Documents of a leaf that share a stretch of its random order.
 STRETCH = 1_024
 
@@ -111,16 +113,17 @@ def mix_sources(
     plan = leaves.join(leaf_budgets(capacity, levels, total, weights), levels).withColumn("whole", F.floor(share + 1e-9))
     plan = plan.withColumn("rest", F.greatest(F.col("budget") - F.col("whole") * F.col("held"), F.lit(0.0)))
     plan = stored(plan.select(*levels, "whole", "rest", F.ceil(F.col("documents") / STRETCH).alias("stretches")), "mix-plan")
+    sent = F.broadcast if plan.count() <= SENT_LEAVES else lambda leaves: leaves
 
     # A leaf's random order is cut into stretches, so that no task orders a whole leaf.
     chance = F.pmod(F.xxhash64(F.lit(seed), "whole", "doc_id"), F.lit(1 << 52)) / F.lit(float(1 << 52))
-    ordered = docs.join(plan, levels).withColumn("chance", chance)
+    ordered = docs.join(sent(plan), levels).withColumn("chance", chance)
     ordered = ordered.withColumn("stretch", F.floor(F.col("chance") * F.col("stretches")))
     so_far = Window.partitionBy(*levels).orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     stretches = ordered.filter("rest > 0").groupBy(*levels, "stretch").agg(F.sum("tokens").alias("sum"), F.first("rest").alias("limit"))
     stretches = stretches.withColumn("before", F.coalesce(F.sum("sum").over(so_far), F.lit(0))).filter("before < limit")
     ends = stretches.groupBy(*levels).agg(F.max(F.struct("stretch", "before")).alias("end"))
-    ordered = ordered.join(ends, levels, "left").withColumn("last", F.coalesce(F.col("stretch") == F.col("end.stretch"), F.lit(False)))
+    ordered = ordered.join(sent(ends), levels, "left").withColumn("last", F.coalesce(F.col("stretch") == F.col("end.stretch"), F.lit(False)))
     cut = (
         ordered.filter("last")
         .withColumn("through", F.sum("tokens").over(Window.partitionBy(*levels).orderBy("chance")))
