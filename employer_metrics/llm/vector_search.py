@@ -171,7 +171,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64)
     rings = sorted((r.pivot, r.near, r.far, r.part) for r in index.select("pivot", "near", "far", "part").collect())
 
     def reachable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        home, near, far, part = (np.array(column) for column in zip(*rings))
+        home, near, far, part = np.array(rings, float).reshape(-1, 4).T
+        home = home.astype(int)
         for batch in batches:
             rows = []
             for row in range(batch.num_rows):
