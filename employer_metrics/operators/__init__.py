@@ -1,114 +1 @@
 """Table operators: lazy ``DataFrame -> DataFrame`` functions over company records."""
-
-from employer_metrics.operators.aggregates import (
-    approx_median_rating,
-    average_rating,
-    company_count,
-    distinct_record_counts,
-    growth_potential_distribution,
-    industry_benchmarks,
-    median_rating,
-    popularity_distribution,
-    rating_distribution,
-    salary_distribution,
-    sector_avg_salary,
-    sector_benchmarks,
-    sector_counts,
-    sector_company_counts,
-    sector_rating_matrix,
-    sector_review_weighted_rating,
-)
-from employer_metrics.operators.enrich import with_labels
-from employer_metrics.operators.filters import (
-    chain_transforms,
-    combine_filters,
-    competitive_benefits,
-    count_sector_rated,
-    filter_min_rating,
-    filter_min_salary,
-    filter_sector,
-    min_popularity,
-    min_rating,
-    min_salary,
-    screen_companies,
-    sector_is,
-)
-from employer_metrics.operators.growth import company_growth_rank, compound_growth, growth_with_sector
-from employer_metrics.operators.joins import (
-    benchmark_coverage,
-    benefits_vs_industry,
-    high_potential,
-    high_potential_preview,
-    join_lookup,
-    salary_gap_to_sector,
-    sector_salary_vs_benchmark,
-    with_sector_average,
-    with_sector_salary_average,
-)
-from employer_metrics.operators.profiles import latest_company_profiles, monthly_sector_ratings
-from employer_metrics.operators.rankings import (
-    rating_leaderboard,
-    top_attractive_companies,
-    top_by_rating,
-    top_rated_per_sector,
-    top_sectors_by_count,
-    top_sectors_by_salary,
-)
-from employer_metrics.operators.scorecard import sector_scorecard
-from employer_metrics.operators.summary import analytics_summary, ranked_distributions, sector_overview
-
-__all__ = [
-    "analytics_summary",
-    "approx_median_rating",
-    "average_rating",
-    "benchmark_coverage",
-    "benefits_vs_industry",
-    "chain_transforms",
-    "combine_filters",
-    "company_count",
-    "company_growth_rank",
-    "competitive_benefits",
-    "compound_growth",
-    "count_sector_rated",
-    "distinct_record_counts",
-    "filter_min_rating",
-    "filter_min_salary",
-    "filter_sector",
-    "growth_potential_distribution",
-    "growth_with_sector",
-    "high_potential",
-    "high_potential_preview",
-    "industry_benchmarks",
-    "join_lookup",
-    "latest_company_profiles",
-    "median_rating",
-    "min_popularity",
-    "min_rating",
-    "min_salary",
-    "monthly_sector_ratings",
-    "popularity_distribution",
-    "ranked_distributions",
-    "rating_distribution",
-    "rating_leaderboard",
-    "salary_distribution",
-    "salary_gap_to_sector",
-    "screen_companies",
-    "sector_avg_salary",
-    "sector_benchmarks",
-    "sector_company_counts",
-    "sector_counts",
-    "sector_is",
-    "sector_overview",
-    "sector_rating_matrix",
-    "sector_review_weighted_rating",
-    "sector_salary_vs_benchmark",
-    "sector_scorecard",
-    "top_attractive_companies",
-    "top_by_rating",
-    "top_rated_per_sector",
-    "top_sectors_by_count",
-    "top_sectors_by_salary",
-    "with_labels",
-    "with_sector_average",
-    "with_sector_salary_average",
-]

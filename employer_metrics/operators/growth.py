@@ -20,13 +20,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from employer_metrics.functions.labels import broad_sector
+from employer_metrics.functions.labels import BROAD_SECTOR_OF_FINE, broad_sector, ladder
 from employer_metrics.operators.rankings import number_rows
 from employer_metrics.schema import zero_if_missing
 
 DEFAULT_PERIODS = 5
 TOP_GROWTH = 10
 
+# Bands of the compound growth rate (lower bound, label).
+GROWTH_RATE_BANDS: list[tuple[float, str]] = [
+    (0.10, "high"),
+    (0.02, "moderate"),
+    (0.0, "flat"),
+]
+GROWTH_RATE_BAND_DEFAULT = "negative"
+BOUND_TOLERANCE = 1e-9
+
 
 def compound_growth(
     history: DataFrame,
@@ -60,25 +69,52 @@ def company_growth_rank(growth: DataFrame, n: int = TOP_GROWTH, key: str = "comp
     return number_rows(best, order)
 
 
+def company_sectors(records: DataFrame) -> DataFrame:
+    """One row per company and broad sector it has records in.
+
+    Each sector is one bit, so a company's sectors are one number, combined
+    within each task before the shuffle however many records it has.
+    """
+    sectors = list(BROAD_SECTOR_OF_FINE.values())
+    label = broad_sector()
+    bit = F.lit(0)
+    for position, sector in enumerate(sectors):
+        bit = F.when(label == sector, F.lit(1 << position)).otherwise(bit)
+    found = records.groupBy("company_id").agg(F.bit_or(bit).alias("bits"))
+    held = F.array(*(F.when(F.col("bits").bitwiseAND(1 << k) > 0, F.lit(s)) for k, s in enumerate(sectors)))
+    return found.select("company_id", F.explode(F.array_compact(held)).alias("broad_sector"))
+
+
 def growth_with_sector(growth: DataFrame, records: DataFrame) -> DataFrame:
     """Mean growth rate per broad sector of the companies listed in it.
 
     Each company counts once per sector it has records in; companies without
     records are left out. Returns ``(broad_sector, companies, avg_growth)``,
     where ``avg_growth`` ignores NaN rates and is NULL if all are NaN.
-
-    Each company's set of sectors is collected per company: the set holds at
-    most the six broad labels, each task collects it for its own rows first
-    (so a company with very many records sends one small set per task), and
-    the result is partitioned by company_id, the key the join needs.
     """
-    sectors = records.groupBy("company_id").agg(F.collect_set(broad_sector()).alias("sectors"))
     return (
-        sectors.join(growth, "company_id", "inner")
-        .select(F.explode("sectors").alias("broad_sector"), "growth_rate")
+        company_sectors(records)
+        .join(growth, "company_id")
         .groupBy("broad_sector")
         .agg(
             F.count(F.lit(1)).alias("companies"),
             F.avg(F.when(~F.isnan("growth_rate"), F.col("growth_rate"))).alias("avg_growth"),
         )
     )
+
+
+def company_growth_bands(growth: DataFrame, records: DataFrame) -> DataFrame:
+    """Companies per broad sector and band of compound growth: (broad_sector, growth_band, companies).
+
+    A company counts once in each sector it has records in. Companies without
+    records, and those whose rate is NaN, are left out. A rate within 1e-9 of a
+    bound counts as equal to it.
+    """
+    band = ladder(F.col("growth_rate") + F.lit(BOUND_TOLERANCE), GROWTH_RATE_BANDS, GROWTH_RATE_BAND_DEFAULT)
+    banded = growth.where(~F.isnan("growth_rate")).select("company_id", band.alias("growth_band"))
+    return (
+        company_sectors(records)
+        .join(banded, "company_id")
+        .groupBy("broad_sector", "growth_band")
+        .agg(F.count(F.lit(1)).alias("companies"))
+    )

@@ -17,7 +17,7 @@ from employer_metrics.functions.labels import broad_sector
 
 MICROS_PER_DAY = 86_400_000_000
 
-PROFILE_COLUMNS = ["record_id", "scraped_at", "company_name", "description", "rating", "avg_salary", "total_reviews"]
+PROFILE_COLUMNS = ["record_id", "scraped_at", "company_name", "broad_sector", "rating", "avg_salary", "total_reviews"]
 
 
 def latest_company_profiles(df: DataFrame) -> DataFrame:
@@ -34,14 +34,15 @@ def latest_company_profiles(df: DataFrame) -> DataFrame:
         F.struct(F.col("scraped_at"), F.col("record_id")),
     )
     return (
-        df.groupBy("company_id")
+        df.withColumn("broad_sector", broad_sector())
+        .groupBy("company_id")
         .agg(latest.alias("p"), F.count(F.lit(1)).alias("listings"))
         .select(
             "company_id",
             "p.record_id",
             "p.scraped_at",
             "p.company_name",
-            broad_sector("p.description").alias("broad_sector"),
+            "p.broad_sector",
             "p.rating",
             "p.avg_salary",
             "p.total_reviews",

@@ -58,10 +58,16 @@ def label_rollups(df: DataFrame) -> DataFrame:
     none), and ``position`` ranks the rows of a level by count descending,
     then label. The records are aggregated once at (sector, band) grain, at
     most 36 rows; grouping sets roll that up to all three levels in one more
-    aggregation, and the ranking window is partitioned by level.
+    aggregation, and the ranking window is partitioned by level. An empty
+    table has the total row alone, with a count of 0.
     """
+    totals = sector_band_totals(df)
+    # Grouping sets over no rows have no total, so one row without companies always takes part.
+    nothing = df.sparkSession.range(1).select(
+        *(F.lit(0 if f.name == "companies" else None).cast(f.dataType).alias(f.name) for f in totals.schema)
+    )
     rolled = (
-        sector_band_totals(df)
+        totals.unionByName(nothing)
         .groupingSets([["broad_sector"], ["rating_category"], []], "broad_sector", "rating_category")
         .agg(
             F.grouping_id().alias("level"),
@@ -77,6 +83,7 @@ def label_rollups(df: DataFrame) -> DataFrame:
             "avg_salary",
         )
     )
+    rolled = rolled.where((F.col("companies") > 0) | (F.col("level") == TOTAL_LEVEL))
     rank = Window.partitionBy("level").orderBy(F.desc("companies"), F.asc("label"))
     return rolled.withColumn("position", F.row_number().over(rank))
 

@@ -43,7 +43,7 @@ from employer_metrics.plans.leaderboards import RATING_LEADERBOARD_SQL
 from employer_metrics.plans.screening import HIGH_POTENTIAL_SQL, SCREEN_COMPANIES_BROAD_SQL
 from employer_metrics.plans.sql_common import HIGH_POTENTIAL_ROWS, LABELED_RECORDS
 from employer_metrics.plans.statistics import SALARY_DISTRIBUTION_SQL
-from employer_metrics.workspace import run_folder
+from employer_metrics.workspace import run_folder, written_once
 
 log = logging.getLogger(__name__)
 
@@ -176,10 +176,12 @@ def run_stage(
         except Exception as exc:
             log.error("stage %s could not write %s: %s", name, path, exc)
             failed.append((relative, exc))
-    for label, side in result.reported.items():
-        log.info("stage %s, %s: %s", name, label, [row.asDict() for row in side.collect()])
-    for kept in result.persisted:
-        kept.unpersist()
+    try:
+        for label, side in result.reported.items():
+            log.info("stage %s, %s: %s", name, label, [row.asDict() for row in side.collect()])
+    finally:
+        for kept in result.persisted:
+            kept.unpersist()
     return result, written, failed
 
 
@@ -227,34 +229,28 @@ def run_report(records: DataFrame, output_root: str) -> DataFrame:
     return records.sparkSession.createDataFrame(written, "result_path string, rows bigint")
 
 
-def _run_persisted(records: DataFrame, output_root: str) -> DataFrame:
-    cached = records.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return run_report(cached, output_root)
-    finally:
-        cached.unpersist()
-
-
 def company_report(spark: SparkSession, export_path: str, output_root: str) -> DataFrame:
     """Load the company export text file and run the report on it.
 
     The text is parsed once and the typed records are written as Parquet to a
     fresh folder of the shared work area; every stage then reads that table,
     each only the columns it needs. Parsing is the costly step, and a written
-    table needs no re-parsing if an executor is lost. Fails on a missing or
-    empty export and on a blank output path.
+    table needs no re-parsing if an executor is lost. It is deleted at the
+    end. Fails on a missing or empty export and on a blank output path.
     """
     _require_output(output_root)
-    typed_path = run_folder(spark, "typed-companies")
-    load_companies(spark, export_path).write.parquet(typed_path)
-    log.info("typed records of %s written to %s", export_path, typed_path)
-    return run_report(spark.read.parquet(typed_path), output_root)
+    with written_once(load_companies(spark, export_path), "typed-companies") as records:
+        return run_report(records, output_root)
 
 
 def company_report_from_records(records: DataFrame, output_root: str) -> DataFrame:
-    """Run the report on a typed company table (conformed here), writing the same results."""
+    """Run the report on a typed company table, writing the same results.
+
+    The table is conformed and written once; every stage reads its columns from there.
+    """
     _require_output(output_root)
-    return _run_persisted(conform(records), output_root)
+    with written_once(conform(records), "typed-companies") as conformed:
+        return run_report(conformed, output_root)
 
 
 def company_report_from_table(spark: SparkSession, tables_dir: str) -> DataFrame:

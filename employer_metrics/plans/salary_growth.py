@@ -73,3 +73,26 @@ SELECT broad_sector, count(*) AS companies,
 FROM company_sectors JOIN growth USING (company_id)
 GROUP BY broad_sector"""
 )
+
+
+def company_salary_growth_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Companies per broad sector and band of compound salary growth."""
+    records = read_company_records(spark, tables_dir).select("company_id", "description")
+    return growth.company_growth_bands(compound_growth(spark, tables_dir), records)
+
+
+COMPANY_SALARY_GROWTH_BANDS_SQL = (
+    "WITH "
+    + LABELED_RECORDS
+    + ","
+    + _GROWTH_CTE
+    + """,
+company_sectors AS (SELECT DISTINCT company_id, broad_sector FROM labeled)
+SELECT broad_sector,
+  CASE WHEN growth_rate + 1e-9 >= 0.10 THEN 'high' WHEN growth_rate + 1e-9 >= 0.02 THEN 'moderate'
+    WHEN growth_rate + 1e-9 >= 0 THEN 'flat' ELSE 'negative' END AS growth_band,
+  count(*) AS companies
+FROM company_sectors JOIN growth USING (company_id)
+WHERE NOT isnan(growth_rate)
+GROUP BY ALL"""
+)

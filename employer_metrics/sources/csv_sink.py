@@ -12,13 +12,12 @@ as nothing, and :func:`read_results_csv` keeps the two apart.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 _QUOTE = '"'
-# Read option: a NULL marker that never occurs in written text, so that a
-# quoted empty field reads back as "" while an unquoted empty one is NULL.
-_NULL_MARKER = "\u0001"
 
 
 def _require_path(path: str) -> None:
@@ -42,7 +41,11 @@ def write_results_csv(df: DataFrame, path: str, single_file: bool = True) -> Non
 
 
 def read_results_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read a folder written by :func:`write_results_csv` with the given schema."""
+    """Read a folder written by :func:`write_results_csv` with the given schema.
+
+    The NULL marker is new for each read, so that no text equals it; a quoted
+    empty field then reads back as "" and an unquoted empty one as NULL.
+    """
     _require_path(path)
     return (
         spark.read.schema(schema)
@@ -50,7 +53,7 @@ def read_results_csv(spark: SparkSession, path: str, schema: StructType | str) -
         .option("quote", _QUOTE)
         .option("escape", _QUOTE)
         .option("multiLine", True)
-        .option("nullValue", _NULL_MARKER)
+        .option("nullValue", uuid.uuid4().hex)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")

@@ -27,25 +27,6 @@ MIN_FIELDS = 10
 _TEXT_FIELDS = {"company_name", "description", "highly_rated_for", "critically_rated_for"}
 
 
-def spread_lines(lines: DataFrame) -> DataFrame:
-    """Spread lines over all task slots when the input has fewer splits than that.
-
-    Parsing a line is CPU-bound regex work. A small export can arrive as a
-    single file split (one Parquet row group, or a text file under the split
-    size), which would parse in one task while the other slots idle. Large
-    inputs already have at least as many splits as slots, and are left as
-    they are, without a shuffle.
-    """
-    try:
-        slots = lines.sparkSession.sparkContext.defaultParallelism
-        splits = lines.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without direct access to the cluster (such as Spark Connect
-        # clients) cannot see the splits; the input is then left as it is.
-        return lines
-    return lines.repartition(slots) if splits < slots else lines
-
-
 def _require_path(path: str) -> None:
     if path is None or not str(path).strip():
         raise ValueError("file path must not be blank")
@@ -85,10 +66,12 @@ def export_header(spark: SparkSession, path: str) -> str:
 def first_line_value(lines: DataFrame, order: str = "line_no") -> Column:
     """The value of the line with the smallest ``order``, as a scalar subquery.
 
-    Spark computes it once, in its own small aggregation job, and uses it as
-    a constant in the filter; nothing is joined or sent through the driver.
+    The smallest ``order`` is found first, from that column alone; ``value``
+    is then read only where it can occur. Nothing is joined or sent through
+    the driver.
     """
-    return lines.agg(F.min_by("value", order)).scalar()
+    smallest = lines.agg(F.min(order)).scalar()
+    return lines.where(F.col(order) == smallest).agg(F.min("value")).scalar()
 
 
 def drop_header_lines(lines: DataFrame, header: str | Column) -> DataFrame:
@@ -143,11 +126,10 @@ def load_companies(spark: SparkSession, path: str) -> DataFrame:
 
     Fails on a missing or empty file. The header line is read once; the rest
     is a lazy text scan, a filter and one projection in one codegen stage, so
-    the load scales with the number of file splits (a small file is first
-    spread over the task slots, see :func:`spread_lines`).
+    the load scales with the number of file splits.
     """
     header = export_header(spark, path)
-    lines = spread_lines(read_export_text(spark, path))
+    lines = read_export_text(spark, path)
     return parse_company_rows(drop_malformed_rows(drop_header_lines(lines, header))).select(
         *RECORD_COLUMNS
     )
@@ -158,13 +140,13 @@ def companies_from_lines(lines: DataFrame) -> DataFrame:
 
     Returns ``line_no`` and the ten record columns.
     """
-    kept = drop_header_lines(spread_lines(lines), first_line_value(lines))
+    kept = drop_header_lines(lines, first_line_value(lines))
     return parse_company_rows(drop_malformed_rows(kept))
 
 
 def company_lines_without_header(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = read_company_lines(spark, tables_dir)
-    return drop_header_lines(spread_lines(lines), first_line_value(lines))
+    return drop_header_lines(lines, first_line_value(lines))
 
 
 def field_values(lines: DataFrame) -> DataFrame:
@@ -172,4 +154,4 @@ def field_values(lines: DataFrame) -> DataFrame:
 
     Trailing empty fields are removed first, as when loading.
     """
-    return spread_lines(lines).select("line_no", F.posexplode(split_fields("value")).alias("position", "field"))
+    return lines.select("line_no", F.posexplode(split_fields("value")).alias("position", "field"))

@@ -10,10 +10,12 @@ its own.
 
 from __future__ import annotations
 
+import contextlib
 import tempfile
 import uuid
+from collections.abc import Iterator
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -42,3 +44,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared checkpoint folder for one run."""
     return f"{checkpoint_root(spark)}/employer-metrics/{name}-{uuid.uuid4().hex}"
+
+
+@contextlib.contextmanager
+def written_once(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """``df`` as a Parquet table that lasts for the ``with`` block and is then deleted."""
+    spark = df.sparkSession
+    folder = run_folder(spark, name)
+    try:
+        df.write.parquet(folder)
+        yield spark.read.schema(df.schema).parquet(folder)
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

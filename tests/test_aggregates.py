@@ -24,22 +24,22 @@ def test_five_company_aggregates(five):
     }
     averages = _as_dict(aggregates.sector_avg_salary(five), value="avg_salary")
     assert averages == pytest.approx(
-        {"Technology": 720.75, "Financial Services": 750.0, "Healthcare & Life Sciences": 680.0, "Consumer Services": 420.0}
+        {"Technology": 690.0, "Financial Services": 900.0, "Healthcare & Life Sciences": 640.0, "Consumer Services": 450.0}
     )
-    assert aggregates.average_rating(five).first().avg_rating == pytest.approx(3.92)
+    assert aggregates.average_rating(five).first().avg_rating == pytest.approx(3.98)
     assert _as_dict(aggregates.rating_distribution(five), "rating_category") == {"Very Good": 3, "Good": 2}
     salary = [(r.salary_category, r.companies) for r in aggregates.salary_distribution(five).collect()]
     assert salary == [("Good Salary", 4), ("Average Salary", 1)]
     bench = aggregates.industry_benchmarks(five).first()
-    assert (bench.median_rating, bench.avg_reviews) == (pytest.approx(4.0), pytest.approx(39500.0))
-    assert (bench.avg_salary, bench.avg_benefits) == (pytest.approx(658.3), pytest.approx(8.32))
+    assert (bench.median_rating, bench.avg_reviews) == (pytest.approx(4.0), pytest.approx(35200.0))
+    assert (bench.avg_salary, bench.avg_benefits) == (pytest.approx(674.0), pytest.approx(8.2))
 
 
 def test_top_by_rating_and_leaderboard(five):
     top = [(r.company_name, r.rating) for r in rankings.top_by_rating(five, 3).collect()]
-    assert top == [("JPMorgan Chase", 4.2), ("Johnson & Johnson", 4.1), ("Accenture", 4.0)]
+    assert top == [("Harbour Trust", 4.4), ("Verda Care", 4.2), ("Brightwater", 4.0)]
     board = [tuple(r) for r in rankings.rating_leaderboard(five, 3).collect()]
-    assert board == [(1, "JPMorgan Chase", 4.2), (2, "Johnson & Johnson", 4.1), (3, "Accenture", 4.0)]
+    assert board == [(1, "Harbour Trust", 4.4), (2, "Verda Care", 4.2), (3, "Brightwater", 4.0)]
     with pytest.raises(ValueError):
         rankings.top_by_rating(five, 0)
 
@@ -92,12 +92,12 @@ def test_summary_matches_its_parts(five):
     for r in rows:
         by_metric.setdefault(r.metric, []).append(r)
     assert by_metric["company_count"][0].value == 5.0
-    assert by_metric["average_rating"][0].value == pytest.approx(3.92)
+    assert by_metric["average_rating"][0].value == pytest.approx(3.98)
     assert {r.label: r.value for r in by_metric["sector_count"]}["Technology"] == 2.0
     assert [(r.position, r.label) for r in sorted(by_metric["top_rated"], key=lambda r: r.position)] == [
-        (1, "JPMorgan Chase"), (2, "Johnson & Johnson"), (3, "Accenture"), (4, "TCS"), (5, "Walmart"),
+        (1, "Harbour Trust"), (2, "Verda Care"), (3, "Brightwater"), (4, "Kornblum"), (5, "Nordlys Data"),
     ]
-    assert {r.label: r.value for r in by_metric["sector_avg_salary"]}["Technology"] == pytest.approx(720.75)
+    assert {r.label: r.value for r in by_metric["sector_avg_salary"]}["Technology"] == pytest.approx(690.0)
     assert all(r.position is None for r in by_metric["rating_band"])
 
 
@@ -114,7 +114,7 @@ def test_scorecard_on_five(five):
     assert card["Technology"].companies == 2
     assert card["Technology"].high_potential == 0
     assert card["Financial Services"].high_potential == 1
-    assert card["Technology"].avg_attractiveness == pytest.approx((55.4115 + 57.0071) / 2)
+    assert card["Technology"].avg_attractiveness == pytest.approx((53.81 + 57.007) / 2)
 
 
 def test_top_rated_per_sector_keeps_three(spark):
@@ -160,3 +160,9 @@ def test_exact_median_per_group_with_repeated_values(spark):
     df = spark.createDataFrame(rows, "g string, v double")
     got = {r.g: r.median for r in aggregates.exact_median(df, "v", by=["g"]).collect()}
     assert got == {"a": 1.0, "b": 5.5, "c": 7.0}
+
+
+@pytest.mark.parametrize("ranked", [False, True])
+def test_summary_of_no_records(spark, ranked):
+    rows = summary.analytics_summary(make_records(spark, []), ranked=ranked).collect()
+    assert sorted(tuple(r) for r in rows) == [("average_rating", None, None, None), ("company_count", None, None, 0.0)]

@@ -132,6 +132,13 @@ def test_report_from_export(spark, tmp_path):
         company_report(spark, path, "")
 
 
+def test_a_text_of_one_control_character_is_not_null(spark, tmp_path):
+    df = spark.createDataFrame([(1, "\x01"), (2, None), (3, "")], "id int, t string")
+    write_results_csv(df, str(tmp_path / "out"))
+    back = read_results_csv(spark, str(tmp_path / "out"), "id int, t string").collect()
+    assert {r.id: r.t for r in back} == {1: "\x01", 2: None, 3: ""}
+
+
 def test_report_rerun_replaces_results(spark, tmp_path):
     out = str(tmp_path / "report")
     company_report_from_records(make_records(spark, FIVE_COMPANIES), out)

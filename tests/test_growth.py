@@ -7,7 +7,7 @@ from collections import defaultdict
 
 import pytest
 
-from employer_metrics.operators.growth import company_growth_rank, compound_growth, growth_with_sector
+from employer_metrics.operators.growth import company_growth_bands, company_growth_rank, compound_growth, growth_with_sector
 from employer_metrics.sources.tables import read_salary_history
 
 SERIES = [
@@ -91,3 +91,18 @@ def test_growth_with_sector_counts_each_company_once_per_sector(spark):
     )
     got = {r.broad_sector: (r.companies, r.avg_growth) for r in growth_with_sector(growth, records).collect()}
     assert got == {"Financial Services": (2, 0.5), "Consumer Services": (1, 0.5)}
+
+
+def test_growth_bands_at_their_bounds(spark):
+    rates = {1: -0.01, 2: 0.0, 3: 0.02 - 1e-12, 4: 0.0199, 5: 0.1, 6: 0.0999, 7: float("nan"), 8: 0.5, 9: -1e-12}
+    growth_rates = spark.createDataFrame(list(rates.items()), "company_id bigint, growth_rate double")
+    listed = [(k, "Banking") for k in (1, 2, 3, 4, 5, 6, 7, 9)] + [(1, "Banking"), (5, "Retail"), (99, "Retail")]
+    records = spark.createDataFrame(listed, "company_id bigint, description string")
+    got = sorted(tuple(r) for r in company_growth_bands(growth_rates, records).collect())
+    assert got == [
+        ("Consumer Services", "high", 1),
+        ("Financial Services", "flat", 3),
+        ("Financial Services", "high", 1),
+        ("Financial Services", "moderate", 2),
+        ("Financial Services", "negative", 1),
+    ]

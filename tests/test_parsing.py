@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from employer_metrics.functions.parsing import clean_double, clean_long, split_fields, trim_control
-from employer_metrics.sources.text_export import drop_malformed_rows, parse_company_rows, spread_lines
+from employer_metrics.sources.text_export import drop_malformed_rows, parse_company_rows
 
 NUMBERS = [
     # text, as double, as long
@@ -69,8 +69,8 @@ def test_parse_whole_rows(spark):
     # Export lines made up for the test.
     lines = spark.createDataFrame(
         [
-            (1, "Test Company,IT Services Description,4.5,Innovation,Management,50000.0,800.0,5.5,1000,12.0"),
-            (2, "Test Company,Description,invalid,Positive,Negative,abc,xyz,def,non-numeric,bad-number"),
+            (1, "Lumen Works,Banking software,3.9,Training,Overtime,41000.0,730.5,6.5,920,11.0"),
+            (2, "Lumen Works,Banking,n/a,Training,Overtime,many,--,?,none,1.2.3"),
             (3, " Padded \t, Consulting , 4.5 ,,,1e3,Rs. 500,-2,-5, 7 ,extra"),
             (4, "Short,Banking,4.1"),
             (5, "Ten,fields,1,a,b,2,3,4,5,"),
@@ -80,10 +80,10 @@ def test_parse_whole_rows(spark):
     rows = {r.line_no: r for r in parse_company_rows(drop_malformed_rows(lines)).collect()}
     assert sorted(rows) == [1, 2, 3]
     first = rows[1]
-    assert (first.company_name, first.description, first.rating) == ("Test Company", "IT Services Description", 4.5)
-    assert (first.highly_rated_for, first.critically_rated_for) == ("Innovation", "Management")
-    assert (first.total_reviews, first.avg_salary, first.interviews_taken) == (50000.0, 800.0, 5.5)
-    assert (first.total_jobs, first.total_benefits) == (1000, 12.0)
+    assert (first.company_name, first.description, first.rating) == ("Lumen Works", "Banking software", 3.9)
+    assert (first.highly_rated_for, first.critically_rated_for) == ("Training", "Overtime")
+    assert (first.total_reviews, first.avg_salary, first.interviews_taken) == (41000.0, 730.5, 6.5)
+    assert (first.total_jobs, first.total_benefits) == (920, 11.0)
     junk = rows[2]
     assert (junk.rating, junk.total_reviews, junk.avg_salary, junk.interviews_taken, junk.total_jobs, junk.total_benefits) == (
         0.0, 0.0, 0.0, 0.0, 0, 0.0,
@@ -94,16 +94,6 @@ def test_parse_whole_rows(spark):
     assert padded.total_benefits == 7.0
 
 
-def test_spread_lines_only_spreads_small_inputs(spark):
-    slots = spark.sparkContext.defaultParallelism
-    one_split = spark.createDataFrame([(i, f"line {i}") for i in range(50)], "line_no bigint, value string").coalesce(1)
-    spread = spread_lines(one_split)
-    assert spread.rdd.getNumPartitions() == slots
-    assert sorted(map(tuple, spread.collect())) == sorted(map(tuple, one_split.collect()))
-    wide = one_split.repartition(slots * 2)
-    assert spread_lines(wide) is wide
-
-
 def test_long_digit_runs_parse_in_linear_time(spark):
     # Made-up adversarial fields: long digit runs that only fail at their last character.
     texts = ["7" * 20000 + "-", "-" + "3" * 20000 + ".1.", "9" * 20000]

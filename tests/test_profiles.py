@@ -54,7 +54,7 @@ def test_sector_salary_vs_benchmark(spark, five):
         "sector string, average_salary double",
     )
     got = sorted(tuple(r) for r in sector_salary_vs_benchmark(five, lookup).collect())
-    assert got == [("Technology", 720.75, 0.0, None), ("Technology", 720.75, 700.0, pytest.approx(720.75 / 700))]
+    assert got == [("Technology", 690.0, 0.0, None), ("Technology", 690.0, 700.0, pytest.approx(690.0 / 700))]
 
 
 def test_sector_company_counts(spark):

@@ -15,13 +15,13 @@ from tests.conftest import make_records, record
 
 EXPECTED_FIVE = {
     # name: fine, broad, rating band, popularity band, salary band, popularity score, attractiveness, growth
-    "TCS": ("IT Services", "Technology", "Good", "Very Popular", "Good Salary", 100, 55.4115, "High Growth"),
-    "Accenture": ("IT Services", "Technology", "Very Good", "Popular", "Good Salary", 100, 57.0071, "High Growth"),
-    "JPMorgan Chase": ("Banking", "Financial Services", "Very Good", "Popular", "Good Salary", 100, 58.608, "High Growth"),
-    "Johnson & Johnson": (
-        "Healthcare", "Healthcare & Life Sciences", "Very Good", "Moderately Popular", "Good Salary", 80, 54.8092, "High Growth",
+    "Nordlys Data": ("IT Services", "Technology", "Good", "Very Popular", "Good Salary", 100, 53.81, "High Growth"),
+    "Brightwater": ("IT Services", "Technology", "Very Good", "Popular", "Good Salary", 100, 57.007, "High Growth"),
+    "Harbour Trust": ("Banking", "Financial Services", "Very Good", "Popular", "Good Salary", 100, 60.209, "High Growth"),
+    "Verda Care": (
+        "Healthcare", "Healthcare & Life Sciences", "Very Good", "Moderately Popular", "Good Salary", 80, 55.6095, "High Growth",
     ),
-    "Walmart": ("Retail", "Consumer Services", "Good", "Popular", "Average Salary", 80, 48.4058, "High Growth"),
+    "Kornblum": ("Retail", "Consumer Services", "Good", "Popular", "Average Salary", 80, 50.6055, "High Growth"),
 }
 
 
@@ -38,13 +38,13 @@ def test_five_companies_labels(five):
 
 
 def test_competitive_benefits_at_industry_average(five):
-    flags = {r.company_name: r.competitive for r in competitive_benefits(five, 8.32).collect()}
+    flags = {r.company_name: r.competitive for r in competitive_benefits(five, 8.2).collect()}
     assert flags == {
-        "TCS": True,
-        "Accenture": False,
-        "JPMorgan Chase": True,
-        "Johnson & Johnson": True,
-        "Walmart": False,
+        "Nordlys Data": True,
+        "Brightwater": False,
+        "Harbour Trust": True,
+        "Verda Care": True,
+        "Kornblum": False,
     }
 
 

@@ -15,13 +15,13 @@ def _names(df):
 
 
 def test_high_potential_on_five(five):
-    assert _names(joins.high_potential(five)) == ["JPMorgan Chase", "Johnson & Johnson"]
+    assert _names(joins.high_potential(five)) == ["Harbour Trust", "Verda Care"]
 
 
 def test_screen_levels(five):
-    assert _names(filters.screen_companies(five, 4.0, "IT Services")) == ["Accenture"]
+    assert _names(filters.screen_companies(five, 4.0, "IT Services")) == ["Brightwater"]
     assert _names(filters.screen_companies(five, 4.0, "Technology")) == []
-    assert _names(filters.screen_companies(five, 4.0, "technology", level="broad")) == ["Accenture"]
+    assert _names(filters.screen_companies(five, 4.0, "technology", level="broad")) == ["Brightwater"]
 
 
 @pytest.mark.parametrize("rating, sector", [(-0.1, "IT Services"), (5.1, "IT Services"), (4.0, "  "), (4.0, "")])
@@ -38,7 +38,7 @@ def test_combinators(five):
     conditions = [filters.min_rating(4.0), filters.min_popularity(50), filters.sector_is("IT Services")]
     one_order = _names(five.where(filters.combine_filters(*conditions)))
     other_order = _names(five.where(filters.combine_filters(*reversed(conditions))))
-    assert one_order == other_order == ["Accenture"]
+    assert one_order == other_order == ["Brightwater"]
     fewer = _names(five.where(filters.combine_filters(*conditions[:1])))
     assert set(one_order) <= set(fewer)
 
@@ -53,7 +53,7 @@ def _keep_flagged(df):
 
 def test_chain_order_matters(five):
     add_flag, keep_flagged = _add_flag, _keep_flagged
-    assert _names(filters.chain_transforms(add_flag, keep_flagged)(five)) == ["JPMorgan Chase", "Johnson & Johnson"]
+    assert _names(filters.chain_transforms(add_flag, keep_flagged)(five)) == ["Harbour Trust", "Verda Care"]
     with pytest.raises(Exception):
         filters.chain_transforms(keep_flagged, add_flag)(five).collect()
 
@@ -87,10 +87,10 @@ def test_with_sector_average_repeats_and_case(spark, five):
     )
     got = sorted((r.company_name, r.sector_average) for r in joins.with_sector_average(five, lookup).collect())
     assert got == [
-        ("Accenture", 640.0),
-        ("JPMorgan Chase", 590.0),
-        ("JPMorgan Chase", 615.5),
-        ("TCS", 640.0),
+        ("Brightwater", 640.0),
+        ("Harbour Trust", 590.0),
+        ("Harbour Trust", 615.5),
+        ("Nordlys Data", 640.0),
     ]
     salted = sorted(
         (r.company_name, r.sector_average)
@@ -101,7 +101,7 @@ def test_with_sector_average_repeats_and_case(spark, five):
 
 def test_benefits_vs_industry(spark, five):
     got = {r.record_id: (r.industry_avg, r.competitive) for r in joins.benefits_vs_industry(five).collect()}
-    assert got[1][0] == pytest.approx(8.32)
+    assert got[1][0] == pytest.approx(8.2)
     assert [got[i][1] for i in range(1, 6)] == [True, False, True, True, False]
     none_valid = make_records(spark, [record(1, rating=0.0, salary=100, benefits=5.0)])
     row = joins.benefits_vs_industry(none_valid).first()
