@@ -26,11 +26,12 @@ from employer_metrics.plans import (
     report,
     salary_growth,
     screening,
+    employers,
     statistics,
     streams,
 )
 
-_JOB_MODULES = [statistics, screening, leaderboards, record_labels, salary_growth, export_lines, report, streams]
+_JOB_MODULES = [employers, statistics, screening, leaderboards, record_labels, salary_growth, export_lines, report, streams]
 
 
 def jobs() -> dict[str, Callable]:
