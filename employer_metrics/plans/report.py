@@ -55,6 +55,9 @@ SCREEN_SECTOR = "Technology"
 RATED_SECTOR = "Financial Services"
 RATED_MIN_RATING = 3.5
 
+# Bounds that every result of a stage implies, for the Parquet reader.
+STAGE_BOUNDS = {"advanced_filtering": {"rating": min(SCREEN_MIN_RATING, RATED_MIN_RATING)}}
+
 SECTOR_COUNTS_PATH = "sector-analysis/sector-counts"
 RATING_ANALYSIS_PATH = "rating-analysis"
 SALARY_ANALYSIS_PATH = "salary-analysis"
@@ -64,10 +67,14 @@ HIGH_POTENTIAL_PATH = "high-potential-analysis"
 
 @dataclass
 class StageResult:
-    """What one stage computed: its main table, its writes and its reported side results."""
+    """What one stage computed: its main table, what it writes of it, and its reported side results.
+
+    A write is a path, the rows to write as a function of the table, and
+    whether they go to one file.
+    """
 
     table: DataFrame
-    writes: list[tuple[str, DataFrame, bool]] = field(default_factory=list)
+    writes: list[tuple[str, Callable[[DataFrame], DataFrame], bool]] = field(default_factory=list)
     reported: dict[str, DataFrame] = field(default_factory=dict)
     persisted: list[DataFrame] = field(default_factory=list)
 
@@ -76,6 +83,10 @@ class ReportWriteError(RuntimeError):
     """One or more report results could not be written."""
 
 
+def _all_rows(table: DataFrame) -> DataFrame:
+    return table
+
+
 def _record_columns(records: DataFrame) -> list[str]:
     return [c for c in RECORD_ID_COLUMNS if c in records.columns]
 
@@ -88,14 +99,14 @@ def basic_statistics_stage(records: DataFrame) -> StageResult:
 def sector_analysis_stage(records: DataFrame) -> StageResult:
     """Per sector: count, mean positive salary and top-five ranks; writes the counts."""
     overview = summary.sector_overview(records)
-    counts = overview.select("broad_sector", "companies").orderBy(F.desc("companies"), "broad_sector")
+    counts = lambda table: table.select("broad_sector", "companies").orderBy(F.desc("companies"), "broad_sector")
     return StageResult(overview, [(SECTOR_COUNTS_PATH, counts, True)])
 
 
 def rating_analysis_stage(records: DataFrame) -> StageResult:
     """The ten best-rated records, numbered; writes them as (company_name, rating)."""
     leaderboard = rankings.rating_leaderboard(records, REPORT_TOP_RATED)
-    written = leaderboard.orderBy("position").select("company_name", "rating")
+    written = lambda table: table.orderBy("position").select("company_name", "rating")
     return StageResult(leaderboard, [(RATING_ANALYSIS_PATH, written, True)])
 
 
@@ -104,7 +115,7 @@ def salary_analysis_stage(records: DataFrame) -> StageResult:
     distribution = aggregates.salary_distribution(records)
     return StageResult(
         distribution,
-        [(SALARY_ANALYSIS_PATH, distribution, True)],
+        [(SALARY_ANALYSIS_PATH, _all_rows, True)],
         {"industry_benchmarks": aggregates.industry_benchmarks(records)},
     )
 
@@ -119,7 +130,7 @@ def advanced_filtering_stage(records: DataFrame) -> StageResult:
     )
     rated = filters.count_sector_rated(records, RATED_SECTOR, RATED_MIN_RATING, level="broad")
     return StageResult(
-        screened, [(ADVANCED_FILTERING_PATH, screened, False)], {"financial_services_rated": rated}
+        screened, [(ADVANCED_FILTERING_PATH, _all_rows, False)], {"financial_services_rated": rated}
     )
 
 
@@ -133,7 +144,7 @@ def high_potential_stage(records: DataFrame) -> StageResult:
     found = joins.high_potential(records.select(*_record_columns(records))).persist(StorageLevel.MEMORY_AND_DISK)
     return StageResult(
         found,
-        [(HIGH_POTENTIAL_PATH, found, False)],
+        [(HIGH_POTENTIAL_PATH, _all_rows, False)],
         {"high_potential_preview": joins.high_potential_preview(found)},
         [found],
     )
@@ -156,17 +167,28 @@ def _require_output(output_root: str) -> str:
 
 
 def run_stage(
-    name: str, stage: Callable[[DataFrame], StageResult], records: DataFrame, output_root: str
+    name: str,
+    stage: Callable[[DataFrame], StageResult],
+    records: DataFrame,
+    output_root: str,
+    table_path: str | None = None,
 ) -> tuple[StageResult, list[tuple[str, int]], list[tuple[str, Exception]]]:
     """Run one stage: attempt each of its writes and log its reported results.
 
     The rows of each result are counted while it is written, by an
-    observation on the write itself, so counting costs no extra job.
+    observation on the write itself, so counting costs no extra job. With a
+    ``table_path`` the stage's table is first written there as Parquet, and
+    everything else, the returned table too, is read from it.
     """
     result = stage(records)
+    if table_path:
+        small = all(single_file for _, _, single_file in result.writes)
+        (result.table.coalesce(1) if small else result.table).write.parquet(table_path)
+        result.table = records.sparkSession.read.schema(result.table.schema).parquet(table_path)
     written: list[tuple[str, int]] = []
     failed: list[tuple[str, Exception]] = []
-    for relative, df, single_file in result.writes:
+    for relative, rows_of, single_file in result.writes:
+        df = rows_of(result.table)
         path = f"{output_root}/{relative}"
         rows = Observation(f"{name}:{relative}")
         try:
@@ -262,8 +284,9 @@ def company_report_from_table(spark: SparkSession, tables_dir: str) -> DataFrame
 def _stage_job(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Run one stage over the conformed records, with its writes, and return its table."""
     stage = dict(REPORT_STAGES)[name]
-    records = read_company_records(spark, tables_dir).select(*RECORD_ID_COLUMNS)
-    result, _, failed = run_stage(name, stage, records, run_folder(spark, f"{name}-stage"))
+    records = read_company_records(spark, tables_dir, at_least=STAGE_BOUNDS.get(name)).select(*RECORD_ID_COLUMNS)
+    folder = run_folder(spark, f"{name}-stage")
+    result, _, failed = run_stage(name, stage, records, folder, f"{folder}/table")
     if failed:
         raise ReportWriteError(f"stage {name} could not write its result") from failed[0][1]
     return result.table

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextlib
 import os
 
 import pytest
@@ -10,6 +11,7 @@ from employer_metrics.plans.report import ReportWriteError, company_report, comp
 from employer_metrics.schema import RECORD_COLUMNS
 from employer_metrics.sources.csv_sink import read_results_csv, write_results_csv
 from employer_metrics.sources.text_export import load_companies
+from employer_metrics.workspace import run_folder
 
 from tests.conftest import FIVE_COMPANIES, RECORD_ID_SCHEMA, make_records
 
@@ -151,6 +153,15 @@ def test_report_rerun_replaces_results(spark, tmp_path):
     assert [tuple(r) for r in counts] == [("Technology", 2)]
 
 
+def test_reports_leave_no_copy_of_their_input(spark, tmp_path):
+    (tmp_path / "blocked").write_text("a file where the output folder should be")
+    for out, fails in (("report", False), ("blocked", True)):
+        with pytest.raises(ReportWriteError) if fails else contextlib.nullcontext():
+            company_report_from_records(make_records(spark, FIVE_COMPANIES), str(tmp_path / out))
+    kept = os.path.dirname(run_folder(spark, "any"))
+    assert not [name for name in os.listdir(kept) if name.startswith("typed-companies")]
+
+
 def test_report_attempts_every_write_then_fails(spark, tmp_path):
     blocked = tmp_path / "blocked"
     blocked.write_text("a file where the output folder should be")

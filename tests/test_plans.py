@@ -88,3 +88,12 @@ def test_benchmarks_scan_once_without_joins(spark, tables_dir):
         plan = _plan(job(spark, tables_dir))
         assert plan.count("FileScan parquet") == 1, job.__name__
         assert "Join" not in plan and "Subquery" not in plan, job.__name__
+
+
+def test_header_is_sought_among_line_numbers_alone(spark, tables_dir):
+    plan = export_lines.drop_header_lines(spark, tables_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "min(line_no" in plan and "min_by" not in plan
+
+
+def test_company_sectors_stay_a_hash_aggregation(spark, tables_dir):
+    assert "ObjectHashAggregate" not in _plan(salary_growth.growth_with_sector(spark, tables_dir))

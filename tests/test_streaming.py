@@ -48,6 +48,13 @@ def test_ingest_matches_batch_load_across_restarts(spark, tmp_path):
     assert _rows(resumed) == _rows(expected.drop("line_no"))
 
 
+def test_a_small_batch_writes_one_file(spark, tmp_path):
+    source, table, checkpoint = str(tmp_path / "src"), str(tmp_path / "table"), str(tmp_path / "ck")
+    _lines_part(source, 0, list(enumerate(EXPORT_LINES * 40, start=1)))
+    ingest_export_lines(spark, source, table, checkpoint)
+    assert len([name for name in os.listdir(f"{table}/batch_id=0") if name.endswith(".parquet")]) == 1
+
+
 def test_replayed_batch_is_not_counted_twice(spark, tmp_path):
     numbered = list(enumerate(EXPORT_LINES * 2, start=1))
     source, table, checkpoint = str(tmp_path / "src"), str(tmp_path / "table"), str(tmp_path / "ck")
