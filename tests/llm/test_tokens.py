@@ -68,7 +68,7 @@ def test_impossible_piece_is_refused(spark):
         packing.pack(spark.createDataFrame([(1, 11)], "doc_id bigint, length bigint"), 10).collect()
 
 
-def test_store_round_trip(spark, monkeypatch):
+def test_store_round_trip(spark):
     rng = random.Random(6)
     texts = {k: " ".join(rng.choices(["alpha", "beta", "gamma,", "delta."], k=rng.randrange(0, 80))) for k in rng.sample(range(10**6), 300)}
     folder = run_folder(spark, "store-test")
