@@ -37,6 +37,15 @@ def trim_control(c: Column | str) -> Column:
     return F.trim(_col(c), F.lit(_CONTROL_CHARS))
 
 
+def _decimal_text(c: Column | str) -> Column:
+    return F.regexp_replace(_col(c), r"[^0-9.\-]", "")
+
+
+def reads_as_double(c: Column | str) -> Column:
+    """Whether :func:`clean_double` finds a number in the text, rather than falling back to 0."""
+    return _decimal_text(c).rlike(_DECIMAL_PATTERN)
+
+
 def clean_double(c: Column | str) -> Column:
     """Lenient decimal parse: keep digits, '.' and '-', then read the number.
 
@@ -45,22 +54,34 @@ def clean_double(c: Column | str) -> Column:
     '-' and digits with at most one '.'; otherwise (``1.2.3``, ``3-4``, an
     empty field, ``NaN``) the value is 0.0. Never NULL.
     """
-    kept = F.regexp_replace(_col(c), r"[^0-9.\-]", "")
+    kept = _decimal_text(c)
     return F.when(kept.rlike(_DECIMAL_PATTERN), kept.cast("double")).otherwise(F.lit(0.0))
 
 
+def _significant_digits(c: Column | str) -> Column:
+    return F.regexp_replace(F.regexp_replace(_col(c), r"[^0-9]", ""), r"^0+", "")
+
+
+def _fits_long(digits: Column) -> Column:
+    width = F.length(digits)
+    return (width < len(_MAX_LONG_DIGITS)) | (
+        (width == len(_MAX_LONG_DIGITS)) & (digits <= F.lit(_MAX_LONG_DIGITS))
+    )
+
+
+def reads_as_long(c: Column | str) -> Column:
+    """Whether :func:`clean_long` finds a number in the text, rather than falling back to 0."""
+    return _col(c).rlike("[0-9]") & _fits_long(_significant_digits(c))
+
+
 def clean_long(c: Column | str) -> Column:
     """Lenient integer parse: keep only ASCII digits, then read the number.
 
     Sign and decimal point are deleted too (``-5`` is 5, ``4.5`` is 45).
     An empty result, or one above 9223372036854775807, gives 0. Never NULL.
     """
-    digits = F.regexp_replace(F.regexp_replace(_col(c), r"[^0-9]", ""), r"^0+", "")
-    width = F.length(digits)
-    fits = (width < len(_MAX_LONG_DIGITS)) | (
-        (width == len(_MAX_LONG_DIGITS)) & (digits <= F.lit(_MAX_LONG_DIGITS))
-    )
-    return F.when((width > 0) & fits, digits.cast("bigint")).otherwise(F.lit(0).cast("bigint"))
+    digits = _significant_digits(c)
+    return F.when((digits != "") & _fits_long(digits), digits.cast("bigint")).otherwise(F.lit(0).cast("bigint"))
 
 
 def split_fields(c: Column | str) -> Column:

@@ -6,7 +6,7 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from employer_metrics.operators import employers
+from employer_metrics.operators import employers, salary_estimates
 from employer_metrics.plans.sql_common import LABELED_RECORDS
 from employer_metrics.sources.tables import read_company_records, read_salary_history
 
@@ -61,3 +61,30 @@ LEFT JOIN known k ON k.company_id = n.company_id AND k.period = l.period"""
 def high_potential_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Employers that entered or left the high-potential search since the start of 2026."""
     return employers.high_potential_changes(read_company_records(spark, tables_dir), COMPARED_SINCE)
+
+
+def estimate_salaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each listing's known salary beside an estimate from the other listings."""
+    return salary_estimates.estimate_salaries(read_company_records(spark, tables_dir))
+
+
+ESTIMATE_SALARIES_SQL = (
+    "WITH "
+    + LABELED_RECORDS
+    + """,
+listings AS (
+  SELECT DISTINCT record_id, company_id, broad_sector, CASE WHEN avg_salary > 0 THEN avg_salary END AS salary FROM labeled
+),
+totals AS (
+  SELECT *, count(salary) OVER e AS e_known, sum(salary) OVER e AS e_sum,
+    count(salary) OVER s AS s_known, sum(salary) OVER s AS s_sum,
+    count(salary) OVER () AS a_known, sum(salary) OVER () AS a_sum,
+    CASE WHEN salary IS NULL THEN 0 ELSE 1 END AS own
+  FROM listings WINDOW e AS (PARTITION BY company_id), s AS (PARTITION BY broad_sector)
+)
+SELECT record_id, salary AS known_salary,
+  CASE WHEN e_known > own THEN (e_sum - coalesce(salary, 0)) / (e_known - own)
+    WHEN s_known > own THEN (s_sum - coalesce(salary, 0)) / (s_known - own)
+    WHEN a_known > own THEN (a_sum - coalesce(salary, 0)) / (a_known - own) END AS estimated_salary
+FROM totals"""
+)

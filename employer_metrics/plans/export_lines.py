@@ -12,7 +12,7 @@ from employer_metrics.functions.parsing import clean_double as clean_double_rule
 from employer_metrics.functions.parsing import clean_long as clean_long_rule
 from employer_metrics.plans.sql_common import CONFORMED_RECORDS, LOADED_LINES, RECORD_SELECT
 from employer_metrics.schema import RECORD_ID_COLUMNS
-from employer_metrics.sources import csv_sink, text_export
+from employer_metrics.sources import csv_sink, load_audit, text_export
 from employer_metrics.sources.tables import read_company_lines, read_company_records
 from employer_metrics.workspace import run_folder
 
@@ -109,3 +109,37 @@ def write_results_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 WRITE_RESULTS_CSV_SQL = "WITH " + CONFORMED_RECORDS + f"\nSELECT {RECORD_SELECT} FROM records"
 
+
+
+def audited_company_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the export lines into a table and return the lines that were lost or lost a number."""
+    folder = run_folder(spark, "audited-load")
+    return load_audit.audited_load(read_company_lines(spark, tables_dir), f"{folder}/records", f"{folder}/problems")
+
+
+AUDITED_COMPANY_LOAD_SQL = (
+    "WITH "
+    + LOADED_LINES
+    + """,
+unread AS (
+  SELECT line_no, list_filter([
+    CASE WHEN NOT regexp_full_match(rating_digits, '-?([0-9]+\\.?[0-9]*|\\.[0-9]+)') THEN 2 END,
+    CASE WHEN NOT regexp_full_match(reviews_digits, '-?([0-9]+\\.?[0-9]*|\\.[0-9]+)') THEN 5 END,
+    CASE WHEN NOT regexp_full_match(salary_digits, '-?([0-9]+\\.?[0-9]*|\\.[0-9]+)') THEN 6 END,
+    CASE WHEN NOT regexp_full_match(interviews_digits, '-?([0-9]+\\.?[0-9]*|\\.[0-9]+)') THEN 7 END,
+    CASE WHEN TRY_CAST(jobs_digits AS BIGINT) IS NULL THEN 8 END,
+    CASE WHEN NOT regexp_full_match(benefits_digits, '-?([0-9]+\\.?[0-9]*|\\.[0-9]+)') THEN 9 END
+  ], lambda p: p IS NOT NULL) AS zeroed
+  FROM raw_fields
+),
+judged AS (
+  SELECT l.line_no, l.value,
+    CASE WHEN l.value = (SELECT value FROM header) THEN 'header_copy'
+      WHEN u.line_no IS NULL THEN 'too_few_fields'
+      WHEN len(u.zeroed) > 0 THEN 'unreadable_number' END AS problem,
+    coalesce(u.zeroed, []) AS zeroed_fields
+  FROM company_lines l LEFT JOIN unread u USING (line_no)
+  WHERE l.line_no > (SELECT min(line_no) FROM company_lines)
+)
+SELECT * FROM judged WHERE problem IS NOT NULL"""
+)

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from employer_metrics.plans.sql_common import LOADED_LINES
+from employer_metrics.plans.sql_common import CONFORMED_RECORDS, LOADED_LINES
 from employer_metrics.plans.statistics import SECTOR_COUNTS_SQL
 from employer_metrics.sources.tables import COMPANY_LINES, COMPANY_RECORDS, table_path
-from employer_metrics.streaming import ingest, sector_counts
+from employer_metrics.streaming import distinct_listings, ingest, sector_counts
 from employer_metrics.workspace import run_folder
 
 
@@ -42,3 +42,20 @@ def stream_sector_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 STREAM_SECTOR_COUNTS_SQL = SECTOR_COUNTS_SQL
+
+
+def stream_distinct_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep each delivered listing once, however late its copies arrive."""
+    root = run_folder(spark, "stream-distinct-companies")
+    source = file_stream_path(table_path(tables_dir, COMPANY_RECORDS))
+    return distinct_listings.stream_distinct_listings(spark, source, f"{root}/table", f"{root}/checkpoint")
+
+
+STREAM_DISTINCT_COMPANIES_SQL = (
+    "WITH "
+    + CONFORMED_RECORDS
+    + """
+SELECT DISTINCT record_id, company_id, company_name, description, rating, highly_rated_for, critically_rated_for,
+  total_reviews, avg_salary, interviews_taken, total_jobs, total_benefits, scraped_at
+FROM records"""
+)

@@ -1,6 +1,7 @@
 """Sources and sinks: Parquet tables, the text export, CSV results."""
 
 from employer_metrics.sources.csv_sink import read_results_csv, write_results_csv
+from employer_metrics.sources.load_audit import audited_load, line_problems
 from employer_metrics.sources.tables import (
     read_company_lines,
     read_company_records,
@@ -20,11 +21,13 @@ from employer_metrics.sources.text_export import (
 )
 
 __all__ = [
+    "audited_load",
     "companies_from_lines",
     "drop_header_lines",
     "drop_malformed_rows",
     "export_header",
     "field_values",
+    "line_problems",
     "load_companies",
     "parse_company_rows",
     "read_company_lines",

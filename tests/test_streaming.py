@@ -8,8 +8,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from employer_metrics.operators.aggregates import sector_counts
+from employer_metrics.schema import conform
 from employer_metrics.sources.text_export import companies_from_lines, load_companies
-from employer_metrics.streaming import ingest_export_lines, ingest_export_text, stream_sector_counts
+from employer_metrics.streaming import (
+    ingest_export_lines,
+    ingest_export_text,
+    stream_distinct_listings,
+    stream_sector_counts,
+)
 
 from tests.test_files import EXPORT_LINES
 
@@ -55,19 +61,22 @@ def test_a_small_batch_writes_one_file(spark, tmp_path):
     assert len([name for name in os.listdir(f"{table}/batch_id=0") if name.endswith(".parquet")]) == 1
 
 
+def _forget_last_commit(checkpoint):
+    """As after a crash between writing a batch's rows and recording the commit: a restart replays it."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max(int(name) for name in os.listdir(commits) if name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+
+
 def test_replayed_batch_is_not_counted_twice(spark, tmp_path):
     numbered = list(enumerate(EXPORT_LINES * 2, start=1))
     source, table, checkpoint = str(tmp_path / "src"), str(tmp_path / "table"), str(tmp_path / "ck")
     _lines_part(source, 0, numbered[:10])
     _lines_part(source, 1, numbered[10:])
     done = _rows(ingest_export_lines(spark, source, table, checkpoint, files_per_batch=1))
-    # Forget that the last batch was committed, as after a crash between
-    # writing its rows and recording the commit: the restart replays it.
-    commits = os.path.join(checkpoint, "commits")
-    last = max(int(name) for name in os.listdir(commits) if name.isdigit())
-    for name in (str(last), f".{last}.crc"):
-        if os.path.exists(os.path.join(commits, name)):
-            os.remove(os.path.join(commits, name))
+    _forget_last_commit(checkpoint)
     assert _rows(ingest_export_lines(spark, source, table, checkpoint, files_per_batch=1)) == done
 
 
@@ -102,3 +111,21 @@ def test_text_ingest_matches_batch_load(spark, tmp_path):
     _text_file(source, 2, EXPORT_LINES[:1] + EXPORT_LINES[8:])
     got = ingest_export_text(spark, source, table, checkpoint, files_per_batch=1)
     assert _rows(got) == _rows(load_companies(spark, source))
+
+
+def test_distinct_listings_across_batches_restarts_and_second_delivery(spark, tmp_path, tables_dir):
+    records = pq.read_table(os.path.join(tables_dir, "company_records.parquet"))
+    source, table, checkpoint = str(tmp_path / "src"), str(tmp_path / "table"), str(tmp_path / "ck")
+    run = lambda: stream_distinct_listings(spark, source, table, checkpoint, files_per_batch=1)
+    third = records.num_rows // 3
+    _write_part(source, 0, records.slice(0, third))
+    _write_part(source, 1, records.slice(third, third))
+    run()
+    _write_part(source, 2, records.slice(2 * third))
+    want = _rows(conform(spark.read.parquet(os.path.join(tables_dir, "company_records.parquet"))).distinct())
+    got = run()
+    assert _rows(got) == want
+    assert got.select("record_id").distinct().count() == len(want)
+    _forget_last_commit(checkpoint)
+    _write_part(source, 3, records)
+    assert _rows(run()) == want
