@@ -92,10 +92,12 @@ def phrase_places(words: list[bytes], phrases: list[bytes]) -> list[tuple[int, i
     line = b" " + b" ".join(words) + b" "
     places = []
     for k, phrase in enumerate(phrases):
+        word = last = 0
         at = line.find(b" " + phrase + b" ")
         while at >= 0:
-            places.append((line.count(b" ", 0, at), k))
-            at = line.find(b" " + phrase + b" ", at + 1)
+            word += line.count(b" ", last, at)
+            places.append((word, k))
+            last, at = at, line.find(b" " + phrase + b" ", at + 1)
     return places
 
 

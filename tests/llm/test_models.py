@@ -134,3 +134,15 @@ def test_vector_search_matches_comparing_all(spark):
         mine = sorted((r.rank, -r.score, r.vec_id) for r in got if r.query_id == query)
         assert mine == [(k + 1, *s) for k, s in enumerate(scores)]
     assert nearest(table.limit(0), F.lit(True)).collect() == []
+
+
+def test_phrase_places_match_a_word_by_word_search():
+    words = b"mit license mit license cc by cc by by the mit license of cc by mit".split()
+    phrases = [b"mit license", b"cc by", b"by"]
+    slow = [
+        (at, k)
+        for k, phrase in enumerate(phrases)
+        for at in range(len(words))
+        if words[at : at + len(phrase.split())] == phrase.split()
+    ]
+    assert license_scan.phrase_places(words, phrases) == slow
