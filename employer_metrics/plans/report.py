@@ -25,6 +25,7 @@ have a fixed small size and are logged.
 
 from __future__ import annotations
 
+import functools
 import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -56,7 +57,10 @@ RATED_SECTOR = "Financial Services"
 RATED_MIN_RATING = 3.5
 
 # Bounds that every result of a stage implies, for the Parquet reader.
-STAGE_BOUNDS = {"advanced_filtering": {"rating": min(SCREEN_MIN_RATING, RATED_MIN_RATING)}}
+STAGE_BOUNDS = {
+    "advanced_filtering": {"rating": min(SCREEN_MIN_RATING, RATED_MIN_RATING)},
+    "high_potential": {"rating": joins.HIGH_POTENTIAL_MIN_RATING},
+}
 
 SECTOR_COUNTS_PATH = "sector-analysis/sector-counts"
 RATING_ANALYSIS_PATH = "rating-analysis"
@@ -134,14 +138,16 @@ def advanced_filtering_stage(records: DataFrame) -> StageResult:
     )
 
 
-def high_potential_stage(records: DataFrame) -> StageResult:
+def high_potential_stage(records: DataFrame, sector_averages: DataFrame | None = None) -> StageResult:
     """High-potential records; also reports their count and a five-row preview.
 
     The count is the number of rows written, observed during the write. The
     found rows are kept while the stage runs, so the preview reads them
-    instead of repeating the sector join.
+    instead of repeating the sector join. With ``sector_averages`` given,
+    ``records`` need only hold those rated well enough.
     """
-    found = joins.high_potential(records.select(*_record_columns(records))).persist(StorageLevel.MEMORY_AND_DISK)
+    found = joins.high_potential(records.select(*_record_columns(records)), sector_averages)
+    found = found.persist(StorageLevel.MEMORY_AND_DISK)
     return StageResult(
         found,
         [(HIGH_POTENTIAL_PATH, _all_rows, False)],
@@ -281,10 +287,15 @@ def company_report_from_table(spark: SparkSession, tables_dir: str) -> DataFrame
     return company_report_from_records(records, run_folder(spark, "company-report"))
 
 
-def _stage_job(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def stage_records(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """The conformed records that a stage needs."""
+    return read_company_records(spark, tables_dir, at_least=STAGE_BOUNDS.get(name)).select(*RECORD_ID_COLUMNS)
+
+
+def _stage_job(spark: SparkSession, tables_dir: str, name: str, **inputs: DataFrame) -> DataFrame:
     """Run one stage over the conformed records, with its writes, and return its table."""
-    stage = dict(REPORT_STAGES)[name]
-    records = read_company_records(spark, tables_dir, at_least=STAGE_BOUNDS.get(name)).select(*RECORD_ID_COLUMNS)
+    stage = functools.partial(dict(REPORT_STAGES)[name], **inputs)
+    records = stage_records(spark, tables_dir, name)
     folder = run_folder(spark, f"{name}-stage")
     result, _, failed = run_stage(name, stage, records, folder, f"{folder}/table")
     if failed:
@@ -319,7 +330,8 @@ def advanced_filtering(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def high_potential_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage six: high-potential records; writes them and reports a five-row preview."""
-    return _stage_job(spark, tables_dir, "high_potential")
+    averages = joins.sector_average_table(read_company_records(spark, tables_dir, above={"avg_salary": 0}))
+    return _stage_job(spark, tables_dir, "high_potential", sector_averages=averages)
 
 
 

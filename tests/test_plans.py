@@ -13,7 +13,7 @@ import inspect
 
 import pytest
 
-from employer_metrics.plans import export_lines, leaderboards, record_labels, salary_growth, screening, statistics
+from employer_metrics.plans import export_lines, leaderboards, record_labels, report, salary_growth, screening, statistics
 from employer_metrics.sources.tables import read_company_records
 
 
@@ -97,3 +97,8 @@ def test_header_is_sought_among_line_numbers_alone(spark, tables_dir):
 
 def test_company_sectors_stay_a_hash_aggregation(spark, tables_dir):
     assert "ObjectHashAggregate" not in _plan(salary_growth.growth_with_sector(spark, tables_dir))
+
+
+@pytest.mark.parametrize("stage, bound", [("advanced_filtering", 3.5), ("high_potential", 4.0)])
+def test_report_stages_read_well_rated_records_only(spark, tables_dir, stage, bound):
+    assert f"GreaterThanOrEqual(rating,{bound})" in _plan(report.stage_records(spark, tables_dir, stage))
