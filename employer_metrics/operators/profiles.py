@@ -10,7 +10,7 @@ Operators expect conformed records (see :func:`employer_metrics.schema.conform`)
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from employer_metrics.functions.labels import broad_sector
@@ -84,3 +84,22 @@ def monthly_sector_ratings(df: DataFrame) -> DataFrame:
             F.when(F.col("rated") > 0, F.col("rating_sum") / F.col("rated")).alias("avg_rating"),
         )
     )
+
+
+def sector_rating_trend(df: DataFrame) -> DataFrame:
+    """Per broad sector and quarter (UTC): the mean positive rating and its change.
+
+    The change is from the sector's previous quarter with a rating, NULL for
+    the first one. Quarters without a rating are left out. Returns
+    ``(broad_sector, quarter, rated, avg_rating, change)``; ``quarter`` is its
+    first day.
+    """
+    rated = F.sum("rated")
+    quarters = (
+        monthly_sector_ratings(df)
+        .where("rated > 0")
+        .groupBy("broad_sector", F.trunc("month", "quarter").alias("quarter"))
+        .agg(rated.alias("rated"), (F.sum(F.col("avg_rating") * F.col("rated")) / rated).alias("avg_rating"))
+    )
+    previous = F.lag("avg_rating").over(Window.partitionBy("broad_sector").orderBy("quarter"))
+    return quarters.withColumn("change", F.col("avg_rating") - previous)

@@ -48,3 +48,24 @@ def estimate_salaries(df: DataFrame) -> DataFrame:
     return joined.withColumn("overall", overall).select(
         "record_id", F.col("salary").alias("known_salary"), estimate.alias("estimated_salary")
     )
+
+
+def implausible_salaries(df: DataFrame, factor: float = 3.0, min_others: int = 3) -> DataFrame:
+    """Listings paid ``factor`` times more or less than the employer's other listings.
+
+    Those are summed up by their geometric mean, which one wrong salary moves
+    little; with fewer than ``min_others`` of them a listing isn't judged. Copies
+    of a listing count once. Returns ``(record_id, company_id, avg_salary,
+    others_salary, salary_ratio)``.
+    """
+    known = df.where((F.col("avg_salary") > 0) & (F.col("avg_salary") < float("inf")))
+    listings = known.select("record_id", "company_id", "avg_salary", F.log("avg_salary").alias("salary"))
+    listings = listings.dropDuplicates(["record_id"])
+    employers = _totals(listings, "company_id", "employer").where(F.col("employer_known") > min_others)
+    others = F.exp(_mean_of_others(F.col("employer_sum"), F.col("employer_known")))
+    return (
+        join_lookup(listings, employers, "company_id", "employer_key")
+        .select("record_id", "company_id", "avg_salary", others.alias("others_salary"))
+        .withColumn("salary_ratio", F.col("avg_salary") / F.col("others_salary"))
+        .where(~F.col("salary_ratio").between(1 / factor, factor))
+    )

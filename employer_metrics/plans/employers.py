@@ -7,7 +7,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from employer_metrics.operators import employers, salary_estimates
-from employer_metrics.plans.sql_common import LABELED_RECORDS
+from employer_metrics.plans.sql_common import CONFORMED_RECORDS, LABELED_RECORDS
 from employer_metrics.sources.tables import read_company_records, read_salary_history
 
 COMPARED_SINCE = datetime.datetime(2026, 1, 1, tzinfo=datetime.timezone.utc)
@@ -88,3 +88,23 @@ SELECT record_id, salary AS known_salary,
     WHEN a_known > own THEN (a_sum - coalesce(salary, 0)) / (a_known - own) END AS estimated_salary
 FROM totals"""
 )
+
+
+def implausible_salaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings paid three times more or less than their employer's other listings."""
+    return salary_estimates.implausible_salaries(read_company_records(spark, tables_dir, above={"avg_salary": 0}))
+
+
+IMPLAUSIBLE_SALARIES_SQL = (
+    "WITH "
+    + CONFORMED_RECORDS
+    + """,
+listings AS (SELECT DISTINCT record_id, company_id, avg_salary FROM records WHERE avg_salary > 0),
+others AS (
+  SELECT a.record_id, a.company_id, a.avg_salary, count(*) AS n, exp(avg(ln(b.avg_salary))) AS others_salary
+  FROM listings a JOIN listings b ON a.company_id = b.company_id AND a.record_id <> b.record_id
+  GROUP BY ALL
+)
+SELECT record_id, company_id, avg_salary, others_salary, avg_salary / others_salary AS salary_ratio
+FROM others WHERE n >= 3 AND (avg_salary / others_salary > 3 OR others_salary / avg_salary > 3)"""
+)

@@ -296,3 +296,20 @@ SECTOR_COMPANY_COUNTS_SQL = (
 SELECT broad_sector, count(*) AS listings, count(DISTINCT company_id) AS companies
 FROM labeled GROUP BY broad_sector"""
 )
+
+
+def sector_rating_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean positive rating per broad sector and quarter, and its change from the quarter before."""
+    return profiles.sector_rating_trend(read_company_records(spark, tables_dir))
+
+
+SECTOR_RATING_TREND_SQL = (
+    "WITH "
+    + LABELED_RECORDS
+    + """,
+quarters AS (
+  SELECT broad_sector, CAST(date_trunc('quarter', scraped_at AT TIME ZONE 'UTC') AS DATE) AS quarter, count(*) AS rated, avg(rating) AS avg_rating
+  FROM labeled WHERE rating > 0 GROUP BY ALL
+)
+SELECT *, avg_rating - lag(avg_rating) OVER (PARTITION BY broad_sector ORDER BY quarter) AS change FROM quarters"""
+)

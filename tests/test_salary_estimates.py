@@ -7,7 +7,7 @@ import math
 import pytest
 
 from employer_metrics.functions.labels import broad_sector
-from employer_metrics.operators.salary_estimates import estimate_salaries
+from employer_metrics.operators.salary_estimates import estimate_salaries, implausible_salaries
 from employer_metrics.sources import read_company_records
 
 SCHEMA = "record_id bigint, company_id bigint, description string, avg_salary double"
@@ -48,3 +48,10 @@ def test_estimates_halve_the_error_of_sector_means(spark, tables_dir):
     by_sector = rows.groupby("sector")["known_salary"].transform("mean")
     error = (rows["estimated_salary"] - rows["known_salary"]).abs().mean()
     assert error <= 0.5 * (by_sector - rows["known_salary"]).abs().mean()
+
+
+def test_implausible_salaries_need_enough_others(spark):
+    rows = [(k, 1, "", 500.0) for k in range(4)] + [(9, 1, "", 1_500.1), (9, 1, "", 1_500.1), (10, 2, "", 1.0), (11, 2, "", 900.0)]
+    got = implausible_salaries(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert [(r.record_id, r.company_id, r.avg_salary) for r in got] == [(9, 1, 1_500.1)]
+    assert got[0].others_salary == pytest.approx(500)
