@@ -5,7 +5,8 @@ exact set-similarity join finds every sentence that contains most words of a
 notice template, in any order and with anything between. Template words are
 ordered from the rarest in the corpus, so that a sentence is compared with a
 template only if it has one of the template's few rarest words, is long
-enough, and can still reach the threshold after the first match.
+enough, and can still reach the threshold after the first match. A sentence
+may run over several lines; it ends at its full stop, or at a blank line.
 """
 
 from __future__ import annotations
@@ -43,7 +44,7 @@ CONTAINMENT = 0.9
 # Words are runs of ASCII letters and digits and of everything beyond ASCII.
 _WORD_BYTES = {*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)}
 _BLANKED = bytes(b if b in _WORD_BYTES else 32 for b in range(256)).lower()
-_SENTENCE = re.compile(rb"(?<=[.!?])\s+|\n+")
+_SENTENCE_END = re.compile(rb"(?<=[.!?])\s+|\n\s*\n")
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -138,7 +139,7 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None, notice
                 base = {names[k] for _, k in places}
                 noticed: dict[str, float] = {}
                 if not index.keys().isdisjoint(words):
-                    for sentence in _SENTENCE.split(data):
+                    for sentence in _SENTENCE_END.split(data):
                         noticed |= contained(set(words_of(sentence)), index)
                 rows.append((
                     doc_id, len(words), len(places), min(starts, default=None), max(starts, default=None),

@@ -77,10 +77,20 @@ def test_license_phrases_and_notices(spark):
     ]
     got = {r.doc_id: r for r in license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
     assert (got[1].n_words, got[1].n_base, got[1].first_word, got[1].last_word, got[1].base_labels) == (7, 3, 1, 5, "cc-by,mit")
-    assert got[2].labels == "mit,mit-notice" and got[3].labels == "" and got[4].labels == ""
+    assert got[2].labels == "mit,mit-notice" and got[3].labels == "mit-notice" and got[4].labels == ""
     assert (got[5].base_labels, got[5].labels) == ("", "apache-2.0-notice")
 
 
+def test_notices_wrapped_over_lines(spark):
+    bsd = "Redistribution and use in source and binary forms, with or without{}modification, are permitted"
+    grant = "Permission is hereby granted, free of charge, to any person obtaining a copy{}of this software"
+    breaks = ["\n", "\r\n", "\n# ", "\n\n", "\r\n \t\r\n", ". "]
+    rows = [(k, text.format(between)) for k, (text, between) in enumerate((t, b) for t in (bsd, grant) for b in breaks)]
+    got = {r.doc_id: (r.labels, r.score) for r in license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    found = [("bsd-notice", 1.0)] * 3 + [("", 0.0)] * 3 + [("mit-grant", 1.0)] * 3 + [("", 0.0)] * 3
+    assert [got[k] for k in range(len(rows))] == found
+
+
 def test_prefix_filter_finds_what_full_comparison_finds():
     held = license_scan.templates(license_scan.NOTICES, {b"the": 9, b"license": 3})
     index = license_scan.prefix_index(held)
