@@ -3,8 +3,9 @@
 Every document is a sequence of shingles of five words, repeated ones told
 apart by their occurrence. A sketch takes the few shingles with the smallest
 hashes and keeps them in text order, so that it changes with edits and with
-reordering alike. Documents that share a sketch are candidates; an alignment
-of their shingle sequences decides. Two documents of n and m shingles, of
+reordering alike. Documents that share a sketch are candidates, and so are
+short ones that share a rare shingle; an alignment of their shingle sequences
+decides. Two documents of n and m shingles, of
 which c align in order, have the similarity c / (n + m - c).
 """
 
@@ -30,6 +31,10 @@ SIMILARITY = 0.8
 #: share one in thirty.
 SKETCHES = 24
 SKETCH_SHINGLES = 5
+#: Texts of so many shingles or fewer are also looked up by their rare shingles,
+#: which misses no pair of them. The fewer shingles, the more often sketches
+#: differ: always for 4 against 5, and for one pair in eighty with 5 against 6.
+SHORT_SHINGLES = 100
 
 _LETTERS = np.zeros(256, bool)
 _LETTERS[[*range(48, 58), *range(97, 123), *range(128, 256)]] = True
@@ -99,13 +104,14 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if len(labelled):
                 mixed = _mixed(codes + np.uint64(1))
                 whole = np.array([(mixed * _powers(base, len(codes))).sum() for base in (_BASE, int(_FACTORS[0]))])
-                rows.append((doc_id, len(labelled), whole.view(np.int64), sketch(labelled).view(np.int64)))
+                short = labelled.view(np.int64) if len(labelled) <= SHORT_SHINGLES else None
+                rows.append((doc_id, len(labelled), whole.view(np.int64), sketch(labelled).view(np.int64), short))
             else:
-                rows.append((doc_id, 0, None, None))
-        columns = list(zip(*rows)) or [()] * 4
-        types = pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64())
+                rows.append((doc_id, 0, None, None, None))
+        columns = list(zip(*rows)) or [()] * 5
+        types = pa.int64(), pa.int32(), *[pa.list_(pa.int64())] * 3
         arrays = [pa.array(column, kind) for column, kind in zip(columns, types)]
-        yield pa.RecordBatch.from_arrays(arrays, names=["id", "n", "words", "sketch"])
+        yield pa.RecordBatch.from_arrays(arrays, names=["id", "n", "words", "sketch", "short"])
 
 
 def _codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,6 +173,17 @@ def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _rarest(rows: DataFrame) -> DataFrame:
+    """Of the rows (id, n, shingle, ...), each document's rarest fifth and one more, with their rank.
+
+    Near copies share at least one of them. Shingles of one document only are left out.
+    """
+    counts = rows.groupBy("shingle").count()
+    rank = F.row_number().over(Window.partitionBy("id").orderBy("count", "shingle"))
+    first = F.col("rank") <= F.col("n") - F.ceil(F.col("n") * SIMILARITY - 1e-9) + 1
+    return rows.join(counts, "shingle").withColumn("rank", rank).filter(first & (F.col("count") > 1)).drop("count")
+
+
 def _rare_shingle_pairs(open_docs: DataFrame, codes: DataFrame) -> DataFrame:
     """Pairs of documents in different components that can be near copies, found by rare shared shingles.
 
@@ -180,14 +197,7 @@ def _rare_shingle_pairs(open_docs: DataFrame, codes: DataFrame) -> DataFrame:
         .select("id", "component", "probe", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
     )
     rows = stored(rows, "open-shingles")
-    counts = rows.groupBy("shingle").count()
-    rank = F.row_number().over(Window.partitionBy("id").orderBy("count", "shingle"))
-    first = (
-        rows.join(counts, "shingle")
-        .withColumn("rank", rank)
-        .filter((F.col("rank") <= F.col("n") - F.ceil(F.col("n") * SIMILARITY - 1e-9) + 1) & (F.col("count") > 1))
-    )
-    first = stored(first.drop("count"), "rare-shingles")
+    first = stored(_rarest(rows), "rare-shingles")
     x, y = first.filter("probe").alias("x"), first.alias("y")
     rest = F.least(F.expr("x.n - x.rank"), F.expr("y.n - y.rank")) + 1
     enough = rest * (1 + SIMILARITY) + 1e-6 >= SIMILARITY * F.expr("x.n + y.n")
@@ -206,18 +216,22 @@ def near_copies(docs: DataFrame) -> DataFrame:
     so is a row without an id, whose class_id is null. Other columns are
     ignored.
 
-    Within a group that shares a sketch, each document is compared with the
+    Within a group that shares a sketch or a rare shingle, each document is compared with the
     group's most typical one; whoever is left out is then looked up by rare
     shingles among all of them, so that no pair is skipped and large groups
     don't multiply.
     """
     docs = docs.select(F.col("doc_id").alias("id"), "text")
-    sketches = stored(docs.mapInArrow(_sketches, "id bigint, n int, words array<bigint>, sketch array<bigint>"), "sketches")
+    sketch_schema = "id bigint, n int, words array<bigint>, sketch array<bigint>, short array<bigint>"
+    sketches = stored(docs.mapInArrow(_sketches, sketch_schema), "sketches")
     worded = sketches.filter("n > 0 AND id IS NOT NULL")
-    distinct = worded.groupBy("words").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("sketch").alias("sketch"))
+    same = [F.first(c).alias(c) for c in ("n", "sketch", "short")]
+    distinct = worded.groupBy("words").agg(F.min("id").alias("id"), *same)
     distinct = stored(distinct, "distinct-texts")
 
-    rows = distinct.select("id", "n", F.explode("sketch").alias("key"))
+    short = _rarest(distinct.select("id", "n", F.explode("short").alias("shingle")))
+    short = stored(short.select("id", "n", F.col("shingle").alias("key")), "short-texts")
+    rows = distinct.select("id", "n", F.explode("sketch").alias("key")).unionAll(short)
     shared = rows.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1")
     groups = stored(rows.join(shared, "key"), "sketch-groups")
     typical = groups.groupBy("id").agg(F.sum("size").alias("shared_with"))

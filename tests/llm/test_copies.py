@@ -87,6 +87,19 @@ def test_near_copies_match_comparing_all_pairs(spark):
     assert len(set(got.values())) < len(rows) - 20
 
 
+def test_short_texts_with_words_added_at_an_end(spark):
+    rows, classes = [], {}
+    for n, added, times in ((8, 1, 5), (9, 1, 300), (12, 2, 300)):
+        for _ in range(times):
+            first = len(rows)
+            words = [f"w{first}x{k}" for k in range(n + 2 * added)]
+            for part in (words[added:-added], words[:-added], words[added:]):
+                classes[len(rows)] = first
+                rows.append((len(rows), " ".join(part)))
+    got = near.near_copies(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.class_id for r in got} == classes
+
+
 def test_alignment_minds_the_order():
     a = np.arange(100, dtype=np.uint64)
     moved = np.concatenate([a[10:], a[:10]])
