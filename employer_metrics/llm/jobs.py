@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from employer_metrics.llm.tables import id_remainder
 from employer_metrics.llm.token_store import read_store, write_store
 from employer_metrics.llm.tokens import tokenizer_file
 from employer_metrics.llm.url_rules import filter_urls
+from employer_metrics.llm.vector_clusters import cluster_vectors, whole_vectors
+from employer_metrics.llm.vector_links import link_vectors
 from employer_metrics.llm.vector_search import nearest
 from employer_metrics.workspace import run_folder
 
@@ -86,3 +90,20 @@ def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A training mix as large as the corpus, with up to four epochs of scarce sources."""
     return mix_sources(with_domain(_read(spark, tables_dir, "documents")), budget_share=1.0, epochs=4)
+
+
+def vector_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vectors of one label linked by a cosine of 0.93 or more, and their components."""
+    return link_vectors(_read(spark, tables_dir, "embeddings"), min_cosine=0.93)
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector of 64 components in one of 16 clusters, with squared distances summed by cluster and over all."""
+    found = cluster_vectors(whole_vectors(_read(spark, tables_dir, "embeddings"), width=64, scale=64), k=16, rounds=3)
+    hashes = [(n, hashlib.sha256(",".join(map(str, c)).encode()).hexdigest()) for n, c in enumerate(found.centroids)]
+    sums = found.vectors.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    sums = sums.crossJoin(sums.agg(F.sum("cluster_inertia").alias("inertia")))  # one row beside 16
+    sums = sums.join(spark.createDataFrame(hashes, "cluster int, centroid_sha256 string"), "cluster")
+    return found.vectors.join(F.broadcast(sums), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
