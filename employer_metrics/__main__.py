@@ -26,12 +26,13 @@ from employer_metrics.plans import (
     report,
     salary_growth,
     screening,
+    employer_views,
     employers,
     statistics,
     streams,
 )
 
-_JOB_MODULES = [employers, statistics, screening, leaderboards, record_labels, salary_growth, export_lines, report, streams]
+_JOB_MODULES = [employer_views, employers, statistics, screening, leaderboards, record_labels, salary_growth, export_lines, report, streams]
 
 
 def jobs() -> dict[str, Callable]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from employer_metrics.functions.labels import broad_sector
 from employer_metrics.functions.parsing import trim_control
-from employer_metrics.operators.joins import high_potential_condition, with_sector_salary_average
+from employer_metrics.operators.joins import high_potential_condition, join_per_key, with_sector_salary_average
 from employer_metrics.operators.profiles import MICROS_PER_DAY
 
 
@@ -51,7 +51,7 @@ def salary_vs_own_history(df: DataFrame, history: DataFrame) -> DataFrame:
     day = F.floor(F.unix_micros("scraped_at") / F.lit(MICROS_PER_DAY)).cast("int")
     listed = df.select("record_id", "company_id", "avg_salary", F.year(F.date_from_unix_date(day)).alias("year"))
     last = F.array_max(F.filter("years", lambda y: y["period"] <= F.col("year")))
-    joined = listed.join(years, "company_id", "left").withColumn("last", last)
+    joined = join_per_key(listed, years, "company_id", "left").withColumn("last", last)
     return joined.select(
         "record_id",
         "company_id",
@@ -72,7 +72,7 @@ def high_potential_changes(df: DataFrame, since: datetime.datetime) -> DataFrame
     """
     bound = F.timestamp_micros(F.lit(round(since.timestamp() * 1_000_000)))
     high = F.coalesce(high_potential_condition(), F.lit(False))
-    part = lambda rows, later: with_sector_salary_average(rows).select(
+    part = lambda rows, later: with_sector_salary_average(rows, how="left").select(
         "company_id", F.lit(later).alias("later"), high.alias("high")
     )
     listed = part(df.where(F.col("scraped_at") < bound), False).unionAll(part(df.where(F.col("scraped_at") >= bound), True))

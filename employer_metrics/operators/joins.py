@@ -28,6 +28,8 @@ from employer_metrics.operators.filters import competitive_benefits
 LOOKUP_BROADCAST_MAX_ROWS = 100_000
 # Buckets each key of the left side is spread over when a lookup is too big to broadcast.
 LOOKUP_SALT_BUCKETS = 64
+# A key is large if it holds more than one in so many rows; fewer keys than that can be large.
+LARGE_KEYS = 1_000
 
 # High potential: rating, share of the sector's mean salary, popularity score.
 HIGH_POTENTIAL_MIN_RATING = 4.0
@@ -158,6 +160,22 @@ def join_lookup(
     ).drop(salted_left["_salt"]).drop(salted_lookup["_salt"])
 
 
+def join_per_key(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a table with at most one row per ``key``, whatever share of the rows a key holds.
+
+    The few keys that hold many rows are joined where those rows are, against
+    a broadcast of fewer than ``LARGE_KEYS`` rows; all others are shuffled. Rows without a
+    key match nothing. ``how`` is "inner" or "left".
+    """
+    least = rows.agg(F.count("*") / LARGE_KEYS).scalar()
+    large = rows.groupBy(key).agg(F.count("*").alias("_n")).where((F.col("_n") > least) & F.col(key).isNotNull())
+    large = large.select(key, F.lit(True).alias("_large"))
+    marked = rows.join(F.broadcast(large), key, "left")
+    of_large = table.join(F.broadcast(large.select(key)), key, "left_semi")
+    local = marked.where("_large").join(F.broadcast(of_large), key, how)
+    return local.unionByName(marked.where("_large IS NULL").join(table, key, how)).drop("_large")
+
+
 def with_sector_average(
     df: DataFrame,
     lookup: DataFrame,

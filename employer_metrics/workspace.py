@@ -46,6 +46,13 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/employer-metrics/{name}-{uuid.uuid4().hex}"
 
 
+def stored_table(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet under the shared checkpoint folder and read back, so that its work is done once."""
+    folder = run_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 @contextlib.contextmanager
 def written_once(df: DataFrame, name: str) -> Iterator[DataFrame]:
     """``df`` as a Parquet table that lasts for the ``with`` block and is then deleted."""

@@ -35,6 +35,13 @@ def test_own_salary_does_not_matter(spark):
             assert _estimates(spark, changed)[row[0]] == pytest.approx(before[row[0]])
 
 
+def test_estimate_beside_a_huge_salary(spark):
+    rows = [(1, 1, "", 1e18), (2, 1, "", 3.0), (3, 1, "", 5.0), (4, 1, "", 1e300)]
+    got = _estimates(spark, rows[:3])
+    assert got == pytest.approx({1: 4, 2: 5e17, 3: 5e17})
+    assert all(0 < estimate < math.inf for estimate in _estimates(spark, rows).values())
+
+
 def test_nothing_known(spark):
     assert _estimates(spark, [(1, 1, "", 7.0), (2, 1, None, None)]) == {1: None, 2: 7.0}
     assert _estimates(spark, []) == {}

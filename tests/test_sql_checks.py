@@ -18,11 +18,11 @@ import os
 import duckdb
 import pytest
 
-from employer_metrics.plans import employers, export_lines, leaderboards, record_labels, report, salary_growth, screening
+from employer_metrics.plans import employer_views, employers, export_lines, leaderboards, record_labels, report, salary_growth, screening
 from employer_metrics.plans import statistics, streams
 
 TABLES = ["company_records", "company_lines", "salary_history", "sector_salary_benchmarks"]
-MODULES = [employers, statistics, screening, leaderboards, record_labels, salary_growth, export_lines, report, streams]
+MODULES = [employer_views, employers, statistics, screening, leaderboards, record_labels, salary_growth, export_lines, report, streams]
 # Jobs whose check may legitimately be empty on some input.
 MAY_BE_EMPTY: set[str] = set()
 
