@@ -3,21 +3,21 @@
 Every document is a sequence of shingles of five words, repeated ones told
 apart by their occurrence. A sketch takes the few shingles with the smallest
 hashes and keeps them in text order, so that it changes with edits and with
-reordering alike. Documents that share a sketch are candidates, and so are
-short ones that share a rare shingle; an alignment of their shingle sequences
-decides. Two documents of n and m shingles, of
+reordering alike. Documents that share a sketch are candidates; an alignment
+of their shingle sequences decides. Two documents of n and m shingles, of
 which c align in order, have the similarity c / (n + m - c).
 """
 
 from __future__ import annotations
 
 import bisect
+import hashlib
 import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from employer_metrics.llm.components import components
@@ -25,16 +25,15 @@ from employer_metrics.llm.tables import stored
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-#: Sketches of a document, and shingles in each. At a similarity of 0.8 two
-#: documents share a given sketch about every third time, so that all 24 differ
-#: for one pair in ten thousand; texts with half their shingles in common
-#: share one in thirty.
+#: Sketches of a document.
 SKETCHES = 24
-SKETCH_SHINGLES = 5
-#: Texts of so many shingles or fewer are also looked up by their rare shingles,
-#: which misses no pair of them. The fewer shingles, the more often sketches
-#: differ: always for 4 against 5, and for one pair in eighty with 5 against 6.
-SHORT_SHINGLES = 100
+#: Texts with at least so many shingles have one more of them in each sketch: one below 10, two below 20,
+#: and six from 160 on. At a similarity of 0.8 two documents share a given sketch
+#: of six about every fourth time, so that all 24 differ for one pair in a thousand or less;
+#: texts with half their shingles in common share one in sixty.
+SKETCH_STEPS = (10, 20, 40, 80, 160)
+#: In groups up to this size, all documents are compared that the group's typical one leaves open.
+SMALL_GROUP = 16
 
 _LETTERS = np.zeros(256, bool)
 _LETTERS[[*range(48, 58), *range(97, 123), *range(128, 256)]] = True
@@ -55,20 +54,34 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(steps)
 
 
+def _bytes(text: str | None) -> np.ndarray:
+    return np.frombuffer((text or "").lower().encode(), np.uint8)
+
+
+def word_hash(data: np.ndarray) -> bytes:
+    """A 128-bit hash of all words in order, whatever stands between them."""
+    letters = _LETTERS[data]
+    ends = np.concatenate([[False], letters[:-1]]) & ~letters
+    return hashlib.blake2b(np.where(letters, data, 32)[letters | ends].tobytes().strip(), digest_size=16).digest()
+
+
 def word_codes(text: str | None) -> np.ndarray:
-    """A 32-bit hash of each word of ``text``: runs of letters and digits, case ignored."""
-    data = np.frombuffer((text or "").lower().encode(), np.uint8)
+    """A 64-bit hash of each word of ``text``: runs of letters and digits, case ignored."""
+    return _word_codes(_bytes(text))
+
+
+def _word_codes(data: np.ndarray) -> np.ndarray:
     edges = np.flatnonzero(np.diff(_LETTERS[data], prepend=False, append=False))
     starts, ends = edges[::2], edges[1::2]
     # Polynomial hashes of all words at once: differences of one running sum, shifted back to the word's start.
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((data + np.uint64(1)) * _powers(_BASE, len(data)))])
     inverse = _powers(pow(_BASE, -1, 1 << 64), len(data))
-    return (_mixed((sums[ends] - sums[starts]) * inverse[starts]) >> np.uint64(32)).astype(np.uint32)
+    return _mixed((sums[ends] - sums[starts]) * inverse[starts])
 
 
 def shingles(codes: np.ndarray) -> np.ndarray:
     """Hashes of five consecutive words each, repeated ones labelled by occurrence. Shorter texts are one shingle."""
-    words = codes.astype(np.uint64) + np.uint64(1)
+    words = codes
     if 0 < len(words) < SHINGLE_WORDS:
         words = np.concatenate([words, np.zeros(SHINGLE_WORDS - len(words), np.uint64)])
     n = max(0, len(words) - SHINGLE_WORDS + 1)
@@ -82,12 +95,11 @@ def shingles(codes: np.ndarray) -> np.ndarray:
     return labelled
 
 
-def sketch(labelled: np.ndarray) -> np.ndarray:
-    """For each hash function, one hash of the text's smallest shingles in their order."""
-    n, take = len(labelled), min(SKETCH_SHINGLES, len(labelled))
+def sketch(labelled: np.ndarray, take: int) -> np.ndarray:
+    """For each hash function, one hash of the text's ``take`` smallest shingles in their order."""
     weights = _powers(_BASE, take + 1)[1:]
     out = []
-    step = max(1, (1 << 20) // max(1, n))  # bounds the memory that very long texts take
+    step = max(1, (1 << 20) // len(labelled))  # bounds the memory that very long texts take
     for k in range(0, SKETCHES, step):
         ranks = labelled * _FACTORS[k : k + step, None]
         least = np.sort(np.argpartition(ranks, take - 1, axis=1)[:, :take], axis=1)
@@ -95,23 +107,26 @@ def sketch(labelled: np.ndarray) -> np.ndarray:
     return _mixed(np.concatenate(out) + np.arange(SKETCHES, dtype=np.uint64))
 
 
-def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def sketches(labelled: np.ndarray) -> np.ndarray:
+    """A text's sketches, as large as its length asks for, and as a near copy's could ask for that is longer."""
+    n = len(labelled)
+    sizes = {1 + bisect.bisect_right(SKETCH_STEPS, m) for m in (n, int(n / SIMILARITY + 1e-9))}
+    return np.concatenate([sketch(labelled, take) for take in sorted(sizes) if take <= n])
+
+
+def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            codes = word_codes(text)
-            labelled = shingles(codes)
-            if len(labelled):
-                mixed = _mixed(codes + np.uint64(1))
-                whole = np.array([(mixed * _powers(base, len(codes))).sum() for base in (_BASE, int(_FACTORS[0]))])
-                short = labelled.view(np.int64) if len(labelled) <= SHORT_SHINGLES else None
-                rows.append((doc_id, len(labelled), whole.view(np.int64), sketch(labelled).view(np.int64), short))
-            else:
-                rows.append((doc_id, 0, None, None, None))
-        columns = list(zip(*rows)) or [()] * 5
-        types = pa.int64(), pa.int32(), *[pa.list_(pa.int64())] * 3
+            data = _bytes(text)
+            labelled = shingles(_word_codes(data))
+            # A single shingle is as similar to an equal one only, and equal texts need no sketch.
+            found = sketches(labelled).view(np.int64) if len(labelled) > 1 else []
+            rows.append((doc_id, len(labelled), word_hash(data) if len(labelled) else None, found))
+        columns = list(zip(*rows)) or [()] * 4
+        types = pa.int64(), pa.int32(), pa.binary(), pa.list_(pa.int64())
         arrays = [pa.array(column, kind) for column, kind in zip(columns, types)]
-        yield pa.RecordBatch.from_arrays(arrays, names=["id", "n", "words", "sketch", "short"])
+        yield pa.RecordBatch.from_arrays(arrays, names=["id", "n", "words", "sketch"])
 
 
 def _codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,7 +167,7 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keep = []
         for a, b in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-            a, b = (shingles(np.frombuffer(x, np.uint32)) for x in (a, b))
+            a, b = (shingles(np.frombuffer(x, np.uint64)) for x in (a, b))
             keep.append(aligned(a, b, least_aligned(len(a), len(b))) > 0)
         yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
@@ -167,14 +182,12 @@ def _links(pairs: DataFrame, codes: DataFrame) -> DataFrame:
 def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace a document's word codes by the list of its shingles."""
     for batch in batches:
-        lists = [shingles(np.frombuffer(x, np.uint32)).view(np.int64) for x in batch.column(3).to_pylist()]
-        yield pa.RecordBatch.from_arrays(
-            [*batch.columns[:3], pa.array(lists, pa.list_(pa.int64()))], names=["id", "component", "probe", "shingles"]
-        )
+        lists = [shingles(np.frombuffer(x, np.uint64)).view(np.int64) for x in batch.column(1).to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(lists, pa.list_(pa.int64()))], names=["id", "shingles"])
 
 
 def _rarest(rows: DataFrame) -> DataFrame:
-    """Of the rows (id, n, shingle, ...), each document's rarest fifth and one more, with their rank.
+    """Of the rows (id, n, shingle), each document's rarest fifth and one more, with their rank.
 
     Near copies share at least one of them. Shingles of one document only are left out.
     """
@@ -184,26 +197,33 @@ def _rarest(rows: DataFrame) -> DataFrame:
     return rows.join(counts, "shingle").withColumn("rank", rank).filter(first & (F.col("count") > 1)).drop("count")
 
 
-def _rare_shingle_pairs(open_docs: DataFrame, codes: DataFrame) -> DataFrame:
-    """Pairs of documents in different components that can be near copies, found by rare shared shingles.
+def _left_open(placed: DataFrame, codes: DataFrame) -> DataFrame:
+    """Pairs of documents of a group that may be near copies, though neither is known to be linked to the other.
 
-    With all shingles ordered from the rarest, near copies must share one
+    ``placed`` has rows (key, id, n, size, component, probe) of the groups in which some
+    documents aren't linked to the typical one; those have ``probe``. In small groups they meet all
+    others. In large ones they meet those with a rare shingle in common:
+    with all shingles ordered from the rarest, near copies must share one
     among their first fifth, early enough in both for the rest to suffice.
     """
-    rows = (
-        open_docs.join(codes, "id")
-        .select("id", "component", "probe", "codes")
-        .mapInArrow(_listed, "id bigint, component bigint, probe boolean, shingles array<bigint>")
-        .select("id", "component", "probe", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
-    )
-    rows = stored(rows, "open-shingles")
-    first = stored(_rarest(rows), "rare-shingles")
-    x, y = first.filter("probe").alias("x"), first.alias("y")
+    small = placed.filter(F.col("size") <= SMALL_GROUP)
+    large = placed.filter(F.col("size") > SMALL_GROUP)
+    lists = large.select("id").distinct().join(codes, "id").select("id", "codes").mapInArrow(_listed, "id bigint, shingles array<bigint>")
+    rows = stored(lists.select("id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")), "open-shingles")
+    rare = _rarest(rows).select("id", "shingle", "rank")
+    first = stored(large.join(rare, "id"), "rare-shingles")
+
+    different = F.expr("x.component <> y.component AND (NOT y.probe OR x.id < y.id)")
+    different &= F.least("x.n", "y.n") >= F.greatest("x.n", "y.n") * SIMILARITY
     rest = F.least(F.expr("x.n - x.rank"), F.expr("y.n - y.rank")) + 1
     enough = rest * (1 + SIMILARITY) + 1e-6 >= SIMILARITY * F.expr("x.n + y.n")
-    once = F.expr("x.component <> y.component AND (NOT y.probe OR x.id < y.id)")
-    matched = x.join(y, F.expr("x.shingle = y.shingle") & once & enough)
-    return matched.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+
+    def pairs(members: DataFrame, condition: Column) -> DataFrame:
+        met = members.filter("probe").alias("x").join(members.alias("y"), condition & different)
+        return met.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
+
+    same_group = F.expr("x.key = y.key")
+    return pairs(small, same_group).unionAll(pairs(first, same_group & F.expr("x.shingle = y.shingle") & enough)).distinct()
 
 
 def near_copies(docs: DataFrame) -> DataFrame:
@@ -216,22 +236,18 @@ def near_copies(docs: DataFrame) -> DataFrame:
     so is a row without an id, whose class_id is null. Other columns are
     ignored.
 
-    Within a group that shares a sketch or a rare shingle, each document is compared with the
-    group's most typical one; whoever is left out is then looked up by rare
-    shingles among all of them, so that no pair is skipped and large groups
-    don't multiply.
+    Within a group that shares a sketch, each document is compared with the
+    group's most typical one. Whoever that leaves out is then compared with
+    the others of the group that can be near copies, so that no pair is skipped
+    and large groups don't multiply.
     """
     docs = docs.select(F.col("doc_id").alias("id"), "text")
-    sketch_schema = "id bigint, n int, words array<bigint>, sketch array<bigint>, short array<bigint>"
-    sketches = stored(docs.mapInArrow(_sketches, sketch_schema), "sketches")
-    worded = sketches.filter("n > 0 AND id IS NOT NULL")
-    same = [F.first(c).alias(c) for c in ("n", "sketch", "short")]
-    distinct = worded.groupBy("words").agg(F.min("id").alias("id"), *same)
+    sketched = stored(docs.mapInArrow(_sketched, "id bigint, n int, words binary, sketch array<bigint>"), "sketches")
+    worded = sketched.filter("n > 0 AND id IS NOT NULL")
+    distinct = worded.groupBy("words").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("sketch").alias("sketch"))
     distinct = stored(distinct, "distinct-texts")
 
-    short = _rarest(distinct.select("id", "n", F.explode("short").alias("shingle")))
-    short = stored(short.select("id", "n", F.col("shingle").alias("key")), "short-texts")
-    rows = distinct.select("id", "n", F.explode("sketch").alias("key")).unionAll(short)
+    rows = distinct.select("id", "n", F.explode("sketch").alias("key"))
     shared = rows.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1")
     groups = stored(rows.join(shared, "key"), "sketch-groups")
     typical = groups.groupBy("id").agg(F.sum("size").alias("shared_with"))
@@ -245,17 +261,16 @@ def near_copies(docs: DataFrame) -> DataFrame:
     links = stored(_links(pairs.select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct(), codes), "near-links")
 
     found = components(links)
-    placed = groups.join(found, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
+    placed = groups.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
     hub_of = found.select(F.col("id").alias("hub"), F.col("component").alias("hub_component"))
     hub_components = hubs.join(hub_of, "hub", "left").select("key", F.coalesce("hub_component", "hub").alias("hub_component"))
     placed = stored(placed.join(hub_components, "key").withColumn("probe", F.expr("component <> hub_component")), "placed")
-    unsettled = placed.groupBy("key").agg(F.max("probe").alias("any")).filter("any").select("key")
-    open_docs = placed.join(unsettled, "key").groupBy("id", "component").agg(F.max("probe").alias("probe"))
-    more = _links(_rare_shingle_pairs(open_docs, codes), codes)
+    unsettled = placed.groupBy("key").agg(F.max("probe").alias("any"), F.max("size").alias("size")).filter("any AND size > 2").select("key")
+    more = _links(_left_open(placed.join(unsettled, "key"), codes), codes)
     found = components(links.unionAll(more))
 
     classes = distinct.join(found, "id", "left").select("words", F.coalesce("component", "id").alias("class_id"))
-    keyed = sketches.select("id", F.when(F.col("id").isNotNull(), F.col("words")).alias("words"))
+    keyed = sketched.select("id", F.when(F.col("id").isNotNull(), F.col("words")).alias("words"))
     classed = keyed.join(classes, "words", "left").select("id", F.coalesce("class_id", "id").alias("class_id"))
     classed = stored(classed, "near-classes")
     sizes = classed.groupBy("class_id").agg(F.count("*").alias("class_size"))

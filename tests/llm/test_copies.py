@@ -6,6 +6,7 @@ import hashlib
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from employer_metrics.llm import near_copies as near
@@ -100,6 +101,45 @@ def test_short_texts_with_words_added_at_an_end(spark):
     assert {r.doc_id: r.class_id for r in got} == classes
 
 
+@pytest.mark.parametrize(("shortest", "longest"), [(6, 30), (30, 103), (105, 140), (300, 700)])
+def test_pairs_just_above_the_limit_are_found(spark, shortest, longest):
+    rng = random.Random(shortest)
+    rows, expected = [], 0
+    for _ in range(400):
+        base = [f"w{rng.randrange(10**9)}" for _ in range(rng.randrange(shortest, longest))]
+        n = len(base) - near.SHINGLE_WORDS + 1
+        # One word more at an end, or some words exchanged far apart, down to a similarity of 0.8.
+        most = n // 45
+        other = edited(rng, base, rng.randrange(1, most + 1)) if most else base[1:]
+        a, b = (near.shingles(near.word_codes(" ".join(x))) for x in (base, other))
+        expected += near.aligned(a, b, near.least_aligned(len(a), len(b))) > 0
+        rows += [(len(rows), " ".join(base)), (len(rows) + 1, " ".join(other))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = near.near_copies(docs).filter("NOT kept").count()
+    assert expected > 200 and 0.98 * expected <= found <= expected
+
+
+def test_texts_of_shared_paragraphs_are_hardly_compared(spark, monkeypatch):
+    compared = []
+    links = near._links
+    monkeypatch.setattr(near, "_links", lambda pairs, codes: compared.append(pairs.count()) or links(pairs, codes))
+    rng = random.Random(9)
+    paragraphs = [" ".join(f"w{rng.randrange(5000)}" for _ in range(40)) for _ in range(60)]
+    frame = [f"w{rng.randrange(5000)}" for _ in range(140)]
+    mixed = [" ".join(rng.sample(paragraphs, 5)) for _ in range(1500)]
+    framed = [" ".join(frame[:70] + [f"w{rng.randrange(5000)}" for _ in range(60)] + frame[70:]) for _ in range(1500)]
+    for texts in (mixed, framed):
+        compared.clear()
+        got = near.near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+        assert got.filter("NOT kept").isEmpty() and sum(compared) < 3 * len(texts)
+
+
+def test_different_words_are_never_copies(spark):
+    texts = ["jfvelgra", "scgyeybt", "Jfvelgra!", "a b", "b a", "ab", "a b c d e", "a b c d e f", "a b c d"]
+    got = near.near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.class_id for r in got} == {k: 0 if k == 2 else k for k in range(len(texts))}
+
+
 def test_alignment_minds_the_order():
     a = np.arange(100, dtype=np.uint64)
     moved = np.concatenate([a[10:], a[:10]])
