@@ -14,12 +14,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Sample documents for each language, and the characters taken from each.
+#: Sample documents for each language, the characters taken from each, and in how many pieces, spread over the text.
 SAMPLE_DOCUMENTS = 64
 SAMPLE_CHARACTERS = 2_048
+SAMPLE_PIECES = 4
 #: Texts are compressed in windows, so that long ones rest on the dictionary and not on themselves.
 WINDOW_BYTES = 8_192
 LEVEL = 6
@@ -37,6 +38,14 @@ def letters(text: str) -> bytes:
     return b" ".join(text.lower().encode().translate(_BLANKED).split())
 
 
+def _sample() -> Column:
+    """A text up to ``SAMPLE_CHARACTERS``, or as much of it in pieces that lie evenly from its start to its end."""
+    size = SAMPLE_CHARACTERS // SAMPLE_PIECES
+    step = (F.length("text") - size) / (SAMPLE_PIECES - 1)
+    pieces = [F.substring("text", (step * k).cast("int") + 1, F.lit(size)) for k in range(SAMPLE_PIECES)]
+    return F.when(F.length("text") <= SAMPLE_CHARACTERS, F.col("text")).otherwise(F.concat_ws(" ", *pieces))
+
+
 def learn_languages(labelled: DataFrame) -> dict[str, bytes]:
     """A dictionary for each ``lang`` of the labelled documents (doc_id, text, lang), the most frequent first.
 
@@ -47,24 +56,28 @@ def learn_languages(labelled: DataFrame) -> dict[str, bytes]:
     chance = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = labelled.select("doc_id", "lang").withColumn("rank", F.row_number().over(chance)).filter(F.col("rank") <= SAMPLE_DOCUMENTS)
     ids = [r.doc_id for r in chosen.select("doc_id").collect()]
-    texts = labelled.filter(F.col("doc_id").isin(ids)).select("doc_id", "lang", F.substring("text", 1, SAMPLE_CHARACTERS).alias("text"))
+    texts = labelled.filter(F.col("doc_id").isin(ids)).select("doc_id", "lang", _sample().alias("text"))
     learned: dict[str, list[str]] = {}
     for row in sorted(texts.collect(), key=lambda r: (r.doc_id is None, r.doc_id)):
         learned.setdefault(row.lang, []).append(row.text)
     return {r.lang: b"\n".join(map(letters, learned[r.lang])) for r in by_count.collect() if r.lang in learned}
 
 
-@functools.lru_cache(maxsize=64)
-def _compressor(content: bytes) -> zstandard.ZstdCompressor:
-    held = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    held.precompute_compress(level=LEVEL)
-    return zstandard.ZstdCompressor(dict_data=held, write_content_size=False)
+@functools.lru_cache(maxsize=1)
+def compressors(dictionaries: tuple[bytes, ...]) -> list[zstandard.ZstdCompressor]:
+    """This worker's compressors, one for each dictionary."""
+    out = []
+    for content in dictionaries:
+        held = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        held.precompute_compress(level=LEVEL)
+        out.append(zstandard.ZstdCompressor(dict_data=held, write_content_size=False))
+    return out
 
 
-def compressed_sizes(data: bytes, dictionaries: list[bytes]) -> np.ndarray:
-    """Bytes that the whole of ``data`` takes with each dictionary."""
+def compressed_sizes(data: bytes, with_each: list[zstandard.ZstdCompressor]) -> np.ndarray:
+    """Bytes that the whole of ``data`` takes with each compressor."""
     windows = [data[at : at + WINDOW_BYTES] for at in range(0, len(data), WINDOW_BYTES)]
-    return np.array([sum(len(_compressor(d).compress(w)) for w in windows) for d in dictionaries], float)
+    return np.array([sum(len(c.compress(w)) for w in windows) for c in with_each], float)
 
 
 def identify(docs: DataFrame, dictionaries: dict[str, bytes]) -> DataFrame:
@@ -73,11 +86,13 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes]) -> DataFrame:
     A text that is missing or has no letter is ``und``, with score 0, and
     rejected. Without dictionaries every text is. Ties go to the language that
     comes first in ``dictionaries``, with a margin of 0. Columns other than doc_id
-    and text are ignored; repeated rows are judged each.
+    and text are ignored; repeated rows are judged each. Texts are compressed
+    whole, however long. No documents give no rows.
     """
-    names, contents = list(dictionaries), list(dictionaries.values())
+    names, contents = list(dictionaries), tuple(dictionaries.values())
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with_each = compressors(contents)
         for batch in batches:
             langs, scores, margins = [], [], []
             for text, has_letter in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
@@ -85,7 +100,7 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes]) -> DataFrame:
                     langs.append(UNDETERMINED), scores.append(0.0), margins.append(0.0)
                     continue
                 data = letters(text)
-                shares = compressed_sizes(data, contents) / len(data)
+                shares = compressed_sizes(data, with_each) / len(data)
                 order = np.argsort(shares, kind="stable")
                 best = shares[order[0]]
                 langs.append(names[order[0]])

@@ -14,11 +14,11 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Phrases that name a license, and its label.
@@ -58,10 +58,18 @@ class Template(NamedTuple):
     least: int  # words that a sentence must contain
 
 
-def templates(notices: dict[str, str], counts: dict[bytes, int]) -> list[Template]:
+def read_notices(spark: SparkSession, path: str) -> list[tuple[str, str]]:
+    """Notices from a Parquet table (label, text). A label may have several; rows lacking either are left out."""
+    rows = spark.read.parquet(path).select("label", "text").dropna().distinct().orderBy("label", "text")
+    return [(r.label, r.text) for r in rows.collect()]
+
+
+def templates(notices: Iterable[tuple[str, str]], counts: dict[bytes, int]) -> list[Template]:
     out = []
-    for label, text in notices.items():
+    for label, text in notices:
         words = sorted(set(words_of(text.encode())), key=lambda w: (counts.get(w, 0), w))
+        if not words:
+            raise ValueError(f"the notice for {label} has no word")
         out.append(Template(label, tuple(words), math.ceil(CONTAINMENT * len(words) - 1e-9)))
     return out
 
@@ -76,15 +84,17 @@ def prefix_index(held: list[Template]) -> dict[bytes, list[tuple[Template, int]]
 
 
 def contained(sentence: set[bytes], index: dict[bytes, list[tuple[Template, int]]]) -> dict[str, float]:
-    """Labels of the templates that a sentence contains, with the share of their words."""
-    found = {}
+    """Labels of the templates that a sentence contains, with the largest share of a template's words."""
+    found: dict[str, float] = {}
+    met = set()
     for word in sentence & index.keys():
         for template, place in index[word]:
             long_enough = len(sentence) >= template.least and len(template.words) - place >= template.least
-            if long_enough and template.label not in found:
+            if long_enough and template not in met:
+                met.add(template)
                 common = len(sentence.intersection(template.words))
                 if common >= template.least:
-                    found[template.label] = common / len(template.words)
+                    found[template.label] = max(found.get(template.label, 0.0), common / len(template.words))
     return found
 
 
@@ -102,19 +112,24 @@ def phrase_places(words: list[bytes], phrases: list[bytes]) -> list[tuple[int, i
     return places
 
 
-def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None, notices: dict[str, str] | None = None) -> DataFrame:
+def scan_licenses(
+    docs: DataFrame, phrases: dict[str, str] | None = None, notices: Iterable[tuple[str, str]] | None = None
+) -> DataFrame:
     """License phrases and notices of every document.
 
     Returns per row: doc_id, n_words, n_base (places of phrases), first_word
     and last_word (their smallest and largest start, null without one),
     base_labels, labels (those of notices too; both distinct, sorted and joined
     by commas) and score: 1 with a phrase, else the largest share of a notice's
-    words found in one sentence, or 0. Missing and empty texts have no words.
+    words found in one sentence, or 0. ``notices`` are (label, text) pairs, as
+    :func:`read_notices` returns them. Missing and empty texts have no words,
+    long ones are read to their end, repeated rows are judged each, and other
+    columns are ignored. No documents give no rows.
     """
     phrases = PHRASES if phrases is None else phrases
-    notices = NOTICES if notices is None else notices
+    notices = list(NOTICES.items() if notices is None else notices)
     sought, names = [p.encode() for p in phrases], list(phrases.values())
-    vocabulary = frozenset(w for text in notices.values() for w in words_of(text.encode()))
+    vocabulary = frozenset(w for _, text in notices for w in words_of(text.encode()))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[bytes] = Counter()
@@ -140,7 +155,8 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None, notice
                 noticed: dict[str, float] = {}
                 if not index.keys().isdisjoint(words):
                     for sentence in _SENTENCE_END.split(data):
-                        noticed |= contained(set(words_of(sentence)), index)
+                        for label, share in contained(set(words_of(sentence)), index).items():
+                            noticed[label] = max(share, noticed.get(label, 0.0))
                 rows.append((
                     doc_id, len(words), len(places), min(starts, default=None), max(starts, default=None),
                     ",".join(sorted(base)), ",".join(sorted(base | noticed.keys())),

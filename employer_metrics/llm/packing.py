@@ -22,8 +22,6 @@ from employer_metrics.llm.tables import stored
 
 #: Pieces packed together in one task. Each group can waste less than one sequence.
 GROUP_PIECES = 20_000
-#: Sparse sequences that the search gives up on before it ends.
-GIVEN_UP = 16
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
 
@@ -79,56 +77,86 @@ def best_fit(lengths: np.ndarray, capacity: int) -> list[list[int]]:
     return bins
 
 
-def _exchange(sparse: list[int], other: list[int], room: int, size: list[int]) -> tuple[list[int], int | None] | None:
-    """What to take from ``sparse`` into ``other``, and what to give back, to fill ``other`` most.
+def _largest_up_to(weights: np.ndarray, capacity: int) -> np.ndarray:
+    """By limit from 0 to ``capacity``, the largest of the weights within it, or 0."""
+    table = np.zeros(capacity + 1, np.int64)
+    weights = weights[weights <= capacity]
+    table[weights] = weights
+    return np.maximum.accumulate(table)
 
-    One piece may move, one or two may change places with one. Each gain fits
-    into ``room`` and is positive, so the sum of squared fills grows when
-    ``other`` is the fuller sequence.
+
+def _exchange(sparse: list[int], size: np.ndarray, home: np.ndarray, fill: np.ndarray, fuller: np.ndarray, capacity: int) -> tuple[list[int], int, int | None] | None:
+    """The best that ``sparse`` can give to one of the ``fuller`` sequences: pieces, the sequence, and a piece it gives back.
+
+    One piece may move, one or two may change places with one. The taker grows and still fits. Of all
+    exchanges, the one that adds most to the sum of squared fills is taken.
     """
-    best, found = 0, None
-    takes = [[a] for a in sparse] + [[a, b] for k, a in enumerate(sparse) for b in sparse[k + 1 :]]
-    for take in takes:
-        weight = sum(size[i] for i in take)
-        for back in [None, *other] if len(take) == 1 else other:
-            gain = weight - (size[back] if back is not None else 0)
-            if best < gain <= room:
-                best, found = gain, (take, back)
-    return found
+    own = size[sparse]
+    sizes, times = np.unique(own, return_counts=True)
+    i, j = np.triu_indices(len(sizes))
+    both = (i != j) | (times[i] > 1)
+    one, any_ = (_largest_up_to(w, capacity) for w in (sizes, np.concatenate([sizes, (sizes[i] + sizes[j])[both]])))
+    takers = np.flatnonzero(fuller)
+    back = np.flatnonzero(fuller[home])
+    moved = one[capacity - fill[takers]]
+    swapped = any_[np.minimum(capacity, capacity - fill[home[back]] + size[back])] - size[back]
+    gain, other = np.concatenate([moved, swapped]), np.concatenate([takers, home[back]])
+    worth = np.where(gain > 0, gain * (fill[other] - own.sum() + gain), 0)
+    best = int(worth.argmax()) if len(worth) else 0
+    if not len(worth) or worth[best] <= 0:
+        return None
+    given = int(back[best - len(takers)]) if best >= len(takers) else None
+    weight = int(gain[best]) + (int(size[given]) if given is not None else 0)
+    held = own.tolist()
+    if weight in held:
+        return [sparse[held.index(weight)]], int(other[best]), given
+    first = next(k for k, a in enumerate(held) if weight - a in held[k + 1 :])
+    return [sparse[first], sparse[held.index(weight - held[first], first + 1)]], int(other[best]), given
 
 
 def local_search(bins: list[list[int]], lengths: np.ndarray, capacity: int) -> list[list[int]]:
     """Empty sparse sequences by moves and exchanges with fuller ones.
 
     Ends when the total length allows no fewer sequences, or when no exchange
-    empties the sparsest ones any further.
+    between any two is left. Sequences of the same lengths are tried once for all, and
+    later only with those that have changed since.
     """
-    size = lengths.tolist()
-    least = -(-sum(size) // capacity)
-    fill = [sum(size[i] for i in b) for b in bins]
-    live = len(bins)
-    settled: set[int] = set()
-    while live > least and len(settled) < GIVEN_UP:
-        open_bins = sorted((k for k in range(len(bins)) if 0 < fill[k] < capacity), key=fill.__getitem__)
-        sparse = next((k for k in open_bins if k not in settled), None)
-        if sparse is None:
-            break
-        moved = False
-        for other in reversed(open_bins):
-            if other == sparse or fill[other] < fill[sparse] or not bins[sparse]:
-                continue
-            if swap := _exchange(bins[sparse], bins[other], capacity - fill[other], size):
-                take, back = swap
-                gain = sum(size[i] for i in take) - (size[back] if back is not None else 0)
-                bins[sparse] = [i for i in bins[sparse] if i not in take] + ([back] if back is not None else [])
+    size = lengths.astype(np.int64)
+    home = np.empty(len(size), np.int64)
+    for k, members in enumerate(bins):
+        home[members] = k
+    fill = np.bincount(home, size, len(bins)).astype(np.int64)
+    least, live = -(-int(size.sum()) // capacity), len(bins)
+    changed, now = np.ones(len(bins), np.int64), 1
+    tried: dict[tuple[int, ...], tuple[int, int]] = {}  # when, and with which sequence
+    going_on = True
+    while going_on and live > least:
+        going_on = False
+        for sparse in np.argsort(fill, kind="stable").tolist():
+            while bins[sparse] and fill[sparse] < capacity and live > least:
+                lengths_here = tuple(sorted(size[bins[sparse]].tolist()))
+                when, tester = tried.get(lengths_here, (0, sparse))
+                fuller = changed > when
+                fuller[tester] = True  # it has not been tried with itself
+                fuller &= (fill >= fill[sparse]) & (fill < capacity)
+                fuller[sparse] = False
+                found = _exchange(bins[sparse], size, home, fill, fuller, capacity)
+                if not found:
+                    tried[lengths_here] = now, sparse
+                    break
+                take, other, back = found
+                bins[sparse] = [i for i in bins[sparse] if i not in take]
                 bins[other] = [i for i in bins[other] if i != back] + take
-                fill[sparse] -= gain
-                fill[other] += gain
-                moved = True
-        if not bins[sparse]:
-            live -= 1
-        elif not moved:
-            settled.add(sparse)
+                home[take] = other
+                if back is not None:
+                    bins[sparse].append(back)
+                    home[back] = sparse
+                for k in (sparse, other):
+                    fill[k] = size[bins[k]].sum()
+                now += 1
+                changed[[sparse, other]] = now
+                going_on = True
+                live -= not bins[sparse]
     return [b for b in bins if b]
 
 

@@ -7,13 +7,14 @@ run their regular expressions.
 
 from __future__ import annotations
 
+import functools
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ALLOW, BLOCK = "allow", "block"
@@ -62,6 +63,21 @@ def standard_rules() -> list[Rule]:
     return [site_rule(*r) for r in SITE_RULES.items()] + [spam_rule(p) for p in SPAM_PATTERNS]
 
 
+def read_rules(spark: SparkSession, path: str) -> list[Rule]:
+    """Rules from a Parquet table (name, verdict): ``host/path`` is a site rule, a name without a slash a pattern.
+
+    Rows without a name are left out; a missing verdict blocks.
+    """
+    rows = spark.read.parquet(path).select("name", "verdict").filter("name IS NOT NULL").distinct().orderBy("name", "verdict")
+    return [(site_rule if "/" in r.name else spam_rule)(r.name, r.verdict or BLOCK) for r in rows.collect()]
+
+
+@functools.cache
+def compiled(pattern: str) -> re.Pattern:
+    """A rule's expression, compiled once per worker however many rules there are."""
+    return re.compile(pattern, re.DOTALL)
+
+
 def split_url(url: str | None) -> tuple[str, str]:
     """Host, with A to Z in lower case, and path; both empty without ``://``."""
     _, found, rest = (url or "").partition("://")
@@ -75,6 +91,8 @@ def rule_index(rules: Iterable[Rule], counts: dict[str, int]) -> dict[str, list[
     """Rules by their rarest word."""
     index = defaultdict(list)
     for rule in rules:
+        if not rule.words:
+            raise ValueError(f"rule {rule.name!r} has no word to look it up by")
         index[min(rule.words, key=lambda w: (counts.get(w, 0), w))].append(rule)
     return dict(index)
 
@@ -86,7 +104,7 @@ def judge(host: str, path: str, index: dict[str, list[Rule]]) -> tuple[str | Non
     fits = []
     for word in set(_WORD.findall(lower)):
         for rule in index.get(word, ()):
-            if re.match(rule.pattern, address if rule.is_site else lower, re.DOTALL):
+            if compiled(rule.pattern).match(address if rule.is_site else lower):
                 fits.append(rule)
     site = max((r for r in fits if r.is_site), key=lambda r: (len(r.name), r.name), default=None)
     spam = min((r for r in fits if not r.is_site), key=lambda r: r.name, default=None)
@@ -100,7 +118,7 @@ def filter_urls(pages: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
     ``rule`` is the longest site rule that fits, which decides. Without one, a
     fitting spam pattern blocks and anything else is allowed. A missing url,
     or one without ``://``, has empty host and path and is allowed. Repeated
-    rows are judged each; other columns are not read.
+    rows are judged each; other columns are not read. No pages give no rows.
     """
     rules = standard_rules() if rules is None else rules
     words = F.explode(F.array_distinct(F.split(F.lower("url"), "[^a-z0-9]+"))).alias("word")

@@ -2,10 +2,10 @@
 
 Vectors get one more component that makes them all equally long; then the
 largest inner product is the smallest distance. Each vector is filed under its
-nearest pivot, in rings by its distance from it. A query first searches the
-rings of its own pivot. What it finds bounds the distance that can still
-matter, and the triangle inequality tells at which ring of every other pivot
-it may stop.
+nearest pivot, in rings by its distance from it. A query first searches its own
+pivot's rings at its own distance. What it finds bounds the distance that can
+still matter, and the triangle inequality tells at which ring of every pivot,
+inwards and outwards, it may stop.
 
 Rings are held in blocks of bounded size and queries in batches, so that one
 row of work is one matrix product.
@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 
 from employer_metrics.llm.tables import stored
 
-#: Vectors in a block, queries in a batch, vectors for each pivot, and pivots at most.
+#: Vectors in a block, and queries in a batch.
 BLOCK_VECTORS = 2_048
 BATCH_QUERIES = 512
-PIVOT_VECTORS = 8_192
-MOST_PIVOTS = 256
+#: Pivots for each unit of the square root of the table's length: 5 for 2,000 vectors, 1,250 for 100 million.
+PIVOT_SHARE = 0.125
 
 _PACKED = "pivot int, part bigint, near double, far double, ids binary, vectors binary, floors binary"
 _HITS = "query_id bigint, vec_id bigint, score bigint"
@@ -90,20 +90,27 @@ def _best(scores: np.ndarray, floors: np.ndarray, queries: np.ndarray, ids: np.n
     return queries[row], ids[column], scores[row, column]
 
 
+def most_scores(away: np.ndarray, squares: np.ndarray, longest: float, near: np.ndarray, far: np.ndarray) -> np.ndarray:
+    """The largest inner product that each query can have in each ring, from its distance to the ring's pivot."""
+    least = np.maximum(0, np.maximum(away - far, near - away))
+    return (squares[:, None] + longest - least**2) / 2 * (1 + 1e-9) + 1e-3
+
+
 def nearest(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64) -> DataFrame:
     """The ``k`` largest integer inner products of each query with all other vectors.
 
     Returns query_id, rank (from 1), vec_id and score; equal scores go to the
     smaller vec_id. Vectors that are missing or have missing or non-finite
     components take no part; shorter ones count as filled up with zeros. With
-    fewer than ``k`` others, all are returned. Rows with the query's own id are
-    left out, and an id that repeats is a candidate each time.
+    fewer than ``k`` others, all are returned; no vectors give no rows. Rows
+    with the query's own id are left out, and an id that repeats is a candidate
+    each time. A repeated row asks once. Other columns are ignored.
     """
     points = stored(quantised(vectors, scale).withColumn("is_query", F.coalesce(is_query, F.lit(False))), "vectors")
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
     n, width, longest = points.agg(F.count("*"), F.max(F.size("vector")), F.max(square)).first()
     width, longest = width or 1, longest or 0.0
-    pivots_wanted = min(MOST_PIVOTS, max(1, n // PIVOT_VECTORS))
+    pivots_wanted = max(1, round(PIVOT_SHARE * n**0.5))
     chosen = points.select("vec_id", "vector").orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots_wanted).collect()
     pivots = np.zeros((max(1, len(chosen)), width))
     for row, pivot in enumerate(chosen):
@@ -131,7 +138,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64)
     filed_schema = "pivot int, distance double, vec_id bigint, vector array<double>, floor double"
     no_floor = F.lit(float("-inf")).alias("floor")
     index = _packed(points.select("vec_id", "vector", no_floor).mapInArrow(filed(False), filed_schema), width, BLOCK_VECTORS)
-    queries = points.filter("is_query").select("vec_id", "vector")
+    queries = points.filter("is_query").select("vec_id", "vector").distinct()
 
     def batched(with_floors: DataFrame) -> DataFrame:
         rows = with_floors.select("vec_id", "vector", "floor").mapInArrow(filed(True), filed_schema)
@@ -159,10 +166,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64)
     ranked = lambda hits: hits.withColumn("rank", F.row_number().over(best_first)).filter(F.col("rank") <= k)
 
     first = batched(queries.withColumn("floor", no_floor))
-    at_home = first.select("pivot", "part").join(
-        index.select("pivot", F.col("pivot").alias("block_pivot"), F.col("part").alias("block_part")), "pivot"
-    )
-    near_hits = stored(ranked(search(first, at_home)).drop("rank"), "near-hits")
+    blocks = index.select("pivot", F.col("pivot").alias("block_pivot"), F.col("part").alias("block_part"), F.col("near").alias("from"), F.col("far").alias("to"))
+    at_home = first.select("pivot", "part", "near", "far").join(blocks, "pivot").filter("from <= far AND to >= near")
+    near_hits = stored(ranked(search(first, at_home.select("pivot", "part", "block_pivot", "block_part"))).drop("rank"), "near-hits")
 
     floors = near_hits.groupBy("query_id").agg(F.count("*").alias("found"), F.min("score").cast("double").alias("floor"))
     floors = floors.filter(F.col("found") == k).select(F.col("query_id").alias("vec_id"), "floor")
@@ -178,11 +184,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64)
             for row in range(batch.num_rows):
                 x = np.frombuffer(batch.column(3)[row].as_buffer()).reshape(-1, width)
                 floor = np.frombuffer(batch.column(2)[row].as_buffer())
-                away = distances(x, True)[:, home]
-                least = np.maximum(0, np.maximum(away - far, near - away))
-                most_score = ((x**2).sum(1)[:, None] + longest - least**2) / 2
-                open_rings = (most_score * (1 + 1e-9) + 1e-3 >= floor[:, None]).any(0) & (home != batch.column(0)[row].as_py())
-                rows += [(batch.column(0)[row].as_py(), batch.column(1)[row].as_py(), int(home[b]), int(part[b])) for b in np.flatnonzero(open_rings)]
+                most = most_scores(distances(x, True)[:, home], (x**2).sum(1), longest, near, far)
+                is_open = (most >= floor[:, None]).any(0)
+                rows += [(batch.column(0)[row].as_py(), batch.column(1)[row].as_py(), int(home[b]), int(part[b])) for b in np.flatnonzero(is_open)]
             columns = list(zip(*rows)) or [()] * 4
             kinds = pa.int32(), pa.int64(), pa.int32(), pa.int64()
             yield pa.RecordBatch.from_arrays(
@@ -192,5 +196,4 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64)
     pairs = second.select("pivot", "part", "floors", "vectors").mapInArrow(
         reachable, "pivot int, part bigint, block_pivot int, block_part bigint"
     )
-    hits = near_hits.unionAll(search(second, pairs))
-    return ranked(hits).select("query_id", "rank", "vec_id", "score")
+    return ranked(search(second, pairs)).select("query_id", "rank", "vec_id", "score")

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import os
+import time
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from employer_metrics.llm import jobs, language, license_scan, url_rules
+from employer_metrics.llm import jobs, language, license_scan, url_rules, vector_search
 from employer_metrics.llm.source_mix import mix_sources
 from employer_metrics.llm.vector_search import nearest
+from employer_metrics.workspace import run_folder
 
 
 @pytest.fixture(scope="module")
@@ -92,7 +94,7 @@ def test_notices_wrapped_over_lines(spark):
 
 
 def test_prefix_filter_finds_what_full_comparison_finds():
-    held = license_scan.templates(license_scan.NOTICES, {b"the": 9, b"license": 3})
+    held = license_scan.templates(license_scan.NOTICES.items(), {b"the": 9, b"license": 3})
     index = license_scan.prefix_index(held)
     rng = np.random.default_rng(7)
     for template in held:
@@ -102,6 +104,75 @@ def test_prefix_filter_finds_what_full_comparison_finds():
             assert license_scan.contained(sentence, index).keys() == full
 
 
+def test_the_best_of_a_notices_places_counts(spark):
+    bsd = license_scan.NOTICES["bsd-notice"]
+    altered = bsd.replace("binary", "compiled")
+    rows = [(1, f"{bsd}. {altered}."), (2, f"{altered}. {bsd}."), (3, altered)]
+    got = {r.doc_id: r.score for r in license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert got[1] == got[2] == 1 and 0.9 < got[3] < 1
+
+
+def test_many_notices_from_a_table_match_trying_all(spark):
+    rng = np.random.default_rng(9)
+    words = [f"w{k}" for k in range(300)]
+    notices = [(f"n{k % 700}", " ".join(rng.choice(words, rng.integers(3, 15)))) for k in range(1_500)]
+    folder = run_folder(spark, "notices-test")
+    spark.createDataFrame([*notices, (None, "x"), ("x", None)], "label string, text string").write.parquet(folder)
+    read = license_scan.read_notices(spark, folder)
+    assert sorted(read) == sorted(set(notices))
+    texts = [". ".join([*rng.choice([text for _, text in notices], 2), " ".join(rng.choice(words, 60))]) for _ in range(60)]
+    got = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), notices=read).collect()
+    for r in got:
+        sentences = [set(s.split()) for s in texts[r.doc_id].split(". ")]
+        shares = {}
+        for label, text in notices:
+            held = set(text.split())
+            share = max(len(held & s) / len(held) for s in sentences)
+            if share >= license_scan.CONTAINMENT - 1e-9:
+                shares[label] = max(share, shares.get(label, 0))
+        assert r.labels == ",".join(sorted(shares)) and r.score == pytest.approx(max(shares.values()))
+
+
+def test_many_url_rules_from_a_table_match_trying_all(spark):
+    rng = np.random.default_rng(10)
+    words = [f"w{k}" for k in range(40)]
+    pick = lambda: str(rng.choice(words))
+    names = {f"{pick()}.com/{rng.choice(['', pick(), pick() + '/'])}" for _ in range(900)} | {f"{pick()}-{rng.choice([pick(), '*'])}" for _ in range(1_200)}
+    folder = run_folder(spark, "rules-test")
+    table = [(name, str(rng.choice(["allow", "block"])) if "/" in name else None) for name in sorted(names)]
+    spark.createDataFrame([*table, (None, "block")], "name string, verdict string").write.parquet(folder)
+    rules = url_rules.read_rules(spark, folder)
+    assert len(rules) == len(names) >= 1_000
+    urls = [f"http://{rng.choice(['', pick() + '.'])}{pick()}.com/{pick()}/{pick()}-{pick()}" for _ in range(300)]
+    for r in url_rules.filter_urls(spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string"), rules).collect():
+        fits = [rule for rule in rules if url_rules.re.match(rule.pattern, r.host + r.path)]
+        site = max((x for x in fits if x.is_site), key=lambda x: (len(x.name), x.name), default=None)
+        spam = min((x.name for x in fits if not x.is_site), default=None)
+        assert (r.rule, r.pattern) == (site and site.name, spam)
+        assert r.verdict == (site.verdict if site else "block" if spam else "allow")
+
+
+def test_samples_reach_to_the_end_of_long_texts(spark):
+    text = "a" * 5_000 + "b" * 5_000 + "c" * 5_000
+    learned = language.learn_languages(spark.createDataFrame([(1, text, "xx")], "doc_id bigint, text string, lang string"))
+    assert {97, 98, 99} <= set(learned["xx"]) and len(learned["xx"]) <= language.SAMPLE_CHARACTERS + 3
+
+
+def test_many_languages_take_their_share_of_time():
+    rng = np.random.default_rng(11)
+    contents = tuple(rng.integers(97, 123, 20_000, dtype=np.uint8).tobytes() for _ in range(200))
+
+    def seconds(n):
+        with_each = language.compressors(contents[:n])
+        began = time.process_time()
+        for _ in range(50):
+            language.compressed_sizes(b"a short text of a few words", language.compressors(contents[:n]))
+        assert language.compressors(contents[:n]) is with_each
+        return (time.process_time() - began) / n
+
+    assert seconds(200) < 3 * seconds(60) + 1e-4
+
+
 def mix_rows(spark, sizes):
     """``sizes``: documents of 10 tokens by (domain, lang, source)."""
     rows = [(k * 100_000 + i, 10, *leaf) for k, (leaf, n) in enumerate(sizes.items()) for i in range(n)]
@@ -146,6 +217,38 @@ def test_vector_search_matches_comparing_all(spark):
     assert nearest(table.limit(0), F.lit(True)).collect() == []
 
 
+def test_search_with_many_pivots_skips_rings(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "BLOCK_VECTORS", 16)
+    monkeypatch.setattr(vector_search, "BATCH_QUERIES", 4)
+    monkeypatch.setattr(vector_search, "PIVOT_SHARE", 1.0)
+    rng = np.random.default_rng(12)
+    angles = rng.uniform(0, 2 * np.pi, 1_200)
+    vectors = [(k, [float(np.cos(a)), float(np.sin(a))]) for k, a in enumerate(angles)]
+    table = spark.createDataFrame(vectors + vectors[:40], "vec_id bigint, embedding array<double>")
+    found = nearest(table, F.col("vec_id") % 20 == 0, k=5, scale=1_000)
+    whole = np.floor(1_000 * np.array([v for _, v in vectors + vectors[:40]])).astype(int)
+    ids = np.array([k for k, _ in vectors + vectors[:40]])
+    expected = []
+    for query in range(0, 1_200, 20):
+        scores = sorted((-int(s), int(i)) for s, i in zip(whole @ whole[query], ids) if i != query)[:5]
+        expected += [(query, rank + 1, i, -s) for rank, (s, i) in enumerate(scores)]
+    assert sorted(map(tuple, found.collect())) == expected
+
+
+def test_bounds_close_most_rings_and_none_with_a_match():
+    rng = np.random.default_rng(13)
+    x = np.exp(1j * rng.uniform(0, 2 * np.pi, 2_000)).view(float).reshape(-1, 2)
+    away = np.linalg.norm(x[:, None] - x[:20], axis=2)  # from 20 pivots
+    home = away.argmin(1)
+    near, far = (np.array([f(away[home == p, p]) for p in range(20)]) for f in (np.min, np.max))
+    scores = x[:100] @ x.T
+    floors = np.sort(scores, axis=1)[:, -5]
+    is_open = vector_search.most_scores(away[:100], np.ones(100), 1.0, near, far) - 1e-3 >= floors[:, None] - 1e-9
+    query, match = np.nonzero(scores >= floors[:, None])
+    assert is_open[query, home[match]].all() and is_open.mean() < 0.3
+
+
+
 def test_phrase_places_match_a_word_by_word_search():
     words = b"mit license mit license cc by cc by by the mit license of cc by mit".split()
     phrases = [b"mit license", b"cc by", b"by"]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 import zlib
 
 import numpy as np
@@ -45,6 +46,43 @@ def test_search_empties_a_sequence_that_best_fit_leaves():
     assert len(packing.local_search(apart, lengths, 10)) == 2
 
 
+def test_search_goes_on_beyond_sequences_that_cannot_be_emptied():
+    lengths = np.array([2799] * 20 + [1400] * 600 + [1300] * 1200)
+    began = time.process_time()
+    bins = packing.local_search(packing.best_fit(lengths, 4096), lengths, 4096)
+    assert len(bins) <= 620 and sorted(i for b in bins for i in b) == list(range(len(lengths)))
+    assert time.process_time() - began < 20
+
+
+def fewest(lengths, capacity):
+    """The fewest sequences, by trying all ways."""
+    best = len(lengths)
+
+    def place(k, rooms):
+        nonlocal best
+        if len(rooms) >= best:
+            return
+        if k == len(lengths):
+            best = len(rooms)
+            return
+        for i in {room: i for i, room in enumerate(rooms) if room >= lengths[k]}.values():
+            place(k + 1, [room - lengths[k] * (i == j) for j, room in enumerate(rooms)])
+        place(k + 1, [*rooms, capacity - lengths[k]])
+
+    place(0, [])
+    return best
+
+
+def test_packing_is_close_to_trying_all_ways():
+    rng = random.Random(7)
+    needed = possible = 0
+    for _ in range(60):
+        lengths = np.array(sorted((rng.randrange(15, 70) for _ in range(9)), reverse=True))
+        needed += len(packing.local_search(packing.best_fit(lengths, 100), lengths, 100))
+        possible += fewest(lengths.tolist(), 100)
+    assert possible <= needed <= 1.02 * possible
+
+
 def test_packed_pieces_hold_the_documents(spark):
     texts = {1: "one two, three.", 2: "word " * 130, 3: "", 4: None, 5: "b " * 49}
     rows = packing.pack_documents(spark.createDataFrame(list(texts.items()), "doc_id bigint, text string"), DEFINITION, 50).collect()
