@@ -66,5 +66,17 @@ def test_pipeline_stages_keep_the_columns(spark, odd):
         docs = stage(spark, docs, "")
         assert docs.columns == odd.columns
     left = sorted(r.doc_id for r in docs.collect())
-    assert set(left) <= {5, 6, 7, 8} and left
-    assert corpus_pipeline.STAGES[-1][1](spark, odd.limit(0), "").collect() == []
+    assert left and left == sorted({5, 6, 7, 8}.intersection(left))  # each once
+    empty = odd.limit(0)
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, empty, "").collect() == []
+
+
+def test_one_row_of_each_text_stays(spark, odd):
+    nameless = odd.filter("doc_id = 7").withColumn("doc_id", F.lit(None).cast("long")).withColumn("text", F.lit("No id."))
+    two_texts = odd.filter("doc_id = 8").withColumn("text", F.lit("A short text."))
+    docs = odd.unionAll(nameless).unionAll(nameless).unionAll(two_texts)
+    got = corpus_pipeline.one_of_each_text(spark, docs, "").collect()
+    # Of "A short text.", the row with the largest id stays; the other text of that id isn't touched.
+    expected = [(2, ""), (3, "?! ..."), (5, LONG), (7, "Ein kurzer Text für alle."), (8, "A short text."), (8, "x"), (None, "No id.")]
+    assert sorted(((r.doc_id, r.text or "") for r in got), key=str) == sorted(expected, key=str)
