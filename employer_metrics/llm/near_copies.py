@@ -200,14 +200,15 @@ def _rarest(rows: DataFrame) -> DataFrame:
 def _left_open(placed: DataFrame, codes: DataFrame) -> DataFrame:
     """Pairs of documents of a group that may be near copies, though neither is known to be linked to the other.
 
-    ``placed`` has rows (key, id, n, size, component, probe) of the groups in which some
-    documents aren't linked to the typical one; those have ``probe``. In small groups they meet all
-    others. In large ones they meet those with a rare shingle in common:
-    with all shingles ordered from the rarest, near copies must share one
-    among their first fifth, early enough in both for the rest to suffice.
+    ``placed`` has rows (key, hub, id, n, size, component, probe) of the groups in
+    which some documents aren't linked to the typical one, the hub; those have
+    ``probe``. In small groups they meet all others. In large ones, taken together by hub,
+    they meet those with a rare shingle in common: with all shingles ordered
+    from the rarest, near copies must share one among their first fifth, early
+    enough in both for the rest to suffice.
     """
     small = placed.filter(F.col("size") <= SMALL_GROUP)
-    large = placed.filter(F.col("size") > SMALL_GROUP)
+    large = placed.filter(F.col("size") > SMALL_GROUP).select(F.col("hub").alias("key"), "id", "n", "component", "probe").distinct()
     lists = large.select("id").distinct().join(codes, "id").select("id", "codes").mapInArrow(_listed, "id bigint, shingles array<bigint>")
     rows = stored(lists.select("id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")), "open-shingles")
     rare = _rarest(rows).select("id", "shingle", "rank")
@@ -263,7 +264,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     found = components(links)
     placed = groups.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
     hub_of = found.select(F.col("id").alias("hub"), F.col("component").alias("hub_component"))
-    hub_components = hubs.join(hub_of, "hub", "left").select("key", F.coalesce("hub_component", "hub").alias("hub_component"))
+    hub_components = hubs.join(hub_of, "hub", "left").select("key", "hub", F.coalesce("hub_component", "hub").alias("hub_component"))
     placed = stored(placed.join(hub_components, "key").withColumn("probe", F.expr("component <> hub_component")), "placed")
     unsettled = placed.groupBy("key").agg(F.max("probe").alias("any"), F.max("size").alias("size")).filter("any AND size > 2").select("key")
     more = _links(_left_open(placed.join(unsettled, "key"), codes), codes)
