@@ -211,8 +211,10 @@ def _left_open(placed: DataFrame, codes: DataFrame) -> DataFrame:
     large = placed.filter(F.col("size") > SMALL_GROUP).select(F.col("hub").alias("key"), "id", "n", "component", "probe").distinct()
     lists = large.select("id").distinct().join(codes, "id").select("id", "codes").mapInArrow(_listed, "id bigint, shingles array<bigint>")
     rows = stored(lists.select("id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")), "open-shingles")
-    rare = _rarest(rows).select("id", "shingle", "rank")
-    first = stored(large.join(rare, "id"), "rare-shingles")
+    rare = stored(_rarest(rows).select("id", "shingle", "rank"), "rare-shingles")
+    # Only shingles of documents that aren't linked to their hub can lead to new pairs.
+    sought = rare.join(large.filter("probe").select("id").distinct(), "id", "left_semi").select("shingle").distinct()
+    first = large.join(rare.join(sought, "shingle", "left_semi"), "id")
 
     different = F.expr("x.component <> y.component AND (NOT y.probe OR x.id < y.id)")
     different &= F.least("x.n", "y.n") >= F.greatest("x.n", "y.n") * SIMILARITY
