@@ -16,7 +16,7 @@ high potential              ``high-potential-analysis`` (even if empty)
 
 The records are read once: a text export is parsed once into a Parquet
 table in the shared work area, and a typed table is conformed once and
-persisted, so no stage parses or conforms the input again. Small results are written as one part
+written there too, so no stage parses or conforms the input again. Small results are written as one part
 file; the two row-level results are written by all tasks in parallel.
 Every write is attempted; if any failed, the report raises afterwards.
 Side results that stages report (counts, a five-row preview, benchmarks)
