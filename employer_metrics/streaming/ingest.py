@@ -69,7 +69,9 @@ def _batch_writer(table_path: str, order: Callable[[DataFrame], Column] = _line_
         if stored is None or stored[0] == batch_id:
             ordered = batch.select("value", order(batch).alias("line_order"))
             first = ordered.agg(F.min_by("value", "line_order").alias("value")).collect()[0]["value"]
-            if first is None:
+            if first is None:  # no lines yet: an empty part, so that the table exists
+                no_lines = parse_company_rows(drop_malformed_rows(batch.limit(0)))
+                no_lines.select(*RECORD_COLUMNS).write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
                 return
             spark.createDataFrame([(batch_id, first)], "batch_id bigint, value string").write.mode(
                 "overwrite"

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from employer_metrics.operators.aggregates import sector_counts
-from employer_metrics.schema import conform
+from employer_metrics.schema import RECORD_COLUMNS, conform
 from employer_metrics.sources.text_export import companies_from_lines, load_companies
 from employer_metrics.streaming import (
     ingest_export_lines,
@@ -54,6 +54,17 @@ def test_ingest_matches_batch_load_across_restarts(spark, tmp_path):
     assert _rows(resumed) == _rows(expected.drop("line_no"))
 
 
+def test_ingest_of_an_empty_table_gives_no_rows_and_goes_on(spark, tmp_path):
+    source, table, checkpoint = str(tmp_path / "src"), str(tmp_path / "table"), str(tmp_path / "ck")
+    _lines_part(source, 0, [])
+    empty = ingest_export_lines(spark, source, table, checkpoint)
+    assert empty.columns == RECORD_COLUMNS and _rows(empty) == []
+    numbered = list(enumerate(EXPORT_LINES, start=1))
+    _lines_part(source, 1, numbered)
+    expected = companies_from_lines(spark.createDataFrame(numbered, "line_no bigint, value string"))
+    assert _rows(ingest_export_lines(spark, source, table, checkpoint)) == _rows(expected.drop("line_no"))
+
+
 def test_a_small_batch_writes_one_file(spark, tmp_path):
     source, table, checkpoint = str(tmp_path / "src"), str(tmp_path / "table"), str(tmp_path / "ck")
     _lines_part(source, 0, list(enumerate(EXPORT_LINES * 40, start=1)))
