@@ -90,10 +90,10 @@ def _best(scores: np.ndarray, floors: np.ndarray, queries: np.ndarray, ids: np.n
     return queries[row], ids[column], scores[row, column]
 
 
-def most_scores(away: np.ndarray, squares: np.ndarray, longest: float, near: np.ndarray, far: np.ndarray) -> np.ndarray:
-    """The largest inner product that each query can have in each ring, from its distance to the ring's pivot."""
-    least = np.maximum(0, np.maximum(away - far, near - away))
-    return (squares[:, None] + longest - least**2) / 2 * (1 + 1e-9) + 1e-3
+def reach(squares: np.ndarray, longest: float, floors: np.ndarray) -> np.ndarray:
+    """The distance from each query within which all vectors lie whose inner product reaches its floor."""
+    whole = squares + longest
+    return np.sqrt(np.maximum(0, whole - 2 * floors)) + 1e-6 * np.sqrt(whole)  # the last term covers rounding
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64) -> DataFrame:
@@ -173,27 +173,27 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64)
     floors = near_hits.groupBy("query_id").agg(F.count("*").alias("found"), F.min("score").cast("double").alias("floor"))
     floors = floors.filter(F.col("found") == k).select(F.col("query_id").alias("vec_id"), "floor")
     second = batched(queries.join(floors, "vec_id", "left").withColumn("floor", F.coalesce("floor", F.lit(float("-inf")))))
-    # The index of rings: a few numbers for every 2,048 vectors.
-    rings = sorted((r.pivot, r.near, r.far, r.part) for r in index.select("pivot", "near", "far", "part").collect())
 
-    def reachable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        home, near, far, part = np.array(rings, float).reshape(-1, 4).T
-        home = home.astype(int)
+    def annuli(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each batch of queries and each pivot, the distances from the pivot that can still matter."""
         for batch in batches:
-            rows = []
-            for row in range(batch.num_rows):
-                x = np.frombuffer(batch.column(3)[row].as_buffer()).reshape(-1, width)
-                floor = np.frombuffer(batch.column(2)[row].as_buffer())
-                most = most_scores(distances(x, True)[:, home], (x**2).sum(1), longest, near, far)
-                is_open = (most >= floor[:, None]).any(0)
-                rows += [(batch.column(0)[row].as_py(), batch.column(1)[row].as_py(), int(home[b]), int(part[b])) for b in np.flatnonzero(is_open)]
-            columns = list(zip(*rows)) or [()] * 4
-            kinds = pa.int32(), pa.int64(), pa.int32(), pa.int64()
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, kind) for c, kind in zip(columns, kinds)], names=["pivot", "part", "block_pivot", "block_part"]
-            )
-
-    pairs = second.select("pivot", "part", "floors", "vectors").mapInArrow(
-        reachable, "pivot int, part bigint, block_pivot int, block_part bigint"
+            for pivot, part, floors, asking in zip(*batch.columns):
+                x = np.frombuffer(asking.as_buffer()).reshape(-1, width)
+                away = distances(x, True)
+                within = reach((x**2).sum(1), longest, np.frombuffer(floors.as_buffer()))[:, None]
+                n = len(pivots)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(np.full(n, pivot.as_py(), np.int32)), pa.array(np.full(n, part.as_py())), pa.array(np.arange(n, dtype=np.int32)),
+                        pa.array((away - within).min(0)), pa.array((away + within).max(0)),
+                    ],
+                    names=["pivot", "part", "block_pivot", "least", "most"],
+                )
+
+    sought = second.select("pivot", "part", "floors", "vectors").mapInArrow(
+        annuli, "pivot int, part bigint, block_pivot int, least double, most double"
     )
+    rings = index.select(F.col("pivot").alias("block_pivot"), F.col("part").alias("block_part"), "near", "far")
+    pairs = sought.join(rings, "block_pivot").filter("near <= most AND far >= least")
+    pairs = pairs.select("pivot", "part", "block_pivot", "block_part")
     return ranked(search(second, pairs)).select("query_id", "rank", "vec_id", "score")

@@ -243,7 +243,8 @@ def test_bounds_close_most_rings_and_none_with_a_match():
     near, far = (np.array([f(away[home == p, p]) for p in range(20)]) for f in (np.min, np.max))
     scores = x[:100] @ x.T
     floors = np.sort(scores, axis=1)[:, -5]
-    is_open = vector_search.most_scores(away[:100], np.ones(100), 1.0, near, far) - 1e-3 >= floors[:, None] - 1e-9
+    within = vector_search.reach(np.ones(100), 1.0, floors)[:, None]
+    is_open = (away[:100] - within <= far) & (away[:100] + within >= near)
     query, match = np.nonzero(scores >= floors[:, None])
     assert is_open[query, home[match]].all() and is_open.mean() < 0.3
 
