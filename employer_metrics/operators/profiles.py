@@ -10,6 +10,8 @@ Operators expect conformed records (see :func:`employer_metrics.schema.conform`)
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,9 @@ from employer_metrics.functions.labels import broad_sector
 
 MICROS_PER_DAY = 86_400_000_000
 
+# A longer time without a listing ends a burst of scraping.
+SESSION_GAP = datetime.timedelta(days=7)
+
 PROFILE_COLUMNS = ["record_id", "scraped_at", "company_name", "broad_sector", "rating", "avg_salary", "total_reviews"]
 
 
@@ -103,3 +108,33 @@ def sector_rating_trend(df: DataFrame) -> DataFrame:
     )
     previous = F.lag("avg_rating").over(Window.partitionBy("broad_sector").orderBy("quarter"))
     return quarters.withColumn("change", F.col("avg_rating") - previous)
+
+
+def scrape_sessions(df: DataFrame, gap: datetime.timedelta = SESSION_GAP) -> DataFrame:
+    """The bursts in which each employer was scraped: ``(company_id, first_scraped, last_scraped, listings)``.
+
+    Listings of an employer that lie at most ``gap`` apart, directly or through
+    others between them, are one burst. Copies count once, and the order of
+    arrival doesn't matter. Listings are first counted by stretches of time as
+    long as ``gap``, none of which a burst can end within and begin anew, so a
+    very large employer has only a few rows left to be sorted.
+    """
+    micros = gap // datetime.timedelta(microseconds=1)
+    if micros <= 0:
+        raise ValueError("gap must be positive")
+    time = F.unix_micros("scraped_at")
+    stretches = (
+        df.select("record_id", "company_id", "scraped_at")
+        .dropDuplicates(["record_id"])
+        .groupBy("company_id", (time - F.pmod(time, F.lit(micros))).alias("stretch"))
+        .agg(F.min("scraped_at").alias("first"), F.max("scraped_at").alias("last"), F.count(F.lit(1)).alias("n"))
+    )
+    in_order = Window.partitionBy("company_id").orderBy("stretch")
+    begins = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order)) > micros
+    marked = stretches.withColumn("begins", F.coalesce(begins, F.lit(True)).cast("int"))
+    return (
+        marked.withColumn("session", F.sum("begins").over(in_order))
+        .groupBy("company_id", "session")
+        .agg(F.min("first").alias("first_scraped"), F.max("last").alias("last_scraped"), F.sum("n").alias("listings"))
+        .drop("session")
+    )

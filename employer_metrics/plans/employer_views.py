@@ -1,10 +1,10 @@
-"""Jobs that compare, match and forecast employers, and set impossible records aside."""
+"""Jobs that compare, match and follow employers, and set impossible records aside."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from employer_metrics.operators import month_summaries, name_matching, salary_forecast, segments, skyline
+from employer_metrics.operators import month_summaries, name_matching, profiles, salary_forecast, salary_trend, segments, skyline
 from employer_metrics.plans.sql_common import LABELED_RECORDS
 from employer_metrics.sources import record_validation
 from employer_metrics.sources.tables import read_raw_company_records, read_salary_history
@@ -80,6 +80,45 @@ def forecast_salaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return salary_forecast.forecast_salaries(read_salary_history(spark, tables_dir))
 
 
+def robust_salary_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each employer's yearly salary trend, which one bad entry can't move much."""
+    return salary_trend.robust_salary_trend(read_salary_history(spark, tables_dir))
+
+
+ROBUST_SALARY_TREND_SQL = """
+WITH known AS (
+  SELECT company_id, period, max(salary) AS salary FROM salary_history
+  WHERE salary > 0 AND isfinite(salary) GROUP BY company_id, period
+),
+changes AS (
+  SELECT company_id, median((b.salary - a.salary) / (b.period - a.period)) AS yearly_change
+  FROM known a JOIN known b USING (company_id) WHERE a.period < b.period GROUP BY company_id
+),
+lasts AS (SELECT company_id, count(*) AS years, max(period) AS last_period FROM known GROUP BY company_id)
+SELECT company_id, years, last_period, yearly_change,
+  median(salary + coalesce(yearly_change, 0) * (last_period - period)) AS trend_salary
+FROM known JOIN lasts USING (company_id) LEFT JOIN changes USING (company_id)
+GROUP BY company_id, years, last_period, yearly_change"""
+
+
+def scrape_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bursts in which each employer was scraped, more than a week apart."""
+    return profiles.scrape_sessions(read_raw_company_records(spark, tables_dir))
+
+
+SCRAPE_SESSIONS_SQL = """
+WITH listings AS (SELECT DISTINCT record_id, company_id, epoch_us(scraped_at) AS time, scraped_at FROM company_records),
+marked AS (
+  SELECT *, coalesce(time - lag(time) OVER (PARTITION BY company_id ORDER BY time, record_id) > 7 * 86400000000, true) AS begins
+  FROM listings
+),
+numbered AS (
+  SELECT *, count(*) FILTER (WHERE begins) OVER (PARTITION BY company_id ORDER BY time, record_id) AS session FROM marked
+)
+SELECT company_id, min(scraped_at) AS first_scraped, max(scraped_at) AS last_scraped, count(*) AS listings
+FROM numbered GROUP BY company_id, session"""
+
+
 def validate_company_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split the records into accepted and quarantined ones, and list every impossible value."""
     folder = run_folder(spark, "validated-records")

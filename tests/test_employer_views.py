@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from employer_metrics.operators import month_summaries, name_matching, salary_forecast, segments, skyline
+from employer_metrics.operators import month_summaries, name_matching, profiles, salary_forecast, salary_trend, segments, skyline
 from employer_metrics.plans import employer_views
 from employer_metrics.sources import record_validation
 from employer_metrics.sources.tables import read_raw_company_records
@@ -133,6 +133,35 @@ def test_forecasts_beat_the_last_salary(spark, data_root):
     assert (got.backtest_salary - got.last_salary).abs().mean() <= 0.95 * plain and len(got) >= 1000
 
 
+def trends(spark, rows):
+    history = spark.createDataFrame(rows, "company_id bigint, period int, salary double")
+    return {r.company_id: tuple(r)[1:] for r in salary_trend.robust_salary_trend(history).collect()}
+
+
+def test_one_wrong_year_hardly_moves_the_trend(spark):
+    right = [(1, 2014 + k, 100.0 + 10 * k) for k in range(9)]
+    assert trends(spark, right) == {1: (9, 2022, 10.0, 180.0)}
+    for wrong in range(9):
+        rows = [(c, p, 1e9 if k == wrong else s) for k, (c, p, s) in enumerate(right)]
+        assert trends(spark, rows)[1] == pytest.approx((9, 2022, 10, 180))
+
+
+def test_trend_of_few_or_unknown_years(spark):
+    rows = [(1, 2020, 50.0), (1, 2020, 50.0), (2, 2020, 10.0), (2, 2024, 30.0), (2, 2025, math.nan), (3, 2021, 0.0), (3, 2022, None), (4, 2021, math.inf)]
+    assert trends(spark, rows) == {1: (1, 2020, None, 50.0), 2: (2, 2024, 5.0, 30.0)}
+    assert trends(spark, []) == {}
+
+
+def test_sessions_end_after_a_longer_gap_only(spark):
+    start, gap, tick = datetime.datetime(2025, 3, 1), datetime.timedelta(hours=6), datetime.timedelta(microseconds=1)
+    second, third = start + gap, start + 2 * gap + tick
+    rows = [(4, 1, third), (2, 1, second), (1, 1, start), (2, 1, second), (3, 1, start + tick), (5, 2, second), (6, 3, datetime.datetime(1969, 12, 31, 20)), (7, 3, datetime.datetime(1970, 1, 1, 3))]
+    listings = spark.createDataFrame(rows, "record_id bigint, company_id bigint, scraped_at timestamp")
+    got = {tuple(r) for r in profiles.scrape_sessions(listings, gap).collect()}
+    assert got == {(1, start, second, 3), (1, third, third, 1), (2, second, second, 1), (3, rows[6][2], rows[6][2], 1), (3, rows[7][2], rows[7][2], 1)}
+    assert profiles.scrape_sessions(listings.limit(0)).collect() == []
+
+
 def test_every_record_lands_in_one_table(spark, data_root):
     records = read_raw_company_records(spark, f"{data_root}/odd")
     folder = run_folder(spark, "validation-test")
