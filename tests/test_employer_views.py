@@ -8,6 +8,7 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,6 +58,20 @@ def test_skyline_matches_comparing_all_pairs(spark, block_rows):
     assert skyline.skyline(table.limit(0), "team", "id", ["x", "y"]).collect() == []
 
 
+@pytest.mark.parametrize("block_rows", [4096, 10])
+def test_skyline_tasks_compare_few_rows(monkeypatch, block_rows):
+    compared = []
+    beaten = skyline.beaten
+    monkeypatch.setattr(skyline, "beaten", lambda x, others: compared.append(len(x) * len(others)) or beaten(x, others))
+    x = np.random.default_rng(4).random((8000, 3))
+    table = pa.table({"team": ["a"] * len(x), "x": x[:, 0], "y": x[:, 1], "z": x[:, 2], "id": range(len(x))})
+    tasks = skyline._unbeaten_in_task(3, block_rows)(iter(table.to_batches(max_chunksize=2000)))
+    left = {k for batch in tasks for k in batch.column(4).to_pylist()}
+    expected = set(np.flatnonzero(~beaten(x, x)).tolist())
+    assert left == expected if block_rows == 4096 else left > expected
+    assert sum(compared) < 500 * len(x)
+
+
 def test_segments_are_nearest_and_tight(spark, tables_dir):
     rows = employer_views.employer_segments(spark, tables_dir).toPandas()
     x = np.stack([rows.rating, np.log(rows.avg_salary), np.log(rows.total_reviews)], axis=1)
