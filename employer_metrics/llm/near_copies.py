@@ -186,15 +186,21 @@ def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(lists, pa.list_(pa.int64()))], names=["id", "shingles"])
 
 
+def _shared(rows: DataFrame) -> DataFrame:
+    """Those of the rows (id, n, shingle) whose shingle other documents have too, with the ``count`` of documents."""
+    return rows.join(rows.groupBy("shingle").count().filter("count > 1"), "shingle")
+
+
 def _rarest(rows: DataFrame) -> DataFrame:
     """Of the rows (id, n, shingle), each document's rarest fifth and one more, with their rank.
 
-    Near copies share at least one of them. Shingles of one document only are left out.
+    Near copies share at least one of them. Shingles of one document only are
+    left out; they come first, so the ranks of the others begin after them.
     """
-    counts = rows.groupBy("shingle").count()
-    rank = F.row_number().over(Window.partitionBy("id").orderBy("count", "shingle"))
+    document = Window.partitionBy("id")
+    rank = F.col("n") - F.count("*").over(document) + F.row_number().over(document.orderBy("count", "shingle"))
     first = F.col("rank") <= F.col("n") - F.ceil(F.col("n") * SIMILARITY - 1e-9) + 1
-    return rows.join(counts, "shingle").withColumn("rank", rank).filter(first & (F.col("count") > 1)).drop("count")
+    return _shared(rows).withColumn("rank", rank).filter(first).drop("count")
 
 
 def _left_open(placed: DataFrame, codes: DataFrame) -> DataFrame:

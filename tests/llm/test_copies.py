@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import collections
 import hashlib
+import math
 import random
 
 import numpy as np
@@ -134,6 +136,21 @@ def test_texts_of_shared_paragraphs_are_hardly_compared(spark, monkeypatch):
         assert got.filter("NOT kept").isEmpty() and sum(compared) < 3 * len(texts)
 
 
+def test_only_shared_shingles_are_ranked(spark):
+    rng = random.Random(10)
+    # The last 20 documents share nothing.
+    lists = {k: rng.sample(range(60), rng.randrange(5, 30)) + [1000 + k] for k in range(40)}
+    lists |= {k: list(range(k * 1000, k * 1000 + 50)) for k in range(40, 60)}
+    counts = collections.Counter(x for shingles in lists.values() for x in shingles)
+    rows = spark.createDataFrame([(k, len(v), x) for k, v in lists.items() for x in v], "id bigint, n int, shingle bigint")
+    expected = set()
+    for k, v in lists.items():
+        ranked = enumerate(sorted(v, key=lambda x: (counts[x], x)), 1)
+        expected |= {(k, x, rank) for rank, x in ranked if rank <= len(v) - math.ceil(len(v) * 0.8 - 1e-9) + 1 and counts[x] > 1}
+    assert {(r.id, r.shingle, r["rank"]) for r in near._rarest(rows).collect()} == expected and expected
+    assert near._shared(rows).count() == sum(n for n in counts.values() if n > 1)
+
+
 def test_different_words_are_never_copies(spark):
     texts = ["jfvelgra", "scgyeybt", "Jfvelgra!", "a b", "b a", "ab", "a b c d e", "a b c d e f", "a b c d"]
     got = near.near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
