@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from employer_metrics.llm.components import components
@@ -34,6 +34,9 @@ SKETCHES = 24
 SKETCH_STEPS = (10, 20, 40, 80, 160)
 #: In groups up to this size, all documents are compared that the group's typical one leaves open.
 SMALL_GROUP = 16
+#: Counters of the documents that have a shingle. Shingles that share one pass for more frequent than
+#: they are, which changes what is compared first but loses no pair.
+COUNTERS = 1 << 22
 
 _LETTERS = np.zeros(256, bool)
 _LETTERS[[*range(48, 58), *range(97, 123), *range(128, 256)]] = True
@@ -186,21 +189,41 @@ def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(lists, pa.list_(pa.int64()))], names=["id", "shingles"])
 
 
-def _shared(rows: DataFrame) -> DataFrame:
-    """Those of the rows (id, n, shingle) whose shingle other documents have too, with the ``count`` of documents."""
-    return rows.join(rows.groupBy("shingle").count().filter("count > 1"), "shingle")
+def _document_counts(lists: DataFrame) -> np.ndarray:
+    """How many documents have a counter's shingles; a shingle's last bits are its counter's number. One document counts as 0."""
+    shingle = lists.select(F.explode("shingles").alias("shingle"))
+    found = shingle.groupBy(F.col("shingle").bitwiseAND(F.lit(COUNTERS - 1)).alias("counter")).count().filter("count > 1").toArrow()
+    counts = np.zeros(COUNTERS, np.uint32)
+    counts[found["counter"].to_numpy()] = found["count"].to_numpy()
+    return counts
 
 
-def _rarest(rows: DataFrame) -> DataFrame:
-    """Of the rows (id, n, shingle), each document's rarest fifth and one more, with their rank.
+def _rarest(lists: DataFrame) -> DataFrame:
+    """Of the documents (id, shingles), each one's rarest fifth of shingles and one more, as rows (id, shingle, rank).
 
-    Near copies share at least one of them. Shingles of one document only are
-    left out; they come first, so the ranks of the others begin after them.
+    Near copies share at least one of them, whatever the order, if it is the
+    same for all documents. Each document's shingles are ranked where they are,
+    so that those that most documents of a large group share never become rows.
+    Shingles of one document only are left out; they come first, so the ranks
+    of the others begin after them.
     """
-    document = Window.partitionBy("id")
-    rank = F.col("n") - F.count("*").over(document) + F.row_number().over(document.orderBy("count", "shingle"))
-    first = F.col("rank") <= F.col("n") - F.ceil(F.col("n") * SIMILARITY - 1e-9) + 1
-    return _shared(rows).withColumn("rank", rank).filter(first).drop("count")
+    counts = _document_counts(lists)
+
+    def ranked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rare, ranks = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+            for row in batch.column(1):
+                found = row.values.to_numpy()
+                documents = counts[found & (COUNTERS - 1)]
+                first = np.lexsort((found, documents))[: len(found) - math.ceil(len(found) * SIMILARITY - 1e-9) + 1]
+                shared = np.flatnonzero(documents[first])
+                rare.append(found[first[shared]])
+                ranks.append(shared + 1)
+            ids = np.repeat(batch.column(0).to_numpy(), [len(x) for x in rare[1:]])
+            columns = [pa.array(x) for x in (ids, np.concatenate(rare), np.concatenate(ranks))]
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "shingle", "rank"])
+
+    return lists.mapInArrow(ranked, "id bigint, shingle bigint, rank bigint")
 
 
 def _left_open(placed: DataFrame, codes: DataFrame) -> DataFrame:
@@ -216,8 +239,7 @@ def _left_open(placed: DataFrame, codes: DataFrame) -> DataFrame:
     small = placed.filter(F.col("size") <= SMALL_GROUP)
     large = placed.filter(F.col("size") > SMALL_GROUP).select(F.col("hub").alias("key"), "id", "n", "component", "probe").distinct()
     lists = large.select("id").distinct().join(codes, "id").select("id", "codes").mapInArrow(_listed, "id bigint, shingles array<bigint>")
-    rows = stored(lists.select("id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")), "open-shingles")
-    rare = stored(_rarest(rows).select("id", "shingle", "rank"), "rare-shingles")
+    rare = stored(_rarest(stored(lists, "open-shingles")), "rare-shingles")
     # Only shingles of documents that aren't linked to their hub can lead to new pairs.
     sought = rare.join(large.filter("probe").select("id").distinct(), "id", "left_semi").select("shingle").distinct()
     first = large.join(rare.join(sought, "shingle", "left_semi"), "id")

@@ -142,13 +142,25 @@ def test_only_shared_shingles_are_ranked(spark):
     lists = {k: rng.sample(range(60), rng.randrange(5, 30)) + [1000 + k] for k in range(40)}
     lists |= {k: list(range(k * 1000, k * 1000 + 50)) for k in range(40, 60)}
     counts = collections.Counter(x for shingles in lists.values() for x in shingles)
-    rows = spark.createDataFrame([(k, len(v), x) for k, v in lists.items() for x in v], "id bigint, n int, shingle bigint")
+    rows = spark.createDataFrame(list(lists.items()), "id bigint, shingles array<bigint>")
     expected = set()
     for k, v in lists.items():
         ranked = enumerate(sorted(v, key=lambda x: (counts[x], x)), 1)
         expected |= {(k, x, rank) for rank, x in ranked if rank <= len(v) - math.ceil(len(v) * 0.8 - 1e-9) + 1 and counts[x] > 1}
     assert {(r.id, r.shingle, r["rank"]) for r in near._rarest(rows).collect()} == expected and expected
-    assert near._shared(rows).count() == sum(n for n in counts.values() if n > 1)
+    found = near._document_counts(rows)
+    assert {int(x): int(found[x]) for x in np.flatnonzero(found)} == {x: n for x, n in counts.items() if n > 1}
+
+
+def test_shingles_that_a_large_group_shares_never_become_rows(spark, monkeypatch):
+    made = {}
+    stored = near.stored
+    monkeypatch.setattr(near, "stored", lambda df, name: made.update({name: (kept := stored(df, name)).count()}) or kept)
+    rng = random.Random(11)
+    frame = [f"w{rng.randrange(5000)}" for _ in range(140)]
+    texts = [" ".join(frame[:70] + [f"w{rng.randrange(5000)}" for _ in range(60)] + frame[70:]) for _ in range(300)]
+    near.near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    assert made["open-shingles"] > 200 and max(made.values()) < 60 * len(texts)  # they have 196 shingles each
 
 
 def test_different_words_are_never_copies(spark):
