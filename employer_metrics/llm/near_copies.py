@@ -25,6 +25,8 @@ from employer_metrics.llm.tables import stored
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
+#: Of the n + m shingles of near copies, at most this share is in one of the two only.
+DIFFERENCE = (1 - SIMILARITY) / (1 + SIMILARITY)
 #: Sketches of a document.
 SKETCHES = 24
 #: Texts with at least so many shingles have one more of them in each sketch: one below 10, two below 20,
@@ -198,16 +200,16 @@ def _document_counts(lists: DataFrame) -> np.ndarray:
     return counts
 
 
-def _rarest(lists: DataFrame) -> DataFrame:
+def _rarest(lists: DataFrame, counts: np.ndarray | None = None) -> DataFrame:
     """Of the documents (id, shingles), each one's rarest fifth of shingles and one more, as rows (id, shingle, rank).
 
     Near copies share at least one of them, whatever the order, if it is the
     same for all documents. Each document's shingles are ranked where they are,
     so that those that most documents of a large group share never become rows.
     Shingles of one document only are left out; they come first, so the ranks
-    of the others begin after them.
+    of the others begin after them. ``counts`` are counted from ``lists`` if missing.
     """
-    counts = _document_counts(lists)
+    counts = _document_counts(lists) if counts is None else counts
 
     def ranked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -226,35 +228,91 @@ def _rarest(lists: DataFrame) -> DataFrame:
     return lists.mapInArrow(ranked, "id bigint, shingle bigint, rank bigint")
 
 
+def _differences(members: DataFrame, counts: np.ndarray) -> DataFrame:
+    """Shingles that only a document or only its hub has, as rows (key, id, n, component, probe, differences, shingle, rank).
+
+    ``members`` has rows (key, id, n, component, probe, shingles, hub_shingles).
+    They are ranked from those that the fewest documents share. Those of one document only
+    are left out, but count in the ranks and in ``differences``, the number of
+    all. Each row keeps as many as can be the first that near copies have in
+    common. A ``probe`` that has the hub's shingles in another order differs too
+    little for that; it gets one more row, of rank 0.
+    """
+    kept = ["key", "id", "n", "component", "probe"]
+
+    def ranked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, out = [], [np.empty((3, 0), np.int64)]
+            for row, (probe, own, hub) in enumerate(zip(*(batch.column(k) for k in ("probe", "shingles", "hub_shingles")))):
+                probe, own, hub = probe.as_py(), own.values.to_numpy(), hub.values.to_numpy()
+                found = np.setxor1d(own, hub, assume_unique=True)
+                n, lacking = len(found), np.isin(found, hub, assume_unique=True)
+                documents, in_hub = (counts[x & (COUNTERS - 1)].astype(np.int64) for x in (found, hub))
+                # As many as have the hub's most frequent shingle, less those that have this one, lack it.
+                documents[lacking] = in_hub.max(initial=0) + 1 - documents[lacking]
+                order = np.lexsort((found, documents))
+                most = len(own) / SIMILARITY - len(own)
+                if not probe:  # it only meets documents that are too far from the hub
+                    most = min(most, max(0, n + (len(own) - len(hub)) * DIFFERENCE) / 2)
+                order = order[: int(most + 1e-6) + 1]
+                ranks = np.flatnonzero(documents[order])
+                out.append(np.stack([np.full(len(ranks), n), found[order[ranks]], ranks + 1]))
+                if probe and n <= (len(own) + len(hub)) * DIFFERENCE + 1e-6:
+                    out.append(np.array([[n], [0], [0]]))
+                    rows.append(row)
+                rows += [row] * len(ranks)
+            columns = [batch.column(k).take(pa.array(rows, pa.int64())) for k in kept] + [pa.array(x) for x in np.concatenate(out, axis=1)]
+            yield pa.RecordBatch.from_arrays(columns, names=[*kept, "differences", "shingle", "rank"])
+
+    schema = "key bigint, id bigint, n int, component bigint, probe boolean, differences bigint, shingle bigint, rank bigint"
+    return members.select(*kept, "shingles", "hub_shingles").mapInArrow(ranked, schema)
+
+
 def _left_open(placed: DataFrame, codes: DataFrame) -> DataFrame:
     """Pairs of documents of a group that may be near copies, though neither is known to be linked to the other.
 
     ``placed`` has rows (key, hub, id, n, size, component, probe) of the groups in
     which some documents aren't linked to the typical one, the hub; those have
     ``probe``. In small groups they meet all others. In large ones, taken together by hub,
-    they meet those with a rare shingle in common: with all shingles ordered
-    from the rarest, near copies must share one among their first fifth, early
-    enough in both for the rest to suffice.
+    they meet those that differ from the hub in the same way: a document that
+    is far from the hub but close to another one shares differences with that one,
+    and the first they share comes early enough in both for the rest to suffice.
+    So texts that were each edited in their own way don't meet, however many they are.
+
+    Documents with the hub's shingles in another order meet those with a rare
+    shingle in common: with all shingles ordered from the rarest, near copies
+    must share one among their first fifth.
     """
     small = placed.filter(F.col("size") <= SMALL_GROUP)
     large = placed.filter(F.col("size") > SMALL_GROUP).select(F.col("hub").alias("key"), "id", "n", "component", "probe").distinct()
     lists = large.select("id").distinct().join(codes, "id").select("id", "codes").mapInArrow(_listed, "id bigint, shingles array<bigint>")
-    rare = stored(_rarest(stored(lists, "open-shingles")), "rare-shingles")
-    # Only shingles of documents that aren't linked to their hub can lead to new pairs.
-    sought = rare.join(large.filter("probe").select("id").distinct(), "id", "left_semi").select("shingle").distinct()
-    first = large.join(rare.join(sought, "shingle", "left_semi"), "id")
+    lists = stored(lists, "open-shingles")
+    counts = _document_counts(lists)
+    hub_lists = lists.select(F.col("id").alias("key"), F.col("shingles").alias("hub_shingles"))
+    first = stored(_differences(large.join(lists, "id").join(hub_lists, "key"), counts), "differences")
 
     different = F.expr("x.component <> y.component AND (NOT y.probe OR x.id < y.id)")
     different &= F.least("x.n", "y.n") >= F.greatest("x.n", "y.n") * SIMILARITY
-    rest = F.least(F.expr("x.n - x.rank"), F.expr("y.n - y.rank")) + 1
-    enough = rest * (1 + SIMILARITY) + 1e-6 >= SIMILARITY * F.expr("x.n + y.n")
+    rest = F.least(F.expr("x.differences - x.rank"), F.expr("y.differences - y.rank")) + 1
+    enough = 2 * rest + 1e-6 >= F.expr(f"x.differences + y.differences - (x.n + y.n) * {DIFFERENCE}")
 
     def pairs(members: DataFrame, condition: Column) -> DataFrame:
         met = members.filter("probe").alias("x").join(members.alias("y"), condition & different)
         return met.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
 
     same_group = F.expr("x.key = y.key")
-    return pairs(small, same_group).unionAll(pairs(first, same_group & F.expr("x.shingle = y.shingle") & enough)).distinct()
+    same_shingle = same_group & F.expr("x.shingle = y.shingle") & enough
+    found = pairs(small, same_group).unionAll(pairs(first.filter("rank > 0"), same_shingle))
+
+    reordered = first.filter("rank = 0").select("key", "id", "probe").distinct()
+    if not reordered.isEmpty():
+        near = large.drop("probe").distinct().join(reordered.select("key").distinct(), "key", "left_semi")
+        near = near.join(reordered, ["key", "id"], "left").fillna(False, "probe").withColumn("differences", F.col("n"))
+        rare = stored(_rarest(lists.join(near.select("id").distinct(), "id", "left_semi"), counts), "rare-shingles")
+        # Only shingles of the reordered documents can lead to new pairs.
+        sought = rare.join(reordered.select("id").distinct(), "id", "left_semi").select("shingle").distinct()
+        found = found.unionAll(pairs(near.join(rare.join(sought, "shingle", "left_semi"), "id"), same_shingle))
+    return found.distinct()
 
 
 def near_copies(docs: DataFrame) -> DataFrame:

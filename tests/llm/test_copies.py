@@ -163,6 +163,30 @@ def test_shingles_that_a_large_group_shares_never_become_rows(spark, monkeypatch
     assert made["open-shingles"] > 200 and max(made.values()) < 60 * len(texts)  # they have 196 shingles each
 
 
+def test_texts_edited_in_their_own_ways_are_hardly_compared(spark, monkeypatch):
+    compared = []
+    links = near._links
+    monkeypatch.setattr(near, "_links", lambda pairs, codes: compared.append(pairs.count()) or links(pairs, codes))
+    monkeypatch.setattr(near, "SMALL_GROUP", 0)  # take all groups as large ones
+    rng = random.Random(12)
+    base = [f"w{k}" for k in range(150)]
+    texts = [edited(rng, base, rng.choice((1, 2, 3, 4, 5, 6))) for _ in range(400)]
+    texts += [edited(rng, other, 1) for other in texts[:40]]  # share edits
+    texts += [edited(rng, base[75:] + base[:75], rng.choice((0, 1, 2))) for _ in range(5)]  # the same in another order
+    lists = [near.shingles(near.word_codes(" ".join(words))) for words in texts]
+    links_found = [
+        (a, b) for a in range(len(texts)) for b in range(a) if near.aligned(lists[a], lists[b], near.least_aligned(len(lists[a]), len(lists[b])))
+    ]
+    classes = list(range(len(texts)))
+    for _ in range(20):
+        for a, b in links_found:
+            classes[a] = classes[b] = min(classes[a], classes[b])
+    rows = [(k, " ".join(words)) for k, words in enumerate(texts)]
+    got = {r.doc_id: r.class_id for r in near.near_copies(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert got == dict(enumerate(classes)) and len(set(classes)) > 100
+    assert compared[1] < 3 * len(texts)
+
+
 def test_different_words_are_never_copies(spark):
     texts = ["jfvelgra", "scgyeybt", "Jfvelgra!", "a b", "b a", "ab", "a b c d e", "a b c d e f", "a b c d"]
     got = near.near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
